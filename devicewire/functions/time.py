@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The accepted shape of a feed publish time, after upper-casing.
 FEED_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}Z$"
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.[0-9]{1,6}Z\z"
 )
 
 # Format of stored publish times (UTC).

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from devicewire.functions.json import json_kind
 
 # A ttl given as text: digits with an optional sign, nothing else.
-TTL_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+TTL_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def coerce_ttl(value: Column, kind: Column | None = None) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from devicewire.functions.time import parse_stored_time
 
 # Text of a numeric reading.
-NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def numeric(stored: DataFrame) -> DataFrame:
