@@ -62,15 +62,20 @@ def keyed_messages(records: DataFrame, *, deduplicate: bool = True) -> DataFrame
     )
 
 
-def latest_per_key(messages: DataFrame) -> DataFrame:
-    """The latest message per event key, with its partition and offset.
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """The latest message per event key, with its full topic position.
 
     ``max`` over a struct led by the arrival order picks the latest message;
     it aggregates map-side, so a key sent very often still shuffles little.
     """
     latest = F.max(F.struct(*ARRIVAL_ORDER, "data", "event", "ttl")).alias("m")
-    return messages.groupBy(*EVENT_KEY).agg(latest).select(
-        *EVENT_KEY, "m.data", "m.event", "m.ttl", "m.partition", "m.offset"
+    return messages.groupBy(*EVENT_KEY).agg(latest).select(*EVENT_KEY, "m.*")
+
+
+def latest_per_key(messages: DataFrame) -> DataFrame:
+    """The latest message per event key, with its partition and offset."""
+    return latest_messages(messages).select(
+        *EVENT_KEY, "data", "event", "ttl", "partition", "offset"
     )
 
 
@@ -106,13 +111,14 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def records_missing_field(records: DataFrame, field: str = "event") -> DataFrame:
+def records_missing_field(records: DataFrame, field: str = "event", *, deduplicate: bool = True) -> DataFrame:
     """Records that are not JSON objects or lack top-level key ``field``.
 
     A key holding null or a non-string is present and is not reported.
     Columns ``partition, offset, value`` with the value as text.
     """
-    parsed = with_message(distinct_records(records).select("partition", "offset", "value"))
+    recs = distinct_records(records) if deduplicate else records
+    parsed = with_message(recs.select("partition", "offset", "value"))
     missing = F.col("_obj").isNull() | field_value(F.col("_obj"), field).isNull()
     return parsed.where(missing).select("partition", "offset", F.col("_text").alias("value"))
 

@@ -1 +1,203 @@
-"""Streaming queries (filled in below)."""
+"""Streaming queries, run over a stored topic dump until it is consumed.
+
+Each query seeds its tables in a fresh folder under the session's shared
+work folder, runs its streaming job to the end of the available input and
+returns the table the job produced.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from devicewire.operators.words import both_word_counts
+from devicewire.plans.tables import prior_counts
+from devicewire.schemas import EVENT_COLUMNS
+from devicewire.session import new_run_dir, use_utc
+from devicewire.sinks import tables
+from devicewire.sinks.topic import write_file_topic
+from devicewire.sources import read_stored_events, read_topic, read_topic_stream, read_word_count_state
+from devicewire.sources.topic import read_feed_table_stream, read_topic_table_stream
+from devicewire.streaming import ingest, word_counts
+from devicewire.streaming.feed import normalize_stream
+
+# Default cap on topic records taken per ingest batch.
+DEFAULT_RECORDS_PER_BATCH = 1000
+
+
+def _ingest_into_seeded_table(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    table = f"{run}/event_table"
+    tables.seed_event_table(read_stored_events(spark, data_dir), table)
+    return run, table
+
+
+def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after the streaming ingest has applied every message."""
+    run, table = _ingest_into_seeded_table(spark, data_dir, "ingest_events")
+    query = ingest.ingest_stream(
+        spark, read_topic_table_stream(spark, data_dir), table, f"{run}/checkpoint", interval=None, preview_rows=0
+    )
+    query.awaitTermination()
+    return tables.read_event_table(spark, table)
+
+
+def stream_restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest stopped after its first batch and restarted from its checkpoint.
+
+    The topic is published in two parts.  The first run consumes the first
+    part and stops; that batch is then applied once more, as after a crash
+    before its commit; the second run restarts from the checkpoint and
+    consumes the rest.
+    """
+    run, table = _ingest_into_seeded_table(spark, data_dir, "stream_restart_ingest")
+    topic, checkpoint = f"{run}/topic", f"{run}/checkpoint"
+    records = read_topic(spark, data_dir)
+    cut = records.select(F.percentile_approx("offset", 0.5).alias("cut")).first()["cut"]
+    first = records.where(F.col("offset") <= cut)
+    write_file_topic(first, topic)
+    ingest.ingest_stream(spark, read_topic_stream(spark, topic), table, checkpoint, interval=None, preview_rows=0).awaitTermination()
+    ingest.apply_batch(spark, first, table, preview_rows=0)
+    write_file_topic(records.where(F.col("offset") > cut), topic)
+    ingest.ingest_stream(spark, read_topic_stream(spark, topic), table, checkpoint, interval=None, preview_rows=0).awaitTermination()
+    return tables.read_event_table(spark, table)
+
+
+def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest with at most 1,000 topic records per batch.
+
+    The topic is published in files of at most 1,000 records and the stream
+    takes one file per batch, so every batch fits its interval however far
+    behind the job is.
+    """
+    run, table = _ingest_into_seeded_table(spark, data_dir, "rate_limited_ingest")
+    topic = f"{run}/topic"
+    write_file_topic(read_topic(spark, data_dir), topic, records_per_file=DEFAULT_RECORDS_PER_BATCH)
+    stream = read_topic_stream(spark, topic, max_files_per_batch=1)
+    ingest.ingest_stream(spark, stream, table, f"{run}/checkpoint", interval=None, preview_rows=0).awaitTermination()
+    return tables.read_event_table(spark, table)
+
+
+def feed_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed to event table: normalize, publish, then ingest, both streamed."""
+    use_utc(spark)
+    run, table = _ingest_into_seeded_table(spark, data_dir, "feed_to_event_table")
+    topic = f"{run}/topic"
+    normalize_stream(
+        spark,
+        read_feed_table_stream(spark, data_dir),
+        f"{run}/normalize_checkpoint",
+        topic=topic,
+        quarantine=f"{run}/quarantine",
+    ).awaitTermination()
+    ingest.ingest_stream(
+        spark, read_topic_stream(spark, topic), table, f"{run}/ingest_checkpoint", interval=None, preview_rows=0
+    ).awaitTermination()
+    return tables.read_event_table(spark, table)
+
+
+def _recent_words(spark: SparkSession, data_dir: str, job: str, fields: dict[str, str]) -> dict[str, str]:
+    """Run the recent-words job for ``fields`` (field -> count table name)."""
+    run = new_run_dir(spark, job)
+    state = read_word_count_state(spark, data_dir)
+    targets = []
+    for field, name in fields.items():
+        path = f"{run}/{name}"
+        tables.seed_count_table(prior_counts(state, name, "word"), path)
+        targets.append(word_counts.RecentWordsTarget(field, path, f"{run}/missing_{field}"))
+    word_counts.recent_words_stream(
+        spark, read_topic_table_stream(spark, data_dir), targets, f"{run}/checkpoint", interval=None, preview_rows=0
+    ).awaitTermination()
+    return {name: f"{run}/{name}" for name in fields.values()}
+
+
+def recent_event_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent event-words table after every 20-second batch was upserted."""
+    paths = _recent_words(spark, data_dir, "recent_event_words", {"event": "recent_event_words"})
+    return tables.read_counts(spark, paths["recent_event_words"], "event_word")
+
+
+def recent_data_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent data-words table after every 20-second batch was upserted."""
+    paths = _recent_words(spark, data_dir, "recent_data_words", {"data": "recent_data_words"})
+    return tables.read_counts(spark, paths["recent_data_words"], "data_word")
+
+
+def recent_words_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both recent-words tables maintained from one read of the topic."""
+    names = {"event": "recent_event_words", "data": "recent_data_words"}
+    paths = _recent_words(spark, data_dir, "recent_words_both", names)
+    parts = [
+        tables.read_counts(spark, paths[name]).select(F.lit(name).alias("counts_table"), "word", "count")
+        for name in names.values()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def stale_recent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent event words with the window their count comes from (null: prior)."""
+    paths = _recent_words(spark, data_dir, "stale_recent_words", {"event": "recent_event_words"})
+    store = tables.read_count_store(spark, paths["recent_event_words"])
+    return store.select(F.col("word").alias("event_word"), "count", "last_window_start")
+
+
+def streamed_total_event_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running all-time event-word counts kept as stream state."""
+    run = new_run_dir(spark, "streamed_total_event_words")
+    table = f"{run}/counts"
+    empty = spark.createDataFrame([], "word string, count bigint")
+    tables.seed_count_table(empty, table)
+    word_counts.running_totals_stream(
+        spark, read_topic_table_stream(spark, data_dir), "event", table, f"{run}/checkpoint", interval=None
+    ).awaitTermination()
+    return tables.read_counts(spark, table, "event_word")
+
+
+def streaming_first_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first message of every event key, kept as stream state."""
+    run = new_run_dir(spark, "streaming_first_arrival_dedup")
+    table = f"{run}/first"
+    word_counts.first_arrivals_stream(
+        spark, read_topic_table_stream(spark, data_dir), table, f"{run}/checkpoint", interval=None
+    ).awaitTermination()
+    first = spark.read.parquet(table)
+    return first.select("partition", "offset", "coreid", "published_at", "data", "event", "ttl")
+
+
+def sliding_event_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-word counts over one-minute arrival windows every 20 seconds."""
+    run = new_run_dir(spark, "sliding_event_words")
+    table = f"{run}/windows"
+    counts = word_counts.sliding_word_counts(read_topic_table_stream(spark, data_dir), "event")
+    word_counts.window_table_stream(
+        spark, counts, ["window_start", "word"], table, f"{run}/checkpoint", interval=None
+    ).awaitTermination()
+    return spark.read.parquet(table).select("window_start", F.col("word").alias("event_word"), "count")
+
+
+def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per event name and 5-minute publish-time window, late ones dropped."""
+    use_utc(spark)
+    run = new_run_dir(spark, "event_time_window_counts")
+    table = f"{run}/windows"
+    counts = word_counts.event_time_counts(read_topic_table_stream(spark, data_dir))
+    word_counts.window_table_stream(
+        spark, counts, ["window_start", "event"], table, f"{run}/checkpoint", interval=None
+    ).awaitTermination()
+    return spark.read.parquet(table).select("window_start", "window_end", "event", "messages")
+
+
+def refresh_totals_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then recount both all-time word tables from the result."""
+    run, table = _ingest_into_seeded_table(spark, data_dir, "refresh_totals_after_ingest")
+    ingest.ingest_stream(
+        spark, read_topic_table_stream(spark, data_dir), table, f"{run}/checkpoint", interval=None, preview_rows=0
+    ).awaitTermination()
+    events = tables.read_event_table(spark, table).select(*EVENT_COLUMNS)
+    state = read_word_count_state(spark, data_dir)
+    fresh = both_word_counts(events, {"total_event_words": "event", "total_data_words": "data"})
+    parts = []
+    for name in ("total_event_words", "total_data_words"):
+        path = f"{run}/{name}"
+        tables.seed_count_table(prior_counts(state, name, "word"), path)
+        tables.replace_counts(spark, fresh.where(F.col("counts_table") == name), path, batch_id=0)
+        parts.append(tables.read_counts(spark, path).select(F.lit(name).alias("counts_table"), "word", "count"))
+    return parts[0].unionByName(parts[1])

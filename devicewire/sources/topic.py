@@ -43,3 +43,25 @@ def read_topic_stream(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     return reader.parquet(path)
+
+
+def read_topic_table_stream(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> DataFrame:
+    """A stored topic dump ``<data_dir>/<name>.parquet`` read as a stream.
+
+    The file source reads folders, so the folder is read with a file-name
+    filter; the dump arrives as one micro-batch.
+    """
+    return (
+        spark.readStream.schema(schemas.TOPIC_RECORDS)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(data_dir)
+    )
+
+
+def read_feed_table_stream(spark: SparkSession, data_dir: str, name: str = "feed_events") -> DataFrame:
+    """A stored feed capture ``<data_dir>/<name>.parquet`` read as a stream."""
+    return (
+        spark.readStream.schema(schemas.FEED_EVENTS)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(data_dir)
+    )
