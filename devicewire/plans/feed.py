@@ -5,31 +5,31 @@ from pyspark.sql import functions as F
 
 from devicewire.operators import feed as ops
 from devicewire.session import use_utc
-from devicewire.sources import frames_of_captures, read_feed, read_sse_captures
+from devicewire.sources import frames_of_captures, read_feed, read_sse_captures, spread
 
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated flat messages of the feed: the feed-to-topic job's output."""
     use_utc(spark)
-    return ops.normalize(read_feed(spark, data_dir))
+    return ops.normalize(spread(read_feed(spark, data_dir)))
 
 
 def normalize_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows that fail validation, with the first reason that applies."""
     use_utc(spark)
-    return ops.rejected_rows(ops.validate(read_feed(spark, data_dir)))
+    return ops.rejected_rows(ops.validate(spread(read_feed(spark, data_dir))))
 
 
 def normalize_feed_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed normalization that keeps non-ASCII text instead of rejecting it."""
     use_utc(spark)
-    return ops.normalize(read_feed(spark, data_dir), ascii_only=False)
+    return ops.normalize(spread(read_feed(spark, data_dir)), ascii_only=False)
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty feed row with its reject reason, null when accepted."""
     use_utc(spark)
-    return ops.validate(read_feed(spark, data_dir).select("seq", "event", "body")).select(
+    return ops.validate(spread(read_feed(spark, data_dir).select("seq", "event", "body"))).select(
         "seq", "reject_reason"
     )
 
@@ -37,7 +37,7 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows per validation outcome, for monitoring feed quality."""
     use_utc(spark)
-    return ops.outcome_counts(read_feed(spark, data_dir))
+    return ops.outcome_counts(spread(read_feed(spark, data_dir).select("seq", "event", "body")))
 
 
 def drop_empty_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +47,17 @@ def drop_empty_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body fields as text next to the event name, before validation."""
-    return ops.flatten_envelope(read_feed(spark, data_dir))
+    return ops.flatten_envelope(spread(read_feed(spark, data_dir).select("seq", "event", "body")))
 
 
 def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw publish time of the feed and its normalized text."""
-    return ops.published_time_map(read_feed(spark, data_dir))
+    return ops.published_time_map(spread(read_feed(spark, data_dir).select("body")))
 
 
 def coerce_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed event's ttl as an integer by the feed rule, or null."""
-    return ops.ttl_values(read_feed(spark, data_dir))
+    return ops.ttl_values(spread(read_feed(spark, data_dir).select("seq", "body")))
 
 
 def duplicate_feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def duplicate_feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sse_frame_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured server-sent-event text split into frames of name and body."""
-    return frames_of_captures(read_sse_captures(spark, data_dir).select("capture_id", "text"))
+    return frames_of_captures(spread(read_sse_captures(spark, data_dir).select("capture_id", "text")))
 
 
 def normalize_sse_captures(spark: SparkSession, data_dir: str) -> DataFrame:

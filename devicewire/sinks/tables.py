@@ -24,6 +24,7 @@ with ``MERGE INTO`` instead.
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,16 @@ def _partition_filter(column: str, values: list) -> Column:
     return cond | F.col(column).isNull() if None in values else cond
 
 
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _touched(df: DataFrame, partition: str) -> list:
     """Distinct partition values of an update: bounded by the partition count."""
     return [r[0] for r in df.select(partition).distinct().collect()]
@@ -90,7 +101,7 @@ def seed_event_table(rows: DataFrame, path: str) -> None:
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
     """The event table with its source positions and day."""
-    return spark.read.schema(EVENT_STORE).parquet(path)
+    return _read_or_empty(spark, EVENT_STORE, path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +161,7 @@ def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
 
 def read_count_store(spark: SparkSession, path: str) -> DataFrame:
     """A count table with its last window, batch and bucket columns."""
-    return spark.read.schema(COUNT_STORE).parquet(path)
+    return _read_or_empty(spark, COUNT_STORE, path)
 
 
 def read_counts(spark: SparkSession, path: str, word: str = "word") -> DataFrame:
@@ -229,13 +240,8 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     touched = _touched(updates, partition)
     if not touched:
         return 0
-    try:
-        old = spark.read.schema(updates.schema).parquet(path).where(_partition_filter(partition, touched))
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        merged = updates
+    old = _read_or_empty(spark, updates.schema, path).where(_partition_filter(partition, touched))
+    merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     _overwrite_partitions(merged, path, partition)
     return len(touched)
 

@@ -8,6 +8,7 @@ from devicewire.sources.tables import (
     read_table,
     read_topic,
     read_word_count_state,
+    spread,
     table_path,
 )
 from devicewire.sources.topic import read_topic_stream
@@ -21,5 +22,6 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "read_word_count_state",
+    "spread",
     "table_path",
 ]

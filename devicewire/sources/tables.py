@@ -15,6 +15,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A large input is split by the file scan and passes through unchanged.  A
+    small file stored as one Parquet row group cannot be split, and parsing
+    it would keep every core but one idle, so it is shuffled round-robin
+    first.  Use before CPU-heavy per-row work such as JSON parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read table ``name`` of ``data_dir`` with ``schema``."""
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
