@@ -73,7 +73,10 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
 
 def latest_per_key(messages: DataFrame) -> DataFrame:
-    """The latest message per event key, with its partition and offset."""
+    """The latest message per event key, with its partition and offset.
+
+    Redelivered copies need not be removed first: they cannot change a max.
+    """
     return latest_messages(messages).select(
         *EVENT_KEY, "data", "event", "ttl", "partition", "offset"
     )

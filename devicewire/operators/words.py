@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from devicewire.functions.json import field_value, json_kind
 from devicewire.functions.text import split_words
-from devicewire.operators.messages import distinct_records, with_message
+from devicewire.operators.messages import with_message
 
 
 def words(df: DataFrame, text: str, word: str = "word", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,6 +32,23 @@ def word_count(df: DataFrame, text: str, word: str) -> DataFrame:
     return words(df.select(text), text, word).groupBy(word).agg(F.count(F.lit(1)).alias("count"))
 
 
+def message_texts(records: DataFrame, fields: list[str], *, deduplicate: bool = True) -> DataFrame:
+    """``partition, offset, timestamp`` and one text column per field.
+
+    A field's text is set when the record's value is a JSON object whose
+    field is a JSON string, else null.  Records are parsed first and
+    deduplicated afterwards, so the shuffle that removes redelivered copies
+    carries only these narrow rows, not whole JSON values.
+    """
+    parsed = with_message(records.select("partition", "offset", "timestamp", "value"))
+    texts = []
+    for field in fields:
+        value = field_value(F.col("_obj"), field)
+        texts.append(F.when(json_kind(value) == "string", F.try_variant_get(value, "$", "string")).alias(field))
+    narrow = parsed.select("partition", "offset", "timestamp", *texts)
+    return narrow.dropDuplicates(["partition", "offset"]) if deduplicate else narrow
+
+
 def message_text(records: DataFrame, field: str, *, deduplicate: bool = True) -> DataFrame:
     """``timestamp`` and ``text`` of records whose ``field`` is a JSON string.
 
@@ -39,14 +56,8 @@ def message_text(records: DataFrame, field: str, *, deduplicate: bool = True) ->
     give no row; ``deduplicate=False`` keeps redelivered copies (the caller
     removed them already).
     """
-    recs = records.select("partition", "offset", "timestamp", "value")
-    if deduplicate:
-        recs = distinct_records(recs)
-    parsed = with_message(recs)
-    value = field_value(F.col("_obj"), field)
-    return parsed.where(json_kind(value) == "string").select(
-        "timestamp", F.try_variant_get(value, "$", "string").alias("text")
-    )
+    texts = message_texts(records, [field], deduplicate=deduplicate)
+    return texts.where(F.col(field).isNotNull()).select("timestamp", F.col(field).alias("text"))
 
 
 def message_word_counts(records: DataFrame, field: str, word: str) -> DataFrame:
@@ -68,9 +79,15 @@ def window_word_counts(
     Windows are aligned to the Unix epoch; with ``slide`` they overlap and a
     record counts in every window that holds it.
     """
-    texts = message_text(records, field, deduplicate=deduplicate)
+    return text_window_counts(message_text(records, field, deduplicate=deduplicate), "text", word, duration, slide)
+
+
+def text_window_counts(
+    texts: DataFrame, text: str, word: str, duration: str = "20 seconds", slide: str | None = None
+) -> DataFrame:
+    """Word counts of column ``text`` per window of column ``timestamp``."""
     win = F.window("timestamp", duration, slide) if slide else F.window("timestamp", duration)
-    exploded = texts.select(win.start.alias("window_start"), F.explode(split_words(F.col("text"))).alias(word))
+    exploded = texts.select(win.start.alias("window_start"), F.explode(split_words(F.col(text))).alias(word))
     return exploded.groupBy("window_start", word).agg(F.count(F.lit(1)).alias("count"))
 
 

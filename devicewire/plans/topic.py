@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from devicewire.operators import messages as msg
 from devicewire.operators import words
 from devicewire.session import use_utc
-from devicewire.sources import read_stored_events, read_topic
+from devicewire.sources import read_stored_events, read_topic, spread
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest message per event key, without any stored table."""
-    return msg.latest_per_key(msg.keyed_messages(read_topic(spark, data_dir)))
+    records = spread(read_topic(spark, data_dir))
+    return msg.latest_per_key(msg.keyed_messages(records, deduplicate=False))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +63,18 @@ def arrival_rate_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_event_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-word counts per 20-second arrival window, as a replayable history."""
-    return words.window_word_counts(read_topic(spark, data_dir), "event", "event_word")
+    return words.window_word_counts(spread(read_topic(spark, data_dir)), "event", "event_word")
 
 
 def tumbling_data_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-word counts per 20-second arrival window, as a replayable history."""
-    return words.window_word_counts(read_topic(spark, data_dir), "data", "data_word")
+    return words.window_word_counts(spread(read_topic(spark, data_dir)), "data", "data_word")
 
 
 def word_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-word counts of the stored table against counts over all messages."""
     stored = words.word_count(read_stored_events(spark, data_dir), "event", "event_word")
-    streamed = words.message_word_counts(read_topic(spark, data_dir), "event", "event_word")
+    streamed = words.message_word_counts(spread(read_topic(spark, data_dir)), "event", "event_word")
     joined = stored.withColumnRenamed("count", "stored_count").join(
         streamed.withColumnRenamed("count", "streamed_count"), "event_word", "full_outer"
     )

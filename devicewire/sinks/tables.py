@@ -123,8 +123,11 @@ def event_updates(latest: DataFrame) -> DataFrame:
 def merge_event_updates(spark: SparkSession, updates: DataFrame, path: str) -> int:
     """Merge :func:`event_updates` rows into the table; returns days touched.
 
-    Per key the row with the greatest source position wins; rows without a
-    position lose to any message.  An empty update is a no-op.
+    ``updates`` may hold several rows per key.  Per key the row with the
+    greatest source position wins; rows without a position lose to any
+    message.  The winner is a ``max`` over a struct, combined map-side, so
+    the merge is one shuffle however often a key repeats.  An empty update is
+    a no-op.
     """
     days = _touched(updates, "day")
     if not days:

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from devicewire.functions.json import field_text, field_value, json_kind
 from devicewire.functions.text import split_words
 from devicewire.functions.time import parse_stored_time
-from devicewire.operators.messages import distinct_records, keyed_messages, records_missing_field, with_message
-from devicewire.operators.words import last_window_counts, message_text, window_word_counts
+from devicewire.operators.messages import keyed_messages, with_message
+from devicewire.operators.words import last_window_counts, message_text, text_window_counts
+from devicewire.sources.tables import spread
 from devicewire.sinks import tables
 from devicewire.streaming.runner import start
 
@@ -51,23 +52,42 @@ def apply_recent_batch(
 ) -> None:
     """Count one batch's words per arrival window and upsert every target.
 
-    The batch is read once: its distinct records are cached and counted for
-    each field.  Records lacking a field are appended to that field's report.
+    The batch is parsed once: the distinct records' texts of all target
+    fields are cached and counted per field.  Records lacking a field (not a
+    JSON object, or no such key) are appended to that field's report.
     """
-    recs = distinct_records(records.select("partition", "offset", "timestamp", "value")).persist()
+    fields = [t.field for t in targets]
+    parsed = with_message(spread(records).select("partition", "offset", "timestamp", "value"))
+    present = {
+        f: parsed["_obj"].isNotNull() & field_value(F.col("_obj"), f).isNotNull() for f in fields
+    }
+    texts = [
+        F.when(json_kind(field_value(F.col("_obj"), f)) == "string", F.try_variant_get(field_value(F.col("_obj"), f), "$", "string")).alias(f)
+        for f in fields
+    ]
+    flags = [present[f].alias(f"_has_{f}") for f in fields]
+    missing_any = F.lit(False)
+    for f in fields:
+        missing_any = missing_any | ~present[f]
+    narrow = parsed.select(
+        "partition", "offset", "timestamp", *texts, *flags, F.when(missing_any, F.col("_text")).alias("value")
+    )
+    batch = narrow.dropDuplicates(["partition", "offset"]).persist()
     try:
         for t in targets:
             if t.report:
-                missing = records_missing_field(recs, t.field, deduplicate=False)
-                tables.append_rows(missing.withColumn("batch_id", F.lit(batch_id)), t.report)
-            counts = window_word_counts(recs, t.field, "word", window, deduplicate=False)
+                missing = batch.where(~F.col(f"_has_{t.field}")).select(
+                    "partition", "offset", "value", F.lit(batch_id).alias("batch_id")
+                )
+                tables.append_rows(missing, t.report)
+            counts = text_window_counts(batch.where(F.col(t.field).isNotNull()), t.field, "word", window)
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:
                 tables.preview(last.orderBy(F.col("count").desc(), "word"), preview_rows, f"{t.field} words")
             touched = tables.merge_window_counts(spark, last, t.table, batch_id)
             log.info("recent %s words: batch %d rewrote %d bucket(s)", t.field, batch_id, touched)
     finally:
-        recs.unpersist()
+        batch.unpersist()
 
 
 def recent_words_stream(
