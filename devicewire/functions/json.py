@@ -9,7 +9,7 @@ object keys sorted and normalises numbers, so the text of a non-string value
 parse only runs for the rare non-string values.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space, trimmed before checking the outer braces.
@@ -44,6 +44,18 @@ def parse_object(text: Column) -> Column:
     )
 
 
+def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", obj_name: str = "_obj") -> DataFrame:
+    """``df`` plus ``text`` and its parsed object (:func:`parse_object`).
+
+    Both come out of a one-row generator.  A later filter on anything
+    derived from the object then stays above the generator; without it the
+    optimizer pushes the filter into the scan and inlines the parse into the
+    filter once per reference, parsing every value several times.
+    """
+    parsed = F.struct(text.alias(text_name), parse_object(text).alias(obj_name))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def field_value(obj: Column, name: str) -> Column:
     """The VARIANT value of top-level field ``name``; null when absent."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

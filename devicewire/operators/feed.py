@@ -20,7 +20,7 @@ shuffle, whether the feed is a batch or a stream.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicewire.functions.json import field_text, field_value, json_kind, parse_object
+from devicewire.functions.json import field_text, field_value, json_kind, with_parsed_object
 from devicewire.functions.text import is_ascii, strip_commas
 from devicewire.functions.time import with_normalized_time
 from devicewire.functions.ttl import coerce_ttl
@@ -68,7 +68,7 @@ def with_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     Columns ``_obj``, ``_<field>_v`` and ``_<field>_k`` feed the rules below;
     :func:`validate` drops them again.
     """
-    out = df.withColumn("_obj", parse_object(F.col(body)))
+    out = with_parsed_object(df, F.col(body), text_name="_body_text")
     out = out.withColumns({f"_{f}_v": field_value(F.col("_obj"), f) for f in ENVELOPE_FIELDS})
     return out.withColumns({f"_{f}_k": json_kind(F.col(f"_{f}_v")) for f in ENVELOPE_FIELDS})
 

@@ -13,7 +13,7 @@ JSON integer within 64 bits.  "Later" means greater
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicewire.functions.json import field_text, field_value, json_kind, parse_object
+from devicewire.functions.json import field_text, field_value, json_kind, with_parsed_object
 from devicewire.functions.time import parse_stored_time
 from devicewire.functions.ttl import integer_ttl
 from devicewire.schemas import EVENT_KEY, MESSAGE_FIELDS
@@ -29,9 +29,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def with_message(records: DataFrame) -> DataFrame:
-    """Add ``_text`` (value as UTF-8) and ``_obj`` (the parsed object or null)."""
-    text = F.col("value").cast("string")
-    return records.withColumn("_text", text).withColumn("_obj", parse_object(F.col("_text")))
+    """Add ``_text`` (value as UTF-8) and ``_obj`` (the parsed object or null).
+
+    Each value is parsed exactly once, whatever filters follow.
+    """
+    return with_parsed_object(records, F.col("value").cast("string"))
 
 
 def message_fields(obj: Column, text: Column) -> list[Column]:

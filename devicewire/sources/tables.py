@@ -5,6 +5,7 @@ inference, and Spark prunes the scan to the columns a query uses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicewire import schemas
@@ -20,11 +21,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input is split by the file scan and passes through unchanged.  A
     small file stored as one Parquet row group cannot be split, and parsing
-    it would keep every core but one idle, so it is shuffled round-robin
-    first.  Use before CPU-heavy per-row work such as JSON parsing.
+    it would keep every core but one idle, so it is hash-partitioned on all
+    its columns first: deterministic on task retry, and unlike round-robin it
+    needs no sort of the rows before the shuffle.  Use before CPU-heavy
+    per-row work such as JSON parsing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
