@@ -8,6 +8,8 @@ session and runs.  Streaming jobs run until stopped, one micro-batch per
     python -m devicewire.jobs ingest --topic DIR --table DIR --checkpoint DIR
     python -m devicewire.jobs recent-words --field event --topic DIR --table DIR --checkpoint DIR
     python -m devicewire.jobs total-words --field event --events DIR --table DIR
+    python -m devicewire.jobs publish --events DIR --topic DIR
+    python -m devicewire.jobs normalize-captures --captures FILE --topic DIR --quarantine DIR
     python -m devicewire.jobs layout --input FILE --output DIR --by bucket
 """
 
@@ -19,13 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicewire import schemas
+from devicewire.operators.messages import encode
 from devicewire.operators.words import word_count
 from devicewire.session import use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import with_bucket, with_day, write_partitioned
-from devicewire.sources import read_topic_stream
+from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
+from devicewire.sources import frames_of_captures, read_topic_stream, spread
+from devicewire.sources.topic import DEFAULT_EVENTS_PER_BATCH, read_feed_stream
 from devicewire.streaming import ingest, word_counts
-from devicewire.streaming.feed import normalize_stream
+from devicewire.streaming.feed import normalize_stream, publish_batch
+
+# Frames per capture assumed when numbering frames as topic offsets.
+FRAMES_PER_CAPTURE = 1_000_000
 
 log = logging.getLogger("devicewire.jobs")
 
@@ -60,10 +68,14 @@ def _run(query, once: bool) -> None:
 def normalize_feed(args) -> None:
     """Validate the raw feed and publish accepted events to the topic."""
     spark = _session("normalize-feed")
-    reader = spark.readStream.schema(schemas.FEED_EVENTS)
-    if args.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(args.max_files_per_batch))
-    feed = reader.parquet(args.feed)
+    feed = read_feed_stream(
+        spark,
+        args.feed,
+        kafka_servers=args.feed_kafka_servers,
+        topic=args.feed_topic,
+        max_events_per_batch=args.max_events_per_batch,
+        max_files_per_batch=args.max_files_per_batch,
+    )
     query = normalize_stream(
         spark,
         feed,
@@ -126,6 +138,40 @@ def total_words(args) -> None:
     tables.replace_counts(spark, counts.withColumnRenamed(word, "word"), args.table, batch_id=0)
 
 
+def publish(args) -> None:
+    """Publish stored event rows to the topic as flat keyless JSON messages."""
+    spark = _session("publish")
+    rows = tables.read_event_store(spark, args.events)
+    position = rows.select(
+        F.lit(0).alias("p"),
+        F.monotonically_increasing_id().alias("o"),
+        F.current_timestamp().alias("ts"),
+        *schemas.EVENT_COLUMNS,
+    )
+    messages = encode(position, keep=("p", "o", "ts"))
+    if args.kafka_servers:
+        write_kafka_topic(messages, args.kafka_servers, args.kafka_topic)
+    else:
+        write_file_topic(as_records(messages, "p", "o", "ts"), args.topic)
+
+
+def normalize_captures(args) -> None:
+    """Frame captured SSE text, quarantine rejected frames, publish the rest."""
+    spark = _session("normalize-captures")
+    captures = spread(spark.read.schema(schemas.SSE_CAPTURES).parquet(args.captures))
+    frames = frames_of_captures(captures.select("capture_id", "text"))
+    rows = frames.join(captures.select("capture_id", "captured_at"), "capture_id")
+    # A frame's topic position: its capture and place in it, at capture time.
+    feed = rows.select(
+        (F.col("capture_id") * FRAMES_PER_CAPTURE + F.col("frame")).alias("seq"),
+        F.col("captured_at").alias("received_at"),
+        "event",
+        "body",
+    )
+    publish_batch(spark, feed, 0, topic=args.topic, quarantine=args.quarantine,
+                  kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic)
+
+
 def layout(args) -> None:
     """Rewrite a stored table split by hash bucket of its key or by day."""
     spark = _session("layout")
@@ -154,12 +200,16 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--preview-rows", type=int, default=20)
 
     s = sub.add_parser("normalize-feed", help=normalize_feed.__doc__)
-    s.add_argument("--feed", required=True, help="folder of captured feed files (seq, received_at, event, body)")
+    s.add_argument("--feed", help="folder of captured feed files (seq, received_at, event, body)")
+    s.add_argument("--feed-kafka-servers", help="read raw events from Kafka (key: name, value: body)")
+    s.add_argument("--feed-topic", default="device-feed")
+    s.add_argument("--max-events-per-batch", type=int, default=DEFAULT_EVENTS_PER_BATCH,
+                   help="intake cap per batch for a Kafka feed")
     s.add_argument("--topic", help="file topic folder to publish to")
     s.add_argument("--kafka-servers")
     s.add_argument("--kafka-topic", default="device-events")
     s.add_argument("--quarantine", help="folder for rejected rows and their reasons")
-    s.add_argument("--max-files-per-batch", type=int, default=1, help="intake cap per batch")
+    s.add_argument("--max-files-per-batch", type=int, default=1, help="intake cap per batch for a file feed")
     s.add_argument("--allow-unicode", action="store_true", help="keep non-ASCII text instead of rejecting it")
     s.add_argument("--echo", action="store_true", help="print every published message")
     stream_options(s, "5 seconds")
@@ -187,6 +237,21 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--preview-rows", type=int, default=20)
     s.set_defaults(run=total_words)
 
+    s = sub.add_parser("publish", help=publish.__doc__)
+    s.add_argument("--events", required=True, help="event table folder")
+    s.add_argument("--topic", help="file topic folder")
+    s.add_argument("--kafka-servers")
+    s.add_argument("--kafka-topic", default="device-events")
+    s.set_defaults(run=publish)
+
+    s = sub.add_parser("normalize-captures", help=normalize_captures.__doc__)
+    s.add_argument("--captures", required=True, help="capture table (capture_id, source, captured_at, text)")
+    s.add_argument("--topic", help="file topic folder")
+    s.add_argument("--quarantine", help="folder for rejected frames and their reasons")
+    s.add_argument("--kafka-servers")
+    s.add_argument("--kafka-topic", default="device-events")
+    s.set_defaults(run=normalize_captures)
+
     s = sub.add_parser("layout", help=layout.__doc__)
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)

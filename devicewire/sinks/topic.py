@@ -27,13 +27,15 @@ def write_file_topic(records: DataFrame, path: str, records_per_file: int | None
     """Append topic records to the file topic at ``path``.
 
     A topic log holds each (partition, offset) once, so redelivered copies
-    are dropped.  Records are range-partitioned by (partition, offset), so
-    every file holds a contiguous run of offsets; ``records_per_file`` bounds
-    the file size and thereby the records a reader takes per file.
+    are dropped; every file is sorted by (partition, offset).
+    ``records_per_file`` bounds the file size and thereby the records a
+    reader takes per file.  Files of one call share a modification time, so
+    a file-stream reader takes them in no particular order; jobs reading a
+    file topic must not depend on order within one call (the ingest and the
+    count merges do not).
     """
     recs = records.select(*TOPIC_RECORDS.fieldNames()).dropDuplicates(["partition", "offset"])
-    writer = recs.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    out = writer.write.mode("append")
+    out = recs.sortWithinPartitions("partition", "offset").write.mode("append")
     if records_per_file:
         out = out.option("maxRecordsPerFile", records_per_file)
     out.parquet(path)

@@ -65,3 +65,44 @@ def read_feed_table_stream(spark: SparkSession, data_dir: str, name: str = "feed
         .option("pathGlobFilter", f"{name}.parquet")
         .parquet(data_dir)
     )
+
+
+# Default cap on raw feed events taken per batch.
+DEFAULT_EVENTS_PER_BATCH = 1000
+
+
+def read_feed_stream(
+    spark: SparkSession,
+    path: str | None = None,
+    *,
+    kafka_servers: str | None = None,
+    topic: str | None = None,
+    max_events_per_batch: int = DEFAULT_EVENTS_PER_BATCH,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Streaming raw feed ``seq, received_at, event, body``.
+
+    From Kafka, each record of ``topic`` is one feed event (the key holds the
+    event name, the value its body; the offset is ``seq``) and intake is
+    capped at ``max_events_per_batch``.  From a folder of captured feed files,
+    intake is capped at ``max_files_per_batch`` files.
+    """
+    if kafka_servers:
+        raw = (
+            spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("subscribe", topic)
+            .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", str(max_events_per_batch))
+            .load()
+        )
+        return raw.selectExpr(
+            "offset AS seq",
+            "timestamp AS received_at",
+            "CAST(key AS STRING) AS event",
+            "CAST(value AS STRING) AS body",
+        )
+    reader = spark.readStream.schema(schemas.FEED_EVENTS)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.parquet(path)

@@ -17,6 +17,7 @@ from devicewire.operators import feed as ops
 from devicewire.operators.messages import encode
 from devicewire.sinks import tables
 from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
+from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def publish_batch(
     echo: bool = False,
 ) -> None:
     """Validate one batch of feed rows, quarantine rejects, publish the rest."""
-    validated = ops.validate(feed.select("seq", "received_at", "event", "body"), ascii_only=ascii_only).persist()
+    rows = spread(feed.select("seq", "received_at", "event", "body"))
+    validated = ops.validate(rows, ascii_only=ascii_only).persist()
     try:
         if quarantine:
             rejects = ops.rejected_rows(validated).withColumn("batch_id", F.lit(batch_id))

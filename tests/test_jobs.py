@@ -51,3 +51,26 @@ def test_layout_job(spark, small_dir):
     spread = by_bucket.groupBy("coreid").agg(F.count_distinct("bucket").alias("n"))
     assert spread.where("n > 1").count() == 0
     assert spark.read.parquet(f"{run}/by_day").count() == spark.read.parquet(f"{small_dir}/stored_events.parquet").count()
+
+
+def test_publish_and_capture_jobs(spark, small_dir):
+    import json
+
+    run = tempfile.mkdtemp(prefix="devicewire-publish-")
+    tables.seed_event_table(spark.read.parquet(f"{small_dir}/stored_events.parquet"), f"{run}/events")
+    jobs.main(["publish", "--events", f"{run}/events", "--topic", f"{run}/topic"])
+    stored = {tuple(r) for r in spark.read.parquet(f"{small_dir}/stored_events.parquet").collect()}
+    published = spark.read.parquet(f"{run}/topic").collect()
+    decoded = {
+        tuple(json.loads(bytes(r.value).decode())[k] for k in ("coreid", "published_at", "data", "event", "ttl"))
+        for r in published
+    }
+    assert decoded == stored and len(published) == len(stored)
+
+    jobs.main([
+        "normalize-captures", "--captures", f"{small_dir}/sse_captures.parquet",
+        "--topic", f"{run}/capture_topic", "--quarantine", f"{run}/capture_rejects",
+    ])
+    accepted = feed_plans.normalize_sse_captures(spark, small_dir).count()
+    assert spark.read.parquet(f"{run}/capture_topic").count() == accepted
+    assert spark.read.parquet(f"{run}/capture_rejects").count() > 0
