@@ -115,7 +115,7 @@ def recent_words(args) -> None:
     targets = []
     for field, table in zip(args.field, args.table):
         report = f"{args.report}/{field}" if args.report else None
-        targets.append(word_counts.RecentWordsTarget(field, table, report))
+        targets.append(word_counts.RecentWordsTarget(field, table, report, args.buckets))
     query = word_counts.recent_words_stream(
         spark,
         _topic(spark, args),
@@ -226,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--field", action="append", required=True, choices=["event", "data"])
     s.add_argument("--table", action="append", required=True, help="count table folder, one per --field")
     s.add_argument("--report", help="folder for records lacking the field")
+    s.add_argument("--buckets", type=int, default=schemas.DEFAULT_BUCKETS, help="hash buckets of a new count table")
     topic_options(s)
     stream_options(s, "20 seconds")
     s.set_defaults(run=recent_words)

@@ -191,8 +191,11 @@ def key_collisions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Event keys carried by two or more messages, and whether they are stored.
 
     ``variants`` counts distinct ``(data, event, ttl)`` triples, nulls equal.
-    The stored side contributes only its key columns, and only keys that
-    collide are joined against it.
+    The stored table contributes only its key columns, semi-joined against
+    the colliding keys: adaptive execution broadcasts those keys when they
+    turn out small, and otherwise Spark's runtime Bloom filter drops most
+    stored rows before the shuffle, so the stored table is never shuffled
+    whole.
     """
     msgs = keyed_messages(records)
     collided = (
@@ -203,8 +206,12 @@ def key_collisions(records: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where(F.col("messages") >= 2)
     )
-    stored_keys = stored.select(*EVENT_KEY).withColumn("_stored", F.lit(True))
-    return collided.join(stored_keys, list(EVENT_KEY), "left").select(
+    hits = (
+        stored.select(*EVENT_KEY)
+        .join(collided.select(*EVENT_KEY), list(EVENT_KEY), "left_semi")
+        .withColumn("_stored", F.lit(True))
+    )
+    return collided.join(hits, list(EVENT_KEY), "left").select(
         *EVENT_KEY,
         "messages",
         "variants",

@@ -32,10 +32,11 @@ def heavy_hitters(stored: DataFrame, column: str = "data", word: str = "data_wor
     """Words that make up at least ``share`` of all word occurrences.
 
     Counts are map-side combined before the shuffle, so only one row per
-    word and partition travels; the total is a scalar subquery.  Reported
-    counts are exact, which is within any error bound an estimate may have.
+    word and partition travels; the total is a scalar subquery over the same
+    counts, whose shuffle Spark reuses.  Reported counts are exact, which is
+    within any error bound an estimate may have.
     """
     w = words(stored.select(column), column, word)
     counts = w.groupBy(word).agg(F.count(F.lit(1)).alias("count"))
-    total = w.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total * F.lit(share))

@@ -23,6 +23,7 @@ from devicewire.functions.time import parse_stored_time
 from devicewire.operators.messages import keyed_messages, with_message
 from devicewire.operators.words import last_window_counts, message_text, text_window_counts
 from devicewire.sources.tables import spread
+from devicewire.schemas import DEFAULT_BUCKETS
 from devicewire.sinks import tables
 from devicewire.streaming.runner import start
 
@@ -33,12 +34,18 @@ DEFAULT_DEDUP_DELAY = "1 hour"
 
 
 class RecentWordsTarget:
-    """Where one field's recent counts go: its count table and missing report."""
+    """Where one field's recent counts go: its count table and missing report.
 
-    def __init__(self, field: str, table: str, report: str | None = None):
+    ``buckets`` is the hash-bucket count of the table; data words are as many
+    as distinct readings, so their table may need more buckets than event
+    words to keep each rewrite small.
+    """
+
+    def __init__(self, field: str, table: str, report: str | None = None, buckets: int = DEFAULT_BUCKETS):
         self.field = field
         self.table = table
         self.report = report
+        self.buckets = buckets
 
 
 def apply_recent_batch(
@@ -84,7 +91,7 @@ def apply_recent_batch(
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:
                 tables.preview(last.orderBy(F.col("count").desc(), "word"), preview_rows, f"{t.field} words")
-            touched = tables.merge_window_counts(spark, last, t.table, batch_id)
+            touched = tables.merge_window_counts(spark, last, t.table, batch_id, t.buckets)
             log.info("recent %s words: batch %d rewrote %d bucket(s)", t.field, batch_id, touched)
     finally:
         batch.unpersist()
