@@ -27,9 +27,9 @@ def _time_parts(upper: Column) -> Column:
 
 def _normalized_from_parts(upper: Column, parts: Column) -> Column:
     year, month, day, hour, minute, second = (
-        parts.getItem(i).cast("int") for i in range(6)
+        F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(6)
     )
-    fraction = F.rpad(parts.getItem(6), 6, "0")
+    fraction = F.rpad(F.try_element_at(parts, F.lit(7)), 6, "0")
     valid = (
         upper.rlike(FEED_TIME_PATTERN)
         & (year >= 1900)

@@ -17,7 +17,7 @@ def numeric(stored: DataFrame) -> DataFrame:
     """Rows with a non-null event and a numeric reading, plus ``value``."""
     return stored.where(
         F.col("event").isNotNull() & F.col("data").rlike(NUMERIC_PATTERN)
-    ).withColumn("value", F.col("data").cast("double"))
+    ).withColumn("value", F.col("data").try_cast("double"))
 
 
 def _stats(df: DataFrame, *keys) -> DataFrame:
