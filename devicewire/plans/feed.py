@@ -77,6 +77,18 @@ def normalize_sse_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.accepted_messages(ops.validate(frames), keep=("capture_id", "frame"))
 
 
+def sse_capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture frames that fail validation, with the first reason that applies.
+
+    The quarantine side of :func:`normalize_sse_captures`: frames with an
+    empty body are skipped, every other frame is either accepted there or
+    listed here.
+    """
+    use_utc(spark)
+    frames = sse_frame_scan(spark, data_dir)
+    return ops.rejected_rows(ops.validate(frames), keep=("capture_id", "frame", "event", "body"))
+
+
 def frames_as_feed(frames: DataFrame) -> DataFrame:
     """Frames shaped as feed rows (``seq`` is the frame's position)."""
     return frames.select(F.col("frame").alias("seq"), "event", "body")

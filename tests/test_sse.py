@@ -58,3 +58,16 @@ def test_normalize_captures_uses_feed_rules(spark, odd_dir):
                 expected[(c.capture_id, i + 1, *msg)] += 1
     got = Counter(tuple(r) for r in plans.normalize_sse_captures(spark, odd_dir).collect())
     assert got == expected
+
+
+def test_capture_rejects_complete_the_frames(spark, odd_dir):
+    captures = read_sse_captures(spark, odd_dir).select("capture_id", "text").collect()
+    expected = Counter()
+    for c in captures:
+        for i, (event, body) in enumerate(ref.sse_frames(c.text)):
+            if body:
+                reason, _ = ref.validate(event, body)
+                if reason is not None:
+                    expected[(c.capture_id, i + 1, event, body, reason)] += 1
+    got = Counter(tuple(r) for r in plans.sse_capture_rejects(spark, odd_dir).collect())
+    assert got == expected
