@@ -1,7 +1,6 @@
 """Queries over the raw feed and captured event text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from devicewire.operators import feed as ops
 from devicewire.session import use_utc
@@ -88,7 +87,3 @@ def sse_capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = sse_frame_scan(spark, data_dir)
     return ops.rejected_rows(ops.validate(frames), keep=("capture_id", "frame", "event", "body"))
 
-
-def frames_as_feed(frames: DataFrame) -> DataFrame:
-    """Frames shaped as feed rows (``seq`` is the frame's position)."""
-    return frames.select(F.col("frame").alias("seq"), "event", "body")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicewire.functions.time import publish_day
+from devicewire.operators.upsert import upsert_rows
 from devicewire.schemas import DEFAULT_BUCKETS, EVENT_COLUMNS, EVENT_KEY, EVENT_TABLE
 from devicewire.sinks.layout import bucket_of
 
@@ -244,7 +245,7 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     if not touched:
         return 0
     old = _read_or_empty(spark, updates.schema, path).where(_partition_filter(partition, touched))
-    merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged = upsert_rows(old, updates, keys)
     _overwrite_partitions(merged, path, partition)
     return len(touched)
 

@@ -23,9 +23,3 @@ def start(
     w = w.trigger(processingTime=interval) if interval else w.trigger(availableNow=True)
     return w.start()
 
-
-def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Process all available input and wait; errors of the query are raised."""
-    query = start(writer, checkpoint, name=name)
-    query.awaitTermination()
-    return query

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from devicewire.functions.json import field_text, field_value, json_kind
 from devicewire.functions.text import split_words
 from devicewire.functions.time import parse_stored_time
-from devicewire.operators.messages import keyed_messages, with_message
+from devicewire.operators.messages import earliest_per_key, keyed_messages, with_message
 from devicewire.operators.words import last_window_counts, message_text, text_window_counts
 from devicewire.sources.tables import spread
 from devicewire.schemas import DEFAULT_BUCKETS
@@ -238,11 +238,7 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     ``min`` over a struct led by the topic position keeps the first message
     whatever the order within a batch; the state holds one row per key.
     """
-    msgs = keyed_messages(records, deduplicate=False)
-    first = F.min(F.struct("timestamp", "partition", "offset", "data", "event", "ttl")).alias("m")
-    return msgs.groupBy("coreid", "published_at").agg(first).select(
-        "m.partition", "m.offset", "coreid", "published_at", "m.data", "m.event", "m.ttl"
-    )
+    return earliest_per_key(keyed_messages(records, deduplicate=False))
 
 
 def first_arrivals_stream(

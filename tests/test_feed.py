@@ -4,7 +4,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from devicewire.operators import feed as ops
 from devicewire.plans import feed as plans
