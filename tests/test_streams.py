@@ -210,3 +210,21 @@ def test_batches_replay_and_restart(spark):
     word_counts.apply_recent_batch(spark, last, 1_000_000, [], preview_rows=0)
     assert {(r.coreid, r.published_at): r.event for r in tables.read_event_table(spark, table).collect()} == events
     assert {r.word: r["count"] for r in tables.read_counts(spark, counts).collect()} == words
+
+
+def test_event_time_windows_drop_late_messages(spark):
+    run = tempfile.mkdtemp(prefix="devicewire-late-")
+    topic_dir, table = f"{run}/topic", f"{run}/windows"
+    # Made-up messages: the second batch holds one on-time and one late message.
+    batches = [
+        [(0, 1, "d1", "2026-05-04 00:00:10.000000", "a"), (1, 2, "d1", "2026-05-04 01:00:00.000000", "a")],
+        [(2, 3, "d2", "2026-05-04 00:59:00.000000", "a"), (3, 4, "d2", "2026-05-04 00:20:00.000000", "late")],
+    ]
+    for rows in batches:
+        write_file_topic(_records(spark, rows), topic_dir)
+        counts = word_counts.event_time_counts(read_topic_stream(spark, topic_dir), lateness="10 minutes")
+        word_counts.window_table_stream(
+            spark, counts, ["window_start", "event"], table, f"{run}/cp", interval=None
+        ).awaitTermination()
+    got = {(r.window_start.strftime("%H:%M"), r.event): r.messages for r in spark.read.parquet(table).collect()}
+    assert got == {("00:00", "a"): 1, ("01:00", "a"): 1, ("00:55", "a"): 1}
