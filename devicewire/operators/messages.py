@@ -191,32 +191,29 @@ def key_collisions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Event keys carried by two or more messages, and whether they are stored.
 
     ``variants`` counts distinct ``(data, event, ttl)`` triples, nulls equal.
-    The stored table contributes only its key columns, semi-joined against
-    the colliding keys: adaptive execution broadcasts those keys when they
-    turn out small, and otherwise Spark's runtime Bloom filter drops most
-    stored rows before the shuffle, so the stored table is never shuffled
-    whole.
+    The messages and the stored keys go through one union and two
+    aggregations: first per key and variant (which also marks stored keys),
+    then per key.  Both aggregate map-side, so the topic is parsed once,
+    neither input is joined, and a key sent very often still shuffles
+    little.
     """
-    msgs = keyed_messages(records)
-    collided = (
-        msgs.groupBy(*EVENT_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_distinct(F.struct("data", "event", "ttl")).alias("variants"),
-        )
-        .where(F.col("messages") >= 2)
-    )
-    hits = (
-        stored.select(*EVENT_KEY)
-        .join(collided.select(*EVENT_KEY), list(EVENT_KEY), "left_semi")
-        .withColumn("_stored", F.lit(True))
-    )
-    return collided.join(hits, list(EVENT_KEY), "left").select(
+    msgs = keyed_messages(records).select(*EVENT_KEY, "data", "event", "ttl", F.lit(True).alias("_msg"))
+    keys = stored.select(
         *EVENT_KEY,
-        "messages",
-        "variants",
-        F.coalesce(F.col("_stored"), F.lit(False)).alias("in_stored"),
+        F.lit(None).cast("string").alias("data"),
+        F.lit(None).cast("string").alias("event"),
+        F.lit(None).cast("bigint").alias("ttl"),
+        F.lit(False).alias("_msg"),
     )
+    per_variant = msgs.unionByName(keys).groupBy(*EVENT_KEY, "_msg", "data", "event", "ttl").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_key = per_variant.groupBy(*EVENT_KEY).agg(
+        F.sum(F.when(F.col("_msg"), F.col("n"))).alias("messages"),
+        F.count(F.when(F.col("_msg"), 1)).alias("variants"),
+        F.max(~F.col("_msg")).alias("in_stored"),
+    )
+    return per_key.where(F.col("messages") >= 2).select(*EVENT_KEY, "messages", "variants", "in_stored")
 
 
 def arrival_rate(records: DataFrame, interval: str = "5 seconds") -> DataFrame:
