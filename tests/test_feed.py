@@ -7,7 +7,7 @@ import pytest
 
 from devicewire.operators import feed as ops
 from devicewire.plans import feed as plans
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 BASE = {
     "data": "21,5 C",
@@ -17,8 +17,8 @@ BASE = {
 }
 ABSENT = object()
 
-# One body field changed at a time, and the expected outcome: the field's
-# normalized value when kept, else the reject reason.
+# Made-up bodies for the test, one field changed at a time, and the expected
+# outcome: the field's normalized value when kept, else the reject reason.
 CASES = [
     ("data", "", "keep", ""),
     ("data", "a, b,c", "keep", "a bc"),

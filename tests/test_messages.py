@@ -7,7 +7,7 @@ import pytest
 
 from devicewire.plans import topic as plans
 from devicewire.sources import read_stored_events, read_topic
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pytest
 
 from devicewire.plans import tables
 from devicewire.sources import read_stored_events
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])

@@ -4,7 +4,7 @@ from collections import Counter
 
 from devicewire.plans import feed as plans
 from devicewire.sources import frames_of_captures, read_sse_captures
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 
 def _frames(spark, texts):
@@ -22,6 +22,8 @@ def test_documented_capture(spark):
 
 
 def test_line_endings_fields_and_cut_frames(spark):
+    # Made-up captures for the test: CRLF and CR line ends, fields without a
+    # space or a colon, comments, and a cut-off last frame.
     texts = [
         "event: a\r\ndata: 1\r\n\r\nevent:b\rdata:2\r\rid: 7\nretry: 5\ndata\n\n",
         "event: a\nevent: z\ndata:  two spaces\n\nevent: cut\ndata: 3\n",

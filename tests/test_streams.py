@@ -14,7 +14,7 @@ from devicewire.sinks import tables
 from devicewire.sinks.topic import write_file_topic
 from devicewire.sources import read_feed, read_stored_events, read_topic, read_topic_stream, read_word_count_state
 from devicewire.streaming import ingest, word_counts
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 
 @pytest.fixture(scope="module")

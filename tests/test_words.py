@@ -10,7 +10,7 @@ from devicewire.functions import split_words
 from devicewire.operators import words as ops
 from devicewire.plans import tables, topic
 from devicewire.sources import read_stored_events, read_topic, read_word_count_state
-from tests import reference_rules as ref
+from tests import row_rules as ref
 
 SPLITS = [
     ("a b a", ["a", "b", "a"]),
