@@ -6,7 +6,8 @@ files in Kafka's record layout; each call appends the next files, ordered
 by offset, so a file-stream reader takes them in publishing order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicewire.schemas import TOPIC_RECORDS
@@ -41,6 +42,31 @@ def write_file_topic(records: DataFrame, path: str, records_per_file: int | None
     out.parquet(path)
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a completed write left its success marker in ``folder``."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Write one stream batch's rows to ``path/batch=<id>`` exactly once.
+
+    A batch replayed after a failure finds its folder committed and writes
+    nothing, so readers never see its rows twice; a write cut off before its
+    commit left no marker and is redone.  Returns whether it wrote.
+    """
+    folder = f"{path}/batch={batch_id}"
+    if committed(df.sparkSession, folder):
+        return False
+    df.write.mode("overwrite").parquet(folder)
+    return True
+
+
 def write_kafka_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish the ``value`` column of ``messages`` as keyless Kafka messages."""
     (

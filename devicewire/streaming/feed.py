@@ -3,8 +3,9 @@
 Each micro-batch of the feed is validated once (cached); rejected rows go to
 a quarantine table with their reason, accepted rows are published to the
 topic as flat keyless JSON messages.  The topic position of a message is its
-capture position (``seq``) and arrival time, so replays publish the same
-records and the file topic keeps one record per offset.
+capture position (``seq``) and arrival time.  On a file topic every batch
+writes one folder named by its batch id and a replayed batch writes nothing,
+so downstream readers see each message once.
 """
 
 import logging
@@ -15,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicewire.operators import feed as ops
 from devicewire.operators.messages import encode
-from devicewire.sinks import tables
-from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
+from devicewire.sinks.topic import as_records, write_batch_once, write_kafka_topic
 from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
 
@@ -45,8 +45,7 @@ def publish_batch(
     validated = ops.validate(rows, ascii_only=ascii_only).persist()
     try:
         if quarantine:
-            rejects = ops.rejected_rows(validated).withColumn("batch_id", F.lit(batch_id))
-            tables.append_rows(rejects, quarantine)
+            write_batch_once(ops.rejected_rows(validated), quarantine, batch_id)
         accepted = ops.accepted_messages(validated, keep=("seq", "received_at"))
         messages = encode(accepted, keep=("seq", "received_at"))
         if echo:
@@ -55,7 +54,8 @@ def publish_batch(
             write_kafka_topic(messages, kafka_servers, kafka_topic)
         else:
             records = as_records(messages.withColumn("p", F.lit(0)), "p", "seq", "received_at")
-            write_file_topic(records, topic)
+            unique = records.dropDuplicates(["partition", "offset"]).sortWithinPartitions("partition", "offset")
+            write_batch_once(unique, topic, batch_id)
     finally:
         validated.unpersist()
 

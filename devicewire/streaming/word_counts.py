@@ -25,6 +25,7 @@ from devicewire.operators.words import last_window_counts, message_text, text_wi
 from devicewire.sources.tables import spread
 from devicewire.schemas import DEFAULT_BUCKETS
 from devicewire.sinks import tables
+from devicewire.sinks.topic import write_batch_once
 from devicewire.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -83,10 +84,8 @@ def apply_recent_batch(
     try:
         for t in targets:
             if t.report:
-                missing = batch.where(~F.col(f"_has_{t.field}")).select(
-                    "partition", "offset", "value", F.lit(batch_id).alias("batch_id")
-                )
-                tables.append_rows(missing, t.report)
+                missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")
+                write_batch_once(missing, t.report, batch_id)
             counts = text_window_counts(batch.where(F.col(t.field).isNotNull()), t.field, "word", window)
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:

@@ -228,3 +228,24 @@ def test_event_time_windows_drop_late_messages(spark):
         ).awaitTermination()
     got = {(r.window_start.strftime("%H:%M"), r.event): r.messages for r in spark.read.parquet(table).collect()}
     assert got == {("00:00", "a"): 1, ("01:00", "a"): 1, ("00:55", "a"): 1}
+
+
+def test_feed_batch_replay_publishes_once(spark, small_dir):
+    from devicewire.streaming.feed import publish_batch
+
+    run = tempfile.mkdtemp(prefix="devicewire-feed-replay-")
+    feed = read_feed(spark, small_dir)
+    for _ in range(2):
+        publish_batch(spark, feed, 7, topic=f"{run}/topic", quarantine=f"{run}/rejects")
+    published = spark.read.parquet(f"{run}/topic")
+    assert published.count() == published.select("partition", "offset").distinct().count()
+    assert {r.batch for r in published.select("batch").distinct().collect()} == {7}
+    rejects = spark.read.parquet(f"{run}/rejects")
+    assert rejects.count() == rejects.select("seq").count() > 0
+    assert rejects.count() == streams_rejects(spark, small_dir)
+
+
+def streams_rejects(spark, data_dir):
+    from devicewire.plans import feed as feed_plans
+
+    return feed_plans.normalize_feed_rejects(spark, data_dir).count()
