@@ -94,7 +94,7 @@ def normalize_feed(args) -> None:
 def ingest_events(args) -> None:
     """Upsert topic messages into the keyed event table every interval."""
     spark = _session("ingest-events")
-    if args.seed:
+    if args.seed and not args.catalog_table:
         tables.seed_event_table(spark.read.schema(schemas.EVENT_TABLE).parquet(args.seed), args.table)
     query = ingest.ingest_stream(
         spark,
@@ -103,6 +103,7 @@ def ingest_events(args) -> None:
         args.checkpoint,
         interval=None if args.once else args.interval,
         preview_rows=args.preview_rows,
+        catalog_table=args.catalog_table,
     )
     _run(query, args.once)
 
@@ -216,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     s.set_defaults(run=normalize_feed)
 
     s = sub.add_parser("ingest", help=ingest_events.__doc__)
-    s.add_argument("--table", required=True, help="event table folder")
+    s.add_argument("--table", required=True, help="event table folder, or a catalog table name with --catalog-table")
+    s.add_argument("--catalog-table", action="store_true", help="upsert with MERGE into a Delta or Iceberg table")
     s.add_argument("--seed", help="Parquet rows to load into a new event table first")
     topic_options(s)
     stream_options(s, "5 seconds")

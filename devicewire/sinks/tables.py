@@ -148,6 +148,40 @@ def merge_event_updates(spark: SparkSession, updates: DataFrame, path: str) -> i
     return len(days)
 
 
+def merge_into_catalog_table(updates: DataFrame, table: str) -> None:
+    """Upsert :func:`event_updates` rows into a catalog table with ``MERGE``.
+
+    For table formats that support row-level merges (Delta Lake, Iceberg):
+    the update is reduced to its latest row per key, and a stored row is
+    replaced only by a message with a greater topic position, so replays are
+    harmless.  The commit is atomic, unlike dynamic partition overwrite.
+    """
+    latest = updates.groupBy(*EVENT_KEY).agg(
+        F.max(F.struct(*SOURCE_COLUMNS, "data", "event", "ttl", "day")).alias("w")
+    ).select(*EVENT_KEY, "w.*")
+    name = table.split(".")[-1]
+
+    def src(c: str) -> Column:
+        return F.col(f"s.{c}")
+
+    def tgt(c: str) -> Column:
+        return F.col(f"{name}.{c}")
+
+    newer = tgt("source_timestamp").isNull() | (
+        F.struct(*[src(c) for c in SOURCE_COLUMNS]) > F.struct(*[tgt(c) for c in SOURCE_COLUMNS])
+    )
+    on = (src("coreid") == tgt("coreid")) & (src("published_at") == tgt("published_at"))
+    (
+        latest.alias("s")
+        .mergeInto(table, on)
+        .whenMatched(newer)
+        .updateAll()
+        .whenNotMatched()
+        .insertAll()
+        .merge()
+    )
+
+
 # --------------------------------------------------------------- count tables
 
 

@@ -249,3 +249,16 @@ def streams_rejects(spark, data_dir):
     from devicewire.plans import feed as feed_plans
 
     return feed_plans.normalize_feed_rejects(spark, data_dir).count()
+
+
+def test_merge_into_needs_a_merge_capable_table(spark, small_dir):
+    from pyspark.errors import PySparkException
+
+    name = "devicewire_plain_parquet_events"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.createDataFrame([], tables.EVENT_STORE).write.format("parquet").option(
+        "path", tempfile.mkdtemp(prefix="devicewire-catalog-")
+    ).saveAsTable(name)
+    with pytest.raises(PySparkException, match="MERGE"):
+        ingest.apply_batch(spark, read_topic(spark, small_dir), name, preview_rows=0, catalog_table=True)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
