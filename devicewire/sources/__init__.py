@@ -1,6 +1,6 @@
 """Readers: the raw feed, capture files, the message topic and stored tables."""
 
-from devicewire.sources.sse import frames_of_captures
+from devicewire.sources.sse import frames_of_captures, read_capture_files
 from devicewire.sources.tables import (
     read_feed,
     read_stored_events,
@@ -15,6 +15,7 @@ from devicewire.sources.topic import read_topic_stream
 
 __all__ = [
     "frames_of_captures",
+    "read_capture_files",
     "read_feed",
     "read_sse_captures",
     "read_stored_events",

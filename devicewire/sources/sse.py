@@ -12,7 +12,7 @@ Each capture is framed inside its own row with array functions, so framing
 needs no shuffle and scales with the number of captures.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Name of a frame that carries no event line.
@@ -66,3 +66,21 @@ def frames_of_captures(captures: DataFrame) -> DataFrame:
         F.col("f.event").alias("event"),
         F.col("f.body").alias("body"),
     )
+
+
+def read_capture_files(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """Captured SSE files as capture rows ``capture_id, source, captured_at, text``.
+
+    Each file is one capture, read whole (``wholetext``), so a frame never
+    straddles two rows; ``capture_id`` is a hash of the file path and
+    ``captured_at`` its modification time.  With ``streaming`` new files are
+    picked up as they land.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = reader.format("text").option("wholetext", "true").load(path)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("capture_id"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_modification_time").alias("captured_at"),
+        F.col("value").alias("text"),
+    )

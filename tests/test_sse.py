@@ -73,3 +73,22 @@ def test_capture_rejects_complete_the_frames(spark, odd_dir):
                     expected[(c.capture_id, i + 1, event, body, reason)] += 1
     got = Counter(tuple(r) for r in plans.sse_capture_rejects(spark, odd_dir).collect())
     assert got == expected
+
+
+def test_capture_files_on_disk(spark, odd_dir):
+    import os
+    import tempfile
+
+    from devicewire.sources import read_capture_files
+
+    folder = tempfile.mkdtemp(prefix="devicewire-sse-")
+    captures = read_sse_captures(spark, odd_dir).select("capture_id", "text").orderBy("capture_id").limit(5).collect()
+    for c in captures:
+        with open(os.path.join(folder, f"capture-{c.capture_id}.sse"), "w", encoding="utf-8", newline="") as f:
+            f.write(c.text)
+    files = read_capture_files(spark, folder)
+    texts = {os.path.basename(r.source): r.text for r in files.select("source", "text").collect()}
+    assert texts == {f"capture-{c.capture_id}.sse": c.text for c in captures}
+    framed = frames_of_captures(files.select("capture_id", "text"))
+    expected = sum(len(ref.sse_frames(c.text)) for c in captures)
+    assert framed.count() == expected
