@@ -120,8 +120,9 @@ def validate(
         F.col("_ttl_t").alias("ttl"),
     )
     # The verdict comes out of a one-row generator.  A filter on it then stays
-    # above the generator instead of being pushed into the scan with the whole
-    # parse inlined once per reference, so every body is parsed exactly once.
+    # above the generator instead of being pushed below with the whole rule
+    # chain (field lookups, time and ttl rules) inlined once per reference, so
+    # every rule runs once per row and the generated code stays small.
     inputs = [c for c in feed.columns if c not in MESSAGE_COLUMNS or c == event]
     return tagged.select(*inputs, F.inline(F.array(result)))
 
