@@ -26,10 +26,8 @@ def _time_parts(upper: Column) -> Column:
 
 
 def _normalized_from_parts(upper: Column, parts: Column) -> Column:
-    year, month, day, hour, minute, second = (
-        F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(6)
-    )
-    fraction = F.rpad(F.try_element_at(parts, F.lit(7)), 6, "0")
+    field = [F.try_element_at(parts, F.lit(i + 1)) for i in range(7)]
+    year, month, day, hour, minute, second = (f.try_cast("int") for f in field[:6])
     valid = (
         upper.rlike(FEED_TIME_PATTERN)
         & (year >= 1900)
@@ -38,8 +36,12 @@ def _normalized_from_parts(upper: Column, parts: Column) -> Column:
         & (second <= 59)
         & F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull()
     )
-    text = F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%s", year, month, day, hour, minute, second, fraction
+    # The pattern fixed every field to one or two digits (four for the
+    # year), so padding the text gives the canonical form directly.
+    two = [F.lpad(f, 2, "0") for f in field[1:6]]
+    text = F.concat(
+        field[0], F.lit("-"), two[0], F.lit("-"), two[1], F.lit(" "),
+        two[2], F.lit(":"), two[3], F.lit(":"), two[4], F.lit("."), F.rpad(field[6], 6, "0"),
     )
     return F.when(valid, text)
 

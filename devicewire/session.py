@@ -47,3 +47,21 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under :func:`work_root` for one run of ``job``."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder, on any Hadoop file system."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` (and its parents) when it does not exist yet."""
+    hadoop_path, fs = _filesystem(spark, path)
+    fs.mkdirs(hadoop_path)

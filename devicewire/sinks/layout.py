@@ -31,11 +31,14 @@ def with_day(df: DataFrame, name: str = "day") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet split into one folder per ``partition`` value.
 
-    No shuffle: each task writes one file per value it holds, so a value that
-    holds a large share of the rows is still written by many tasks.
+    The rows are rebalanced on the partition column first: adaptive execution
+    splits a value that holds a large share of the rows over several write
+    tasks and packs small values together, so files are neither tiny nor
+    huge.
     """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", partition)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

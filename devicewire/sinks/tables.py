@@ -57,9 +57,16 @@ COUNT_STORE = T.StructType([
 ])
 
 
+# Writes are rebalanced on their partition column first: adaptive execution
+# then sizes the write tasks, splitting a partition value that holds many rows
+# over several files and packing small ones together, instead of every task
+# writing one small file for every value it happens to hold.
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -97,7 +104,7 @@ def seed_event_table(rows: DataFrame, path: str) -> None:
         *[F.lit(None).cast(EVENT_STORE[c].dataType).alias(c) for c in SOURCE_COLUMNS],
         publish_day(F.col("published_at")).alias("day"),
     )
-    store.write.mode("overwrite").partitionBy("day").parquet(path)
+    store.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
@@ -194,7 +201,7 @@ def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
         F.lit(-1).cast("bigint").alias("batch_id"),
         bucket_of("word", buckets).alias("bucket"),
     )
-    store.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    store.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read_count_store(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ Both give the same columns, so every job downstream is source-agnostic.
 from pyspark.sql import DataFrame, SparkSession
 
 from devicewire import schemas
+from devicewire.session import ensure_folder, is_folder
 
 
 def read_topic_stream(
@@ -39,32 +40,36 @@ def read_topic_stream(
         return reader.load().select(*schemas.TOPIC_RECORDS.fieldNames())
     if path is None:
         raise ValueError("give a file topic path or a Kafka broker and topic")
+    # A consumer may start before the producer wrote anything.
+    ensure_folder(spark, path)
     reader = spark.readStream.schema(schemas.TOPIC_RECORDS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     return reader.parquet(path)
 
 
-def read_topic_table_stream(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> DataFrame:
-    """A stored topic dump ``<data_dir>/<name>.parquet`` read as a stream.
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """The stored table ``<data_dir>/<name>.parquet`` read as a stream.
 
-    The file source reads folders, so the folder is read with a file-name
-    filter; the dump arrives as one micro-batch.
+    A table stored as a folder of part files is streamed as that folder.
+    The file source reads only folders, so a table stored as one file is
+    streamed from its parent folder with a file-name filter.
     """
-    return (
-        spark.readStream.schema(schemas.TOPIC_RECORDS)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def read_topic_table_stream(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> DataFrame:
+    """A stored topic dump read as a stream of topic records."""
+    return read_table_stream(spark, data_dir, name, schemas.TOPIC_RECORDS)
 
 
 def read_feed_table_stream(spark: SparkSession, data_dir: str, name: str = "feed_events") -> DataFrame:
-    """A stored feed capture ``<data_dir>/<name>.parquet`` read as a stream."""
-    return (
-        spark.readStream.schema(schemas.FEED_EVENTS)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    """A stored feed capture read as a stream of raw feed events."""
+    return read_table_stream(spark, data_dir, name, schemas.FEED_EVENTS)
 
 
 # Default cap on raw feed events taken per batch.

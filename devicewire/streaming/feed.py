@@ -42,7 +42,11 @@ def publish_batch(
 ) -> None:
     """Validate one batch of feed rows, quarantine rejects, publish the rest."""
     rows = spread(feed.select("seq", "received_at", "event", "body"))
-    validated = ops.validate(rows, ascii_only=ascii_only).persist()
+    # Cache the verdicts, keeping bodies only where a reject needs them.
+    verdicts = ops.validate(rows, ascii_only=ascii_only)
+    validated = verdicts.withColumn(
+        "body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))
+    ).persist()
     try:
         if quarantine:
             write_batch_once(ops.rejected_rows(validated), quarantine, batch_id)
