@@ -262,3 +262,12 @@ def test_merge_into_needs_a_merge_capable_table(spark, small_dir):
     with pytest.raises(PySparkException, match="MERGE"):
         ingest.apply_batch(spark, read_topic(spark, small_dir), name, preview_rows=0, catalog_table=True)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_streams_over_tables_stored_as_folders(spark, small_dir):
+    folder_dir = tempfile.mkdtemp(prefix="devicewire-folders-")
+    for name in ("topic_messages", "stored_events", "word_count_state", "feed_events"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(4).write.parquet(f"{folder_dir}/{name}.parquet")
+    for query in (streams.ingest_events, streams.recent_event_words, streams.feed_to_event_table):
+        got = Counter(tuple(r) for r in query(spark, folder_dir).collect())
+        assert got == Counter(tuple(r) for r in query(spark, small_dir).collect()), query.__name__
