@@ -61,21 +61,39 @@ def stream_restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_event_table(spark, table)
 
 
-def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest with at most 1,000 topic records per batch.
+def _capped_ingest(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    """Run the ingest with at most 1,000 topic records per batch.
 
     The topic is published in files of at most 1,000 records and the stream
-    takes one file per batch, so every batch fits its interval however far
-    behind the job is.
+    takes one file per batch.  Returns the event table and the per-batch
+    statistics table.
     """
-    run, table = _ingest_into_seeded_table(spark, data_dir, "rate_limited_ingest")
-    topic = f"{run}/topic"
+    run, table = _ingest_into_seeded_table(spark, data_dir, job)
+    topic, stats = f"{run}/topic", f"{run}/batches"
     write_file_topic(read_topic(spark, data_dir), topic, records_per_file=DEFAULT_RECORDS_PER_BATCH)
     stream = read_topic_stream(spark, topic, max_files_per_batch=1)
-    ingest.ingest_stream(spark, stream, table, f"{run}/checkpoint", interval=None, preview_rows=0).awaitTermination()
+    ingest.ingest_stream(
+        spark, stream, table, f"{run}/checkpoint", interval=None, preview_rows=0, stats=stats
+    ).awaitTermination()
+    return table, stats
+
+
+def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after an ingest capped at 1,000 topic records per batch.
+
+    Capping intake keeps every batch within its interval however far behind
+    the job is; the final table equals the uncapped ingest's.
+    """
+    table, _ = _capped_ingest(spark, data_dir, "rate_limited_ingest")
     return tables.read_event_table(spark, table)
 
 
+def rate_limited_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch of the capped ingest: the records it took and days it rewrote."""
+    _, stats = _capped_ingest(spark, data_dir, "rate_limited_ingest_batches")
+    return spark.read.parquet(stats).select("batch_id", "records", "days")
+
+
 def feed_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to event table: normalize, publish, then ingest, both streamed."""
     use_utc(spark)

@@ -271,3 +271,11 @@ def test_streams_over_tables_stored_as_folders(spark, small_dir):
     for query in (streams.ingest_events, streams.recent_event_words, streams.feed_to_event_table):
         got = Counter(tuple(r) for r in query(spark, folder_dir).collect())
         assert got == Counter(tuple(r) for r in query(spark, small_dir).collect()), query.__name__
+
+
+def test_capped_ingest_batches(spark, small_dir):
+    batches = streams.rate_limited_ingest_batches(spark, small_dir).collect()
+    records = read_topic(spark, small_dir).select("partition", "offset").distinct().count()
+    assert len(batches) >= 1 and all(0 < b.records <= 1000 for b in batches)
+    assert sum(b.records for b in batches) == records
+    assert sorted(b.batch_id for b in batches) == list(range(len(batches)))
