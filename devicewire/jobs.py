@@ -27,13 +27,10 @@ from devicewire.session import use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import with_bucket, with_day, write_partitioned
 from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
-from devicewire.sources import frames_of_captures, read_topic_stream, spread
+from devicewire.sources import read_capture_files, read_topic_stream, spread
 from devicewire.sources.topic import DEFAULT_EVENTS_PER_BATCH, read_feed_stream
 from devicewire.streaming import ingest, word_counts
-from devicewire.streaming.feed import normalize_stream, publish_batch
-
-# Frames per capture assumed when numbering frames as topic offsets.
-FRAMES_PER_CAPTURE = 1_000_000
+from devicewire.streaming.feed import captures_stream, frames_as_feed, normalize_stream, publish_batch
 
 log = logging.getLogger("devicewire.jobs")
 
@@ -159,17 +156,17 @@ def publish(args) -> None:
 def normalize_captures(args) -> None:
     """Frame captured SSE text, quarantine rejected frames, publish the rest."""
     spark = _session("normalize-captures")
+    if args.stream:
+        captures = read_capture_files(spark, args.captures, streaming=True)
+        query = captures_stream(
+            spark, captures, args.checkpoint, topic=args.topic, quarantine=args.quarantine,
+            kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic,
+            interval=None if args.once else args.interval,
+        )
+        _run(query, args.once)
+        return
     captures = spread(spark.read.schema(schemas.SSE_CAPTURES).parquet(args.captures))
-    frames = frames_of_captures(captures.select("capture_id", "text"))
-    rows = frames.join(captures.select("capture_id", "captured_at"), "capture_id")
-    # A frame's topic position: its capture and place in it, at capture time.
-    feed = rows.select(
-        (F.col("capture_id") * FRAMES_PER_CAPTURE + F.col("frame")).alias("seq"),
-        F.col("captured_at").alias("received_at"),
-        "event",
-        "body",
-    )
-    publish_batch(spark, feed, 0, topic=args.topic, quarantine=args.quarantine,
+    publish_batch(spark, frames_as_feed(captures), 0, topic=args.topic, quarantine=args.quarantine,
                   kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic)
 
 
@@ -248,7 +245,12 @@ def _parser() -> argparse.ArgumentParser:
     s.set_defaults(run=publish)
 
     s = sub.add_parser("normalize-captures", help=normalize_captures.__doc__)
-    s.add_argument("--captures", required=True, help="capture table (capture_id, source, captured_at, text)")
+    s.add_argument("--captures", required=True,
+                   help="capture table (capture_id, source, captured_at, text), or with --stream a folder of .sse files")
+    s.add_argument("--stream", action="store_true", help="process capture files as they land")
+    s.add_argument("--checkpoint", help="stream checkpoint folder (with --stream)")
+    s.add_argument("--interval", default="20 seconds")
+    s.add_argument("--once", action="store_true")
     s.add_argument("--topic", help="file topic folder")
     s.add_argument("--quarantine", help="folder for rejected frames and their reasons")
     s.add_argument("--kafka-servers")

@@ -291,12 +291,7 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     return len(touched)
 
 
-# ------------------------------------------------------- quarantine, preview
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path`` (quarantine, reports)."""
-    df.write.mode("append").parquet(path)
+# ------------------------------------------------------------------ preview
 
 
 def preview(df: DataFrame, n: int = 20, title: str = "preview") -> list:

@@ -52,16 +52,17 @@ def frame_captures(text: Column) -> Column:
     return F.filter(frames, lambda f: f["body"].isNotNull())
 
 
-def frames_of_captures(captures: DataFrame) -> DataFrame:
-    """One row per emitted frame: ``capture_id, frame, event, body``.
+def frames_of_captures(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per emitted frame: ``capture_id``, ``keep`` columns, ``frame, event, body``.
 
     ``frame`` is the 1-based position among the capture's emitted frames.
     """
     exploded = captures.select(
-        "capture_id", F.posexplode(frame_captures(F.col("text"))).alias("pos", "f")
+        "capture_id", *keep, F.posexplode(frame_captures(F.col("text"))).alias("pos", "f")
     )
     return exploded.select(
         "capture_id",
+        *keep,
         (F.col("pos") + 1).cast("bigint").alias("frame"),
         F.col("f.event").alias("event"),
         F.col("f.body").alias("body"),

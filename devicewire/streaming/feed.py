@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from devicewire.operators import feed as ops
 from devicewire.operators.messages import encode
 from devicewire.sinks.topic import as_records, write_batch_once, write_kafka_topic
+from devicewire.sources.sse import frames_of_captures
 from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
 
@@ -39,8 +40,12 @@ def publish_batch(
     kafka_topic: str | None = None,
     ascii_only: bool = True,
     echo: bool = False,
+    partition: int = 0,
 ) -> None:
-    """Validate one batch of feed rows, quarantine rejects, publish the rest."""
+    """Validate one batch of feed rows, quarantine rejects, publish the rest.
+
+    Messages go to topic ``partition`` at offset ``seq``.
+    """
     rows = spread(feed.select("seq", "received_at", "event", "body"))
     # Cache the verdicts, keeping bodies only where a reject needs them.
     verdicts = ops.validate(rows, ascii_only=ascii_only)
@@ -57,7 +62,7 @@ def publish_batch(
         if kafka_servers:
             write_kafka_topic(messages, kafka_servers, kafka_topic)
         else:
-            records = as_records(messages.withColumn("p", F.lit(0)), "p", "seq", "received_at")
+            records = as_records(messages.withColumn("p", F.lit(partition)), "p", "seq", "received_at")
             unique = records.dropDuplicates(["partition", "offset"]).sortWithinPartitions("partition", "offset")
             write_batch_once(unique, topic, batch_id)
     finally:
@@ -94,3 +99,47 @@ def normalize_stream(
         log.info("feed batch %d published", batch_id)
 
     return start(feed.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
+
+
+def frames_as_feed(captures: DataFrame) -> DataFrame:
+    """Frames of capture rows as feed rows ``seq, received_at, event, body``.
+
+    A frame arrives at its capture time; ``seq`` numbers the frames of one
+    publishing batch uniquely (``monotonically_increasing_id``), which with
+    the batch id as topic partition gives every frame its own position.
+    """
+    frames = frames_of_captures(captures.select("capture_id", "captured_at", "text"), keep=("captured_at",))
+    return frames.select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("captured_at").alias("received_at"),
+        "event",
+        "body",
+    )
+
+
+def captures_stream(
+    spark: SparkSession,
+    captures: DataFrame,
+    checkpoint: str,
+    *,
+    topic: str | None = None,
+    quarantine: str | None = None,
+    kafka_servers: str | None = None,
+    kafka_topic: str | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start framing, validating and publishing capture files as they land."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(
+            spark,
+            frames_as_feed(spread(batch)),
+            batch_id,
+            topic=topic,
+            quarantine=quarantine,
+            kafka_servers=kafka_servers,
+            kafka_topic=kafka_topic,
+            partition=batch_id,
+        )
+
+    return start(captures.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)

@@ -74,3 +74,26 @@ def test_publish_and_capture_jobs(spark, small_dir):
     accepted = feed_plans.normalize_sse_captures(spark, small_dir).count()
     assert spark.read.parquet(f"{run}/capture_topic").count() == accepted
     assert spark.read.parquet(f"{run}/capture_rejects").count() > 0
+
+
+def test_capture_files_streamed_from_the_command_line(spark, odd_dir):
+    import os
+
+    run = tempfile.mkdtemp(prefix="devicewire-capture-stream-")
+    os.makedirs(f"{run}/captures")
+    rows = spark.read.parquet(f"{odd_dir}/sse_captures.parquet").select("capture_id", "text").limit(6).collect()
+    for r in rows:
+        with open(f"{run}/captures/{r.capture_id}.sse", "w", encoding="utf-8", newline="") as f:
+            f.write(r.text)
+    jobs.main([
+        "normalize-captures", "--stream", "--captures", f"{run}/captures", "--topic", f"{run}/topic",
+        "--quarantine", f"{run}/rejects", "--checkpoint", f"{run}/cp", "--once",
+    ])
+    published = spark.read.parquet(f"{run}/topic").count()
+    rejected = spark.read.parquet(f"{run}/rejects").count()
+    from tests import row_rules as ref
+
+    frames = [(e, b) for r in rows for e, b in ref.sse_frames(r.text) if b]
+    outcomes = [ref.validate(e, b)[0] for e, b in frames]
+    assert published == sum(1 for o in outcomes if o is None)
+    assert rejected == sum(1 for o in outcomes if o is not None)
