@@ -192,14 +192,27 @@ def sliding_event_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per event name and 5-minute publish-time window, late ones dropped."""
+    """Messages per event name and 5-minute publish-time window, late ones dropped.
+
+    The topic is replayed one arrival day at a time, as a job catching up
+    once a day would read it: each day is published to a file topic and the
+    stream resumes from its checkpoint, so the watermark (latest publish
+    time seen, less 10 minutes) carries over and drops messages that arrive
+    after their window was final.  Arrival days are a calendar's worth of
+    values, so only they reach the driver.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "event_time_window_counts")
-    table = f"{run}/windows"
-    counts = word_counts.event_time_counts(read_topic_table_stream(spark, data_dir))
-    word_counts.window_table_stream(
-        spark, counts, ["window_start", "event"], table, f"{run}/checkpoint", interval=None
-    ).awaitTermination()
+    topic, table = f"{run}/topic", f"{run}/windows"
+    records = read_topic(spark, data_dir)
+    arrival_day = F.to_date("timestamp")
+    days = sorted(r[0] for r in records.select(arrival_day.alias("d")).distinct().collect())
+    for day in days:
+        write_file_topic(records.where(arrival_day == F.lit(day)), topic)
+        counts = word_counts.event_time_counts(read_topic_stream(spark, topic))
+        word_counts.window_table_stream(
+            spark, counts, ["window_start", "event"], table, f"{run}/checkpoint", interval=None
+        ).awaitTermination()
     return spark.read.parquet(table).select("window_start", "window_end", "event", "messages")
 
 

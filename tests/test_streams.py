@@ -279,3 +279,16 @@ def test_capped_ingest_batches(spark, small_dir):
     assert len(batches) >= 1 and all(0 < b.records <= 1000 for b in batches)
     assert sum(b.records for b in batches) == records
     assert sorted(b.batch_id for b in batches) == list(range(len(batches)))
+
+
+def test_event_time_counts_drop_days_late_messages(spark, odd_dir, topic_rows):
+    rows = streams.event_time_window_counts(spark, odd_dir).collect()
+    counted = sum(r.messages for r in rows)
+    timed = 0
+    for order, m in _keyed(topic_rows):
+        try:
+            datetime.datetime.strptime(m["published_at"], "%Y-%m-%d %H:%M:%S.%f")
+            timed += 1
+        except ValueError:
+            pass
+    assert 0 < counted < timed
