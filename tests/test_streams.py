@@ -201,6 +201,10 @@ def test_batches_replay_and_restart(spark):
     assert events == {("d1", t1): "b", ("d2", t1): "a"}
     words = {r.word: r["count"] for r in tables.read_counts(spark, counts).collect()}
     assert words == {"a": 2, "b": 2, "c": 1}
+    from devicewire.operators.words import word_count
+
+    totals = word_count(tables.read_event_table(spark, table), "event", "event_word").collect()
+    assert {r.event_word: r["count"] for r in totals} == {"a": 1, "b": 1}
     # Applying the last batch again, as after a failure before its commit, changes nothing.
     last = _records(spark, batches[2])
     ingest.apply_batch(spark, last, table, preview_rows=0)
