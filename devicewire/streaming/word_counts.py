@@ -22,10 +22,10 @@ from devicewire.functions.text import split_words
 from devicewire.functions.time import parse_stored_time
 from devicewire.operators.messages import earliest_per_key, keyed_messages, with_message
 from devicewire.operators.words import last_window_counts, message_text, text_window_counts
-from devicewire.sources.tables import spread
 from devicewire.schemas import DEFAULT_BUCKETS
 from devicewire.sinks import tables
 from devicewire.sinks.topic import write_batch_once
+from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -62,15 +62,16 @@ def apply_recent_batch(
 
     The batch is parsed once: the distinct records' texts of all target
     fields are cached and counted per field.  Records lacking a field (not a
-    JSON object, or no such key) are appended to that field's report.
+    JSON object, or no such key) go to that field's report, written once per
+    batch id.
     """
     fields = [t.field for t in targets]
     parsed = with_message(spread(records).select("partition", "offset", "timestamp", "value"))
-    present = {
-        f: parsed["_obj"].isNotNull() & field_value(F.col("_obj"), f).isNotNull() for f in fields
-    }
+    obj = F.col("_obj")
+    value = {f: field_value(obj, f) for f in fields}
+    present = {f: obj.isNotNull() & value[f].isNotNull() for f in fields}
     texts = [
-        F.when(json_kind(field_value(F.col("_obj"), f)) == "string", F.try_variant_get(field_value(F.col("_obj"), f), "$", "string")).alias(f)
+        F.when(json_kind(value[f]) == "string", F.try_variant_get(value[f], "$", "string")).alias(f)
         for f in fields
     ]
     flags = [present[f].alias(f"_has_{f}") for f in fields]
