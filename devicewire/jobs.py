@@ -10,6 +10,7 @@ session and runs.  Streaming jobs run until stopped, one micro-batch per
     python -m devicewire.jobs total-words --field event --events DIR --table DIR
     python -m devicewire.jobs publish --events DIR --topic DIR
     python -m devicewire.jobs normalize-captures --captures FILE --topic DIR --quarantine DIR
+    python -m devicewire.jobs preview --events DIR
     python -m devicewire.jobs layout --input FILE --output DIR --by bucket
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicewire import schemas
+from devicewire.operators import devices
 from devicewire.operators.messages import encode
 from devicewire.operators.words import word_count
 from devicewire.session import use_utc
@@ -170,6 +172,13 @@ def normalize_captures(args) -> None:
                   kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic)
 
 
+def preview_table(args) -> None:
+    """Show the first rows of the event table in key order."""
+    spark = _session("preview")
+    rows = devices.preview(tables.read_event_table(spark, args.events), args.rows)
+    rows.show(args.rows, truncate=False)
+
+
 def layout(args) -> None:
     """Rewrite a stored table split by hash bucket of its key or by day."""
     spark = _session("layout")
@@ -257,6 +266,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--kafka-topic", default="device-events")
     s.set_defaults(run=normalize_captures)
 
+    s = sub.add_parser("preview", help=preview_table.__doc__)
+    s.add_argument("--events", required=True, help="event table folder")
+    s.add_argument("--rows", type=int, default=20)
+    s.set_defaults(run=preview_table)
+
     s = sub.add_parser("layout", help=layout.__doc__)
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)

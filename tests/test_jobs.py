@@ -97,3 +97,11 @@ def test_capture_files_streamed_from_the_command_line(spark, odd_dir):
     outcomes = [ref.validate(e, b)[0] for e, b in frames]
     assert published == sum(1 for o in outcomes if o is None)
     assert rejected == sum(1 for o in outcomes if o is not None)
+
+
+def test_preview_command(spark, small_dir, capsys):
+    run = tempfile.mkdtemp(prefix="devicewire-preview-")
+    tables.seed_event_table(spark.read.parquet(f"{small_dir}/stored_events.parquet"), f"{run}/events")
+    jobs.main(["preview", "--events", f"{run}/events", "--rows", "5"])
+    first = sorted((r.coreid, r.published_at) for r in spark.read.parquet(f"{small_dir}/stored_events.parquet").collect())[0]
+    assert first[0] in capsys.readouterr().out
