@@ -47,14 +47,15 @@ def decode(records: DataFrame, *, deduplicate: bool = True) -> DataFrame:
     """Typed messages: ``partition, offset, timestamp`` and the five fields.
 
     Records whose value is empty, not JSON, or JSON but not an object give no
-    row.  ``deduplicate=False`` skips removing redelivered copies when the
-    caller already did.
+    row.  Values are parsed where they are read and redelivered copies are
+    removed afterwards, so the shuffle carries decoded fields rather than raw
+    JSON; ``deduplicate=False`` skips that step when copies cannot matter.
     """
-    recs = distinct_records(records) if deduplicate else records
-    parsed = with_message(recs.select(*ARRIVAL_ORDER, "value"))
-    return parsed.where(F.col("_obj").isNotNull()).select(
+    parsed = with_message(records.select(*ARRIVAL_ORDER, "value"))
+    messages = parsed.where(F.col("_obj").isNotNull()).select(
         "partition", "offset", "timestamp", *message_fields(F.col("_obj"), F.col("_text"))
     )
+    return messages.dropDuplicates(list(RECORD_ID)) if deduplicate else messages
 
 
 def keyed_messages(records: DataFrame, *, deduplicate: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from devicewire.sources import read_stored_events, read_topic, spread
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records decoded into typed message rows."""
-    return msg.decode(read_topic(spark, data_dir))
+    return msg.decode(spread(read_topic(spark, data_dir)))
 
 
 def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event keys sent by several messages, and whether they are stored."""
-    return msg.key_collisions(read_topic(spark, data_dir), read_stored_events(spark, data_dir))
+    return msg.key_collisions(spread(read_topic(spark, data_dir)), read_stored_events(spark, data_dir))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
