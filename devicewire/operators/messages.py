@@ -121,12 +121,14 @@ def records_missing_field(records: DataFrame, field: str = "event", *, deduplica
     """Records that are not JSON objects or lack top-level key ``field``.
 
     A key holding null or a non-string is present and is not reported.
-    Columns ``partition, offset, value`` with the value as text.
+    Columns ``partition, offset, value`` with the value as text.  Values are
+    parsed where they are read; only reported records reach the shuffle that
+    removes redelivered copies.
     """
-    recs = distinct_records(records) if deduplicate else records
-    parsed = with_message(recs.select("partition", "offset", "value"))
+    parsed = with_message(records.select("partition", "offset", "value"))
     missing = F.col("_obj").isNull() | field_value(F.col("_obj"), field).isNull()
-    return parsed.where(missing).select("partition", "offset", F.col("_text").alias("value"))
+    reported = parsed.where(missing).select("partition", "offset", F.col("_text").alias("value"))
+    return reported.dropDuplicates(list(RECORD_ID)) if deduplicate else reported
 
 
 def encode(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -150,9 +152,10 @@ def timed_messages(records: DataFrame) -> DataFrame:
     """Messages with string coreid and a readable published_at, plus lag.
 
     Adds ``published`` (the publish TIMESTAMP) and ``lag_seconds``, arrival
-    minus publish time in seconds.
+    minus publish time in seconds.  Values are parsed where they are read and
+    redelivered copies are removed from the narrow rows afterwards.
     """
-    parsed = with_message(distinct_records(records).select(*ARRIVAL_ORDER, "value"))
+    parsed = with_message(records.select(*ARRIVAL_ORDER, "value"))
     obj = F.col("_obj")
     coreid_v = field_value(obj, "coreid")
     published_v = field_value(obj, "published_at")
@@ -168,7 +171,8 @@ def timed_messages(records: DataFrame) -> DataFrame:
         parse_stored_time(pub_text).alias("published"),
     )
     lag = (F.unix_micros("timestamp") - F.unix_micros("published")) / F.lit(1_000_000.0)
-    return msgs.where(F.col("published").isNotNull()).withColumn("lag_seconds", lag)
+    timed = msgs.where(F.col("published").isNotNull()).withColumn("lag_seconds", lag)
+    return timed.dropDuplicates(list(RECORD_ID))
 
 
 def late(records: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:

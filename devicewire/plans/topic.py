@@ -26,7 +26,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that lack the event field or are not JSON objects."""
-    return msg.records_missing_field(read_topic(spark, data_dir), "event")
+    return msg.records_missing_field(spread(read_topic(spark, data_dir)), "event")
 
 
 def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,13 @@ def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that arrived more than five minutes after publishing."""
-    return msg.late(read_topic(spark, data_dir))
+    return msg.late(spread(read_topic(spark, data_dir)))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival hour: messages, late messages and the largest lag."""
     use_utc(spark)
-    return msg.lag_profile(read_topic(spark, data_dir))
+    return msg.lag_profile(spread(read_topic(spark, data_dir)))
 
 
 def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
