@@ -97,13 +97,16 @@ def field_profile(records: DataFrame) -> DataFrame:
     """Per top-level field of the messages: how often it occurs, by JSON kind.
 
     Columns ``field, messages, null_values, string_values, number_values,
-    other_values``; the four kind counts sum to ``messages``.
+    other_values``; the four kind counts sum to ``messages``.  Each record is
+    reduced to its (field, kind) pairs where it is read, so only those pairs
+    reach the shuffle that removes redelivered copies.
     """
-    parsed = with_message(distinct_records(records).select("partition", "offset", "value"))
-    fields = parsed.where(F.col("_obj").isNotNull()).select(
-        F.explode(F.try_variant_get("_obj", "$", "map<string,variant>")).alias("field", "v")
-    )
-    kind = json_kind(F.col("v"))
+    parsed = with_message(records.select("partition", "offset", "value"))
+    entries = F.map_entries(F.try_variant_get("_obj", "$", "map<string,variant>"))
+    kinds = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), json_kind(e["value"]).alias("kind")))
+    per_record = parsed.where(F.col("_obj").isNotNull()).select("partition", "offset", kinds.alias("kinds"))
+    fields = per_record.dropDuplicates(list(RECORD_ID)).select(F.explode("kinds").alias("k")).select("k.*")
+    kind = F.col("kind")
 
     def kind_count(cond: Column, name: str) -> Column:
         return F.count(F.when(cond, 1)).alias(name)

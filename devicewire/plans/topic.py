@@ -21,7 +21,7 @@ def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level field occurs in messages, by JSON kind."""
-    return msg.field_profile(read_topic(spark, data_dir))
+    return msg.field_profile(spread(read_topic(spark, data_dir)))
 
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
