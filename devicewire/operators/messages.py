@@ -236,12 +236,14 @@ def inferred_schema(records: DataFrame) -> DataFrame:
     """The schema that fits every message, inferred from the data.
 
     ``schema_of_variant_agg`` merges per-partition schemas, so inference is
-    one distributed aggregation.  Columns ``schema`` (Spark type syntax),
-    ``messages`` and ``records``.
+    one distributed aggregation; copies of a record cannot change the
+    schema, so only the counts look at distinct record ids.  Columns
+    ``schema`` (Spark type syntax), ``messages`` and ``records``.
     """
-    parsed = with_message(distinct_records(records).select("partition", "offset", "value"))
+    parsed = with_message(records.select("partition", "offset", "value"))
+    record = F.struct(*RECORD_ID)
     return parsed.agg(
         F.schema_of_variant_agg(F.col("_obj")).alias("schema"),
-        F.count("_obj").alias("messages"),
-        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(F.when(F.col("_obj").isNotNull(), record)).alias("messages"),
+        F.count_distinct(record).alias("records"),
     )

@@ -16,7 +16,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the schema that fits every message, and how many there are."""
-    return msg.inferred_schema(read_topic(spark, data_dir))
+    return msg.inferred_schema(spread(read_topic(spark, data_dir)))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
