@@ -118,7 +118,11 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def event_updates(latest: DataFrame) -> DataFrame:
-    """Shape one-row-per-key messages (with partition, offset and timestamp)."""
+    """Decoded messages as event-table rows carrying their topic position.
+
+    Several rows may share a key; :func:`merge_event_updates` keeps the one
+    with the greatest position.
+    """
     return latest.select(
         *EVENT_COLUMNS,
         F.col("timestamp").alias("source_timestamp"),
