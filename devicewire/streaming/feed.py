@@ -2,8 +2,10 @@
 
 Each micro-batch of the feed is validated once (cached); rejected rows go to
 a quarantine table with their reason, accepted rows are published to the
-topic as flat keyless JSON messages.  The topic position of a message is its
-capture position (``seq``) and arrival time.  On a file topic every batch
+topic as flat keyless JSON messages.  A message's topic offset is its
+capture position (``seq``) and its timestamp the time it was published, as a
+broker would stamp it, so within a batch the capture order decides which
+message of a key is later.  On a file topic every batch
 writes one folder named by its batch id and a replayed batch writes nothing,
 so downstream readers see each message once.
 """
@@ -55,14 +57,16 @@ def publish_batch(
     try:
         if quarantine:
             write_batch_once(ops.rejected_rows(validated), quarantine, batch_id)
-        accepted = ops.accepted_messages(validated, keep=("seq", "received_at"))
-        messages = encode(accepted, keep=("seq", "received_at"))
+        accepted = ops.accepted_messages(validated, keep=("seq",))
+        messages = encode(accepted, keep=("seq",))
         if echo:
             messages.foreachPartition(_echo_rows)
         if kafka_servers:
             write_kafka_topic(messages, kafka_servers, kafka_topic)
         else:
-            records = as_records(messages.withColumn("p", F.lit(partition)), "p", "seq", "received_at")
+            # Like a broker, stamp records with the time they are published.
+            stamped = messages.withColumn("p", F.lit(partition)).withColumn("published", F.current_timestamp())
+            records = as_records(stamped, "p", "seq", "published")
             unique = records.dropDuplicates(["partition", "offset"]).sortWithinPartitions("partition", "offset")
             write_batch_once(unique, topic, batch_id)
     finally:
