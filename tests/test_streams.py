@@ -296,3 +296,19 @@ def test_event_time_counts_drop_days_late_messages(spark, odd_dir, topic_rows):
         except ValueError:
             pass
     assert 0 < counted < timed
+
+
+def test_recent_words_do_not_depend_on_batch_cuts(spark, odd_dir, state_rows):
+    run = tempfile.mkdtemp(prefix="devicewire-cuts-")
+    write_file_topic(read_topic(spark, odd_dir), f"{run}/topic", records_per_file=500)
+    prior = spark.createDataFrame(
+        [(r.word, r["count"]) for r in state_rows if r.counts_table == "recent_event_words"], "word string, count bigint"
+    )
+    tables.seed_count_table(prior, f"{run}/counts")
+    target = [word_counts.RecentWordsTarget("event", f"{run}/counts")]
+    stream = read_topic_stream(spark, f"{run}/topic", max_files_per_batch=1)
+    word_counts.recent_words_stream(spark, stream, target, f"{run}/cp", interval=None, preview_rows=0).awaitTermination()
+    assert tables.read_count_store(spark, f"{run}/counts").agg(F.max("batch_id")).first()[0] > 3
+    cut = {r.word: r["count"] for r in tables.read_counts(spark, f"{run}/counts").collect()}
+    whole = {r.event_word: r["count"] for r in streams.recent_event_words(spark, odd_dir).collect()}
+    assert cut == whole
