@@ -120,9 +120,20 @@ def _deduplicated(records: DataFrame, delay: str) -> DataFrame:
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
+def _deduplicated_on_arrival(records: DataFrame, delay: str) -> DataFrame:
+    """Drop copies delivered within ``delay`` of processing time of each other.
+
+    The watermark is on the batch's processing time, which Spark keeps for a
+    replayed batch, so it only bounds how long record ids are remembered: no
+    record is ever dropped as late, however out of order the source is.
+    """
+    seen = records.withColumn("_seen", F.current_timestamp())
+    return seen.withWatermark("_seen", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
 def running_word_counts(records: DataFrame, field: str, *, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Streaming ``word, count``: all-time occurrences, kept as stream state."""
-    texts = message_text(_deduplicated(records, dedup_delay), field, deduplicate=False)
+    texts = message_text(_deduplicated_on_arrival(records, dedup_delay), field, deduplicate=False)
     words = texts.select(F.explode(split_words(F.col("text"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 

@@ -312,3 +312,19 @@ def test_recent_words_do_not_depend_on_batch_cuts(spark, odd_dir, state_rows):
     cut = {r.word: r["count"] for r in tables.read_counts(spark, f"{run}/counts").collect()}
     whole = {r.event_word: r["count"] for r in streams.recent_event_words(spark, odd_dir).collect()}
     assert cut == whole
+
+
+def test_running_totals_keep_out_of_order_records(spark, odd_dir, topic_rows):
+    run = tempfile.mkdtemp(prefix="devicewire-order-")
+    records = read_topic(spark, odd_dir)
+    # Publish the later half first, in two parts, then the earlier half: an
+    # arrival-time watermark would drop the earlier half as late.
+    q1, q2 = records.select(F.percentile_approx("offset", [0.5, 0.75])).first()[0]
+    write_file_topic(records.where((F.col("offset") > q1) & (F.col("offset") <= q2)), f"{run}/topic")
+    write_file_topic(records.where(F.col("offset") > q2), f"{run}/topic")
+    write_file_topic(records.where(F.col("offset") <= q1), f"{run}/topic")
+    tables.seed_count_table(spark.createDataFrame([], "word string, count bigint"), f"{run}/counts")
+    stream = read_topic_stream(spark, f"{run}/topic", max_files_per_batch=1)
+    word_counts.running_totals_stream(spark, stream, "event", f"{run}/counts", f"{run}/cp", interval=None).awaitTermination()
+    got = {r.word: r["count"] for r in tables.read_counts(spark, f"{run}/counts").collect()}
+    assert got == {r.event_word: r["count"] for r in streams.streamed_total_event_words(spark, odd_dir).collect()}
