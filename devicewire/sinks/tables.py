@@ -226,54 +226,61 @@ def merge_window_counts(
     The count of a word is that of the last window it occurred in: a later
     window replaces the stored count, the same window adds to it (a window
     split over two batches), an earlier window leaves it.  Words this batch
-    already wrote are skipped, so a replayed batch changes nothing.  Returns
-    the number of buckets rewritten.
+    already wrote are skipped, so a replayed batch changes nothing.  The
+    batch's counts are cached while the touched buckets are listed and
+    merged.  Returns the number of buckets rewritten.
     """
     new = fresh.select(
         "word", "window_start", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket")
-    )
-    touched = _touched(new, "bucket")
-    if not touched:
-        return 0
-    old = read_count_store(spark, path).where(_partition_filter("bucket", touched))
-    j = old.join(new, ["word", "bucket"], "full_outer")
-    absent_old = F.col("count").isNull()
-    applied = F.col("batch_id") >= batch_id
-    newer = F.col("last_window_start").isNull() | (F.col("window_start") > F.col("last_window_start"))
-    same = F.col("window_start") == F.col("last_window_start")
-    take_new = F.col("n").isNotNull() & (absent_old | (~applied & newer))
-    add = F.col("n").isNotNull() & ~absent_old & ~applied & same
-    merged = j.select(
-        "word",
-        F.when(take_new, F.col("n")).when(add, F.col("count") + F.col("n")).otherwise(F.col("count")).alias("count"),
-        F.when(take_new | add, F.col("window_start")).otherwise(F.col("last_window_start")).alias("last_window_start"),
-        F.when(take_new | add, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
-        "bucket",
-    )
-    _overwrite_partitions(merged, path, "bucket")
-    return len(touched)
+    ).persist()
+    try:
+        touched = _touched(new, "bucket")
+        if not touched:
+            return 0
+        old = read_count_store(spark, path).where(_partition_filter("bucket", touched))
+        j = old.join(new, ["word", "bucket"], "full_outer")
+        absent_old = F.col("count").isNull()
+        applied = F.col("batch_id") >= batch_id
+        newer = F.col("last_window_start").isNull() | (F.col("window_start") > F.col("last_window_start"))
+        same = F.col("window_start") == F.col("last_window_start")
+        take_new = F.col("n").isNotNull() & (absent_old | (~applied & newer))
+        add = F.col("n").isNotNull() & ~absent_old & ~applied & same
+        merged = j.select(
+            "word",
+            F.when(take_new, F.col("n")).when(add, F.col("count") + F.col("n")).otherwise(F.col("count")).alias("count"),
+            F.when(take_new | add, F.col("window_start")).otherwise(F.col("last_window_start")).alias("last_window_start"),
+            F.when(take_new | add, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+            "bucket",
+        )
+        _overwrite_partitions(merged, path, "bucket")
+        return len(touched)
+    finally:
+        new.unpersist()
 
 
 def replace_counts(
     spark: SparkSession, fresh: DataFrame, path: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
 ) -> int:
     """Upsert absolute ``word, count`` rows: each given word takes its new count."""
-    new = fresh.select("word", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket"))
-    touched = _touched(new, "bucket")
-    if not touched:
-        return 0
-    old = read_count_store(spark, path).where(_partition_filter("bucket", touched))
-    j = old.join(new, ["word", "bucket"], "full_outer")
-    fresh_row = F.col("n").isNotNull()
-    merged = j.select(
-        "word",
-        F.when(fresh_row, F.col("n")).otherwise(F.col("count")).alias("count"),
-        F.when(fresh_row, F.lit(None)).otherwise(F.col("last_window_start")).cast("timestamp").alias("last_window_start"),
-        F.when(fresh_row, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
-        "bucket",
-    )
-    _overwrite_partitions(merged, path, "bucket")
-    return len(touched)
+    new = fresh.select("word", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket")).persist()
+    try:
+        touched = _touched(new, "bucket")
+        if not touched:
+            return 0
+        old = read_count_store(spark, path).where(_partition_filter("bucket", touched))
+        j = old.join(new, ["word", "bucket"], "full_outer")
+        fresh_row = F.col("n").isNotNull()
+        merged = j.select(
+            "word",
+            F.when(fresh_row, F.col("n")).otherwise(F.col("count")).alias("count"),
+            F.when(fresh_row, F.lit(None)).otherwise(F.col("last_window_start")).cast("timestamp").alias("last_window_start"),
+            F.when(fresh_row, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+            "bucket",
+        )
+        _overwrite_partitions(merged, path, "bucket")
+        return len(touched)
+    finally:
+        new.unpersist()
 
 
 # ------------------------------------------------------------- keyed tables
