@@ -291,15 +291,20 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[
 
     ``updates`` holds one row per key and the table's columns, including the
     ``partition`` column, which must be a function of the key.  The first
-    write creates the table.  Returns the number of partitions rewritten.
+    write creates the table.  ``updates`` is cached while its partitions are
+    listed and merged: a stream batch out of a stateful operator is then
+    computed once.  Returns the number of partitions rewritten.
     """
-    touched = _touched(updates, partition)
-    if not touched:
-        return 0
-    old = _read_or_empty(spark, updates.schema, path).where(_partition_filter(partition, touched))
-    merged = upsert_rows(old, updates, keys)
-    _overwrite_partitions(merged, path, partition)
-    return len(touched)
+    cached = updates.persist()
+    try:
+        touched = _touched(cached, partition)
+        if not touched:
+            return 0
+        old = _read_or_empty(spark, cached.schema, path).where(_partition_filter(partition, touched))
+        _overwrite_partitions(upsert_rows(old, cached, keys), path, partition)
+        return len(touched)
+    finally:
+        cached.unpersist()
 
 
 # ------------------------------------------------------------------ preview
