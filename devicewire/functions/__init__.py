@@ -1,4 +1,9 @@
-"""Column expressions: pure ``Column -> Column`` functions, JVM-side only."""
+"""Column expressions, JVM-side only.
+
+Most are pure ``Column -> Column`` functions; ``with_parsed_object`` and
+``with_normalized_time`` add their result to a DataFrame so the optimizer
+evaluates the expensive part once per row.
+"""
 
 from devicewire.functions.json import (
     field_kind,
@@ -6,9 +11,15 @@ from devicewire.functions.json import (
     field_value,
     json_kind,
     parse_object,
+    with_parsed_object,
 )
 from devicewire.functions.text import is_ascii, split_words, strip_commas
-from devicewire.functions.time import normalize_timestamp, parse_stored_time
+from devicewire.functions.time import (
+    normalize_timestamp,
+    parse_stored_time,
+    publish_day,
+    with_normalized_time,
+)
 from devicewire.functions.ttl import coerce_ttl, integer_ttl
 
 __all__ = [
@@ -22,6 +33,9 @@ __all__ = [
     "normalize_timestamp",
     "parse_object",
     "parse_stored_time",
+    "publish_day",
     "split_words",
     "strip_commas",
+    "with_normalized_time",
+    "with_parsed_object",
 ]
