@@ -138,3 +138,18 @@ def test_reconciliation(spark, odd_dir, stored):
     got = {r.event_word: (r.stored_count, r.streamed_count, r.difference) for r in topic.word_count_reconciliation(spark, odd_dir).collect()}
     words = set(streamed) | set(stored_counts)
     assert got == {w: (stored_counts[w], streamed[w], streamed[w] - stored_counts[w]) for w in words}
+
+
+def test_messages_without_a_text_event_give_no_words(spark):
+    from devicewire.operators.messages import records_missing_field
+
+    # Made-up topic values for the test, including broken JSON.
+    values = ['{}', '{bad', '{"event": null}', '{"event": 5}', '{"event": {"a": "b c"}}', '{"event": "x  y"}']
+    records = spark.createDataFrame(
+        [(0, i, None, None, v.encode()) for i, v in enumerate(values)],
+        "partition int, offset bigint, timestamp timestamp, key binary, value binary",
+    ).withColumn("timestamp", F.current_timestamp())
+    counts = {r.w: r["count"] for r in ops.message_word_counts(records, "event", "w").collect()}
+    assert counts == {"x": 1, "": 1, "y": 1}
+    reported = {r.value for r in records_missing_field(records, "event").collect()}
+    assert reported == {"{}", "{bad"}
