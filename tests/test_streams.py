@@ -328,3 +328,11 @@ def test_running_totals_keep_out_of_order_records(spark, odd_dir, topic_rows):
     word_counts.running_totals_stream(spark, stream, "event", f"{run}/counts", f"{run}/cp", interval=None).awaitTermination()
     got = {r.word: r["count"] for r in tables.read_counts(spark, f"{run}/counts").collect()}
     assert got == {r.event_word: r["count"] for r in streams.streamed_total_event_words(spark, odd_dir).collect()}
+
+
+def test_feed_batch_with_echo(spark, small_dir):
+    from devicewire.streaming.feed import publish_batch
+
+    run = tempfile.mkdtemp(prefix="devicewire-echo-")
+    publish_batch(spark, read_feed(spark, small_dir), 0, topic=f"{run}/topic", quarantine=None, echo=True)
+    assert spark.read.parquet(f"{run}/topic").count() > 0
