@@ -58,7 +58,10 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
 
     A batch replayed after a failure finds its folder committed and writes
     nothing, so readers never see its rows twice; a write cut off before its
-    commit left no marker and is redone.  Returns whether it wrote.
+    commit left no marker and is redone.  This relies on the committer's
+    ``_SUCCESS`` marker, which Hadoop writes by default
+    (``mapreduce.fileoutputcommitter.marksuccessfuljobs``).  Returns whether
+    it wrote.
     """
     folder = f"{path}/batch={batch_id}"
     if committed(df.sparkSession, folder):
