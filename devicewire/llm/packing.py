@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ _PIECES = (
     " sequence_id long, offset long, loss_tokens long"
 )
 _END = np.array([1], np.uint32)
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -46,6 +47,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
@@ -63,6 +65,12 @@ class WordEncoder:
             yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One for each worker process: the words outlive a task."""
+    return WordEncoder(tokenizer)
+
+
 @dataclass
 class _Example:
     doc: int | None
@@ -173,7 +181,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, limits: Limits = Limits(
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out = WordEncoder(definition), []
+        encode, out = _encoder(definition), []
 
         def emit(e: _Example, start: int, stop: int, sequence: int, offset: int) -> None:
             loss = max(0, stop - max(start, e.loss_from))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devicewire.llm import copies, packing, shards
+from devicewire.llm import bpe, copies, packing, shards
 from devicewire.sources.tables import table_path
 
 
@@ -23,3 +23,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     return shards.balanced_shards(_documents(spark, data_dir), shards=8)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded again."""
+    return bpe.token_digests(_documents(spark, data_dir))
