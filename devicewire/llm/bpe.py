@@ -11,6 +11,7 @@ import codecs
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from devicewire.llm.words import text_blocks
 #: The pieces that byte-level vocabularies are built from; merges never cross them.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SLICE = 1 << 16
-_KEPT = 500_000
+_KEPT = 1_000_000
 
 _ROWS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -49,6 +50,7 @@ class Merges:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
         self.joined = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.lookahead = self._lookahead()
+        self.known: dict[str, list[int]] = {}  # by piece: words that differ in punctuation share it
 
     def _lookahead(self) -> int:
         """Bytes after a token that can still change it.
@@ -71,8 +73,15 @@ class Merges:
 
     def pieces(self, text: str) -> bytes:
         """Ids of a text held whole, as little-endian 32-bit numbers."""
-        ids = [i for piece in _PIECES.findall(text) for i in self.merge(piece.encode())]
-        return np.array(ids, np.uint32).tobytes()
+        ids = []
+        for piece in _PIECES.findall(text):
+            found = self.known.get(piece)
+            if found is None:
+                if len(self.known) >= _KEPT // 2:
+                    self.known.clear()
+                found = self.known[piece] = self.merge(piece.encode())
+            ids += found
+        return array("I", ids).tobytes()
 
     def merge(self, data: bytes) -> list[int]:
         """Tokens of one piece held whole: the merge of lowest rank first, leftmost first."""
