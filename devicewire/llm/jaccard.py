@@ -3,12 +3,13 @@
 A text's tokens are its distinct five-word shingles.  Similar texts share
 tokens early in any order that all texts agree on:
 
-1. In a hashed order, a text keeps its first ``SKETCH`` tokens.  Two texts that
-   share three quarters of their tokens share at least ``SHARED`` of these; the
-   chance of fewer is below 1e-9 a pair.  Shorter texts keep all tokens.
+1. In a hashed order, a text keeps its first ``SKETCH`` tokens.  Texts that
+   share three quarters of all tokens share a least number of these
+   (:func:`_shared`); a short text keeps all tokens, and for long ones the
+   chance of fewer is below 1e-9 a pair.
 2. In the order of rarity, the most frequent of them are left out: whoever
-   shares ``SHARED`` tokens also shares one outside the ``SHARED - 1`` most
-   frequent.  Boilerplate that many texts carry thus brings up no candidates.
+   shares k tokens also shares one outside the k - 1 most frequent.
+   Boilerplate that many texts carry thus brings up no candidates.
 
 Candidates must pass both, then a count over their sketches, and are verified
 on whole texts.  Equal token sets are one node.  Links within a group that is
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicewire.llm.components import components
@@ -28,7 +29,7 @@ from devicewire.llm.staging import Staging
 from devicewire.llm.words import find_words, mix, text_blocks, windows
 
 SHINGLE = 5
-SKETCH, SHARED = 96, 44
+SKETCH = 128
 
 _SETS = "doc_id long, n_shingles long, whole binary, sketch array<long>"
 
@@ -73,10 +74,24 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _shared(size: Column) -> Column:
+    """Sketch tokens that a text of ``size`` tokens shares with any similar one.
+
+    A partner has at most a third more tokens.  If it keeps them all, three
+    quarters are shared; else those beyond its sketch may be missing.  From
+    long texts a sketch is a random draw: the least is 7.5 standard deviations
+    below the mean.
+    """
+    union = size / 0.75
+    spread = F.sqrt(SKETCH * 0.1875 * (union - SKETCH) / (union - 1))
+    whole = F.least(F.ceil(size * 0.75), F.floor(SKETCH - size / 3))
+    return F.when(size <= SKETCH, whole).otherwise(F.floor(0.75 * SKETCH - 7.5 * spread)).cast("int")
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose texts are similar."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"), F.col("n_shingles").alias(f"n_{c}"))
-    needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * F.lit(0.75)))
+    needed = F.greatest(_shared(F.col("n_a")), _shared(F.col("n_b")))
     hopeful = (
         pairs.join(side("b"), "b")
         .join(side("a"), "a")
@@ -115,14 +130,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     # Tokens outside each text's most frequent ones, of those that another text has too.
     tokens = nodes.select("doc_id", "n_shingles", F.explode("sketch").alias("token"))
     frequent = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    needed = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * F.lit(0.75))).cast("int")
+    needed = _shared(F.col("n_shingles"))
     rare_first = (
         tokens.join(frequent, "token")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("shared"))
         .where(F.size("shared") >= needed)
-        .select("doc_id", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("t"))
-        .select("doc_id", "t.token")
+        .select("doc_id", "n_shingles", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("t"))
+        .select("doc_id", "n_shingles", "t.token")
     )
     keys = stage.table(rare_first, "keys")
     named = keys.select("doc_id").distinct()
@@ -142,13 +157,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             mixed = state.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
             apart = stage.table(state.join(mixed.select("token"), "token"), "apart")
             other = apart.toDF(*[f"{c}_" if c != "token" else c for c in apart.columns])
-            pairs = apart.join(other, "token").where("component_id < component_id_").selectExpr("doc_id a", "doc_id_ b")
+            pairs = apart.join(other, "token").where(
+                "component_id < component_id_ and 4 * least(n_shingles, n_shingles_) >= 3 * greatest(n_shingles, n_shingles_)"
+            ).selectExpr("doc_id a", "doc_id_ b")
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = stage.table(_links(pairs, nodes, texts), f"links-{turn}")
         links = links.unionAll(found)
         groups = stage.table(components(links, stage, f"components-{turn}"), f"groups-{turn}")
         state = keys.join(groups, keys["doc_id"] == groups["id"], "left").select(
-            "token", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
+            "token", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
         )
     return every.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicewire.llm import bpe, copies, jaccard, language, packing, secrets, shards, toxicity
+from devicewire.llm import bpe, copies, embeddings, jaccard, language, packing, repeats, secrets, shards, toxicity
 from devicewire.sources.tables import table_path
 
 
@@ -25,7 +25,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in all documents."""
-    return secrets.find_secrets(_documents(spark, data_dir)).drop("found")
+    return secrets.find_secrets(_documents(spark, data_dir)).drop("found", "text_key")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return jaccard.similar_texts(_documents(spark, data_dir))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return embeddings.similar_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that stand earlier in the corpus."""
+    return repeats.without_repeats(_documents(spark, data_dir))

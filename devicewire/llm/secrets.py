@@ -29,7 +29,7 @@ _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}")
 #: Code points between an identifier and its other parts.
 SCOPE = 400
 
-_PARTS = "row long, doc_id long, base array<struct<start: int, kind: int, stop: int>>, weak array<struct<start: int, kind: int, stop: int>>"
+_PARTS = "row long, doc_id long, text_key long, base array<struct<start: int, kind: int, stop: int>>, weak array<struct<start: int, kind: int, stop: int>>"
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 
 
@@ -57,8 +57,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # without an identifier nothing weak can be linked
             weak.append(as_rows(_weak(text)) if any(k == 1 for _, k, _ in found) else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("doc_id"), pa.array(base, kind), pa.array(weak, kind)],
-            ["row", "doc_id", "base", "weak"],
+            [*map(batch.column, ["row", "doc_id", "text_key"]), pa.array(base, kind), pa.array(weak, kind)],
+            ["row", "doc_id", "text_key", "base", "weak"],
         )
 
 
@@ -92,14 +92,15 @@ def _listing(spans: Column) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in every whole text of ``docs``, one row per row.
 
-    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, found``.
+    Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, found,
+    text_key``.
     Spans are ``kind:start:end`` in code points, by start and then kind, joined
     by commas; ``base_sha256`` digests those of the plain patterns, ``spans``
     lists these and the linked weak parts (``key``, ``endpoint``), ``found`` has
-    them as an array.  A null text counts as empty and has none.
+    them as an array, ``text_key`` is the xxhash64 of the text.  A null text counts as empty and has none.
     """
     stage = Staging(docs.sparkSession, "secrets")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     parts = stage.table(rows.mapInArrow(_find, _PARTS), "parts")
     all_spans = F.concat("base", F.coalesce("linked", F.expr("cast(array() as array<struct<start: int, kind: int, stop: int>>)")))
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
@@ -111,4 +112,32 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.sha2(_listing(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         _listing(all_spans).alias("spans"),
         F.sort_array(all_spans).alias("found"),
+        "text_key",
     )
+
+
+def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_found").to_pylist()):
+            out, at = [], 0
+            for s in spans or []:
+                if s["start"] >= at:
+                    out += [text[at : s["start"]], f"[{KINDS[s['kind']]}]"]
+                at = max(at, s["stop"])
+            texts.append("".join([*out, text[at:]]) if spans else text)
+        place = batch.schema.get_field_index("text")
+        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_found"])
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with every found secret replaced by its kind in brackets.
+
+    Overlapping secrets become one.  A column ``n_chars`` follows the new text.
+    """
+    found = find_secrets(docs).where(F.size("found") > 0).select(
+        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("found").alias("_found")
+    ).dropDuplicates(["_doc", "_key"])
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    masked = docs.join(found, same, "left").select(*[docs[c] for c in docs.columns], "_found").mapInArrow(_mask, docs.schema)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked

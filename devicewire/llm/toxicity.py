@@ -105,28 +105,46 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
     return {-1: float(w[bias])} | {i: float(w[i]) for i in np.flatnonzero(w[:bias]).tolist()}
 
 
+class _Rater:
+    """Scores texts by a model's weights."""
+
+    def __init__(self, weights: dict[int, float], slot_bits: int = Training.slot_bits):
+        self.bits, self.bias = slot_bits, weights.get(-1, 0.0)
+        self.slots = np.array([i for i in weights if i >= 0], np.int64)
+        self.values = np.array([weights[i] for i in self.slots.tolist()])
+
+    def __call__(self, column: pa.Array) -> np.ndarray:
+        table, scores = np.zeros(1 << self.bits), [np.empty(0)]
+        table[self.slots] = self.values
+        for _, texts in text_blocks(column):
+            slots, text = _slots(find_words(texts, fold=True), self.bits)
+            bearing = np.flatnonzero(table[slots])
+            once = np.unique(text[bearing] << self.bits | slots[bearing])
+            total = np.bincount(once >> self.bits, table[once & ((1 << self.bits) - 1)], len(texts)) + self.bias
+            scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return np.concatenate(scores)
+
+
 def score(docs: DataFrame, weights: dict[int, float], slot_bits: int = Training.slot_bits) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``: how likely its whole text is toxic.
 
     A text without words gets the score of the bias alone; a null text counts
     as empty.
     """
-    slots_known = np.array([i for i in weights if i >= 0], np.int64)
-    values = np.array([weights[i] for i in slots_known.tolist()])
-    bias = weights.get(-1, 0.0)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << slot_bits)
-        table[slots_known] = values
         for batch in batches:
-            for at, texts in text_blocks(batch.column("text")):
-                slots, text = _slots(find_words(texts, fold=True), slot_bits)
-                bearing = np.flatnonzero(table[slots])
-                once = np.unique(text[bearing] << slot_bits | slots[bearing])
-                total = np.bincount(once >> slot_bits, table[once & ((1 << slot_bits) - 1)], len(texts)) + bias
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))],
-                    ["doc_id", "score"],
-                )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rate(batch.column("text")))], ["doc_id", "score"])
 
+    rate = _Rater(weights, slot_bits)
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, _SCORES)
+
+
+def without_toxic(docs: DataFrame, weights: dict[int, float], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(rate(batch.column("text")) < least))
+
+    rate = _Rater(weights)
+    return docs.mapInArrow(run, docs.schema)
