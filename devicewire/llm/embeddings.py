@@ -5,7 +5,8 @@ threshold, so vectors that point the same way pass the same filters.  The
 directions form a random product code: a vector is turned at random and cut
 into two halves, each half has its own short list of unit vectors, and every
 pair of them is a direction.  Listing the pairs by their share of the cosine
-finds all that a vector exceeds without trying each.
+finds all that a vector exceeds without trying each.  A vector that exceeds few
+takes a lower threshold.
 
 Vectors meet in the filters they share.  A pair is compared in double precision
 in the first of these only, so that links can be counted without listing them.
@@ -70,11 +71,14 @@ def _pass(each: int):
                 first = code[0] @ turned[:half]
                 second = code[1, :, : len(unit) - half] @ turned[half:]
                 order = np.argsort(-second)
-                reach = np.searchsorted(-second[order], first - threshold, "right")  # how many of the second each allows
-                passed = [i * each + order[: reach[i]] for i in np.flatnonzero(reach)]
-                near = np.concatenate(passed) if passed else np.array([np.argmax(first) * each + order[0]])
+                while True:
+                    reach = np.searchsorted(-second[order], first - threshold, "right")  # how many of the second each allows
+                    if reach.sum() >= PASSES // 2:
+                        break
+                    threshold -= 0.02  # between directions: it needs a wider cap
+                passed = np.concatenate([i * each + order[: reach[i]] for i in np.flatnonzero(reach)])
                 units.append(unit.tobytes())
-                filters.append(np.sort(near).astype(np.int32))
+                filters.append(np.sort(passed).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(units, pa.binary()), pa.array(filters, pa.list_(pa.int32()))],
                 ["vec_id", "unit", "filters"],
