@@ -17,6 +17,7 @@ session and runs.  Streaming jobs run until stopped, one micro-batch per
 import argparse
 import logging
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from devicewire import schemas
 from devicewire.operators import devices
 from devicewire.operators.messages import encode
 from devicewire.operators.words import word_count
-from devicewire.session import use_utc
+from devicewire.session import is_folder, use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import with_bucket, with_day, write_partitioned
 from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
@@ -93,7 +94,7 @@ def normalize_feed(args) -> None:
 def ingest_events(args) -> None:
     """Upsert topic messages into the keyed event table every interval."""
     spark = _session("ingest-events")
-    if args.seed and not args.catalog_table:
+    if args.seed and not args.catalog_table and not is_folder(spark, args.table):
         tables.seed_event_table(spark.read.schema(schemas.EVENT_TABLE).parquet(args.seed), args.table)
     query = ingest.ingest_stream(
         spark,
@@ -168,7 +169,7 @@ def normalize_captures(args) -> None:
         _run(query, args.once)
         return
     captures = spread(spark.read.schema(schemas.SSE_CAPTURES).parquet(args.captures))
-    publish_batch(spark, frames_as_feed(captures), 0, topic=args.topic, quarantine=args.quarantine,
+    publish_batch(spark, frames_as_feed(captures), 0, run=uuid.uuid4().hex, topic=args.topic, quarantine=args.quarantine,
                   kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic)
 
 
@@ -225,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("ingest", help=ingest_events.__doc__)
     s.add_argument("--table", required=True, help="event table folder, or a catalog table name with --catalog-table")
     s.add_argument("--catalog-table", action="store_true", help="upsert with MERGE into a Delta or Iceberg table")
-    s.add_argument("--seed", help="Parquet rows to load into a new event table first")
+    s.add_argument("--seed", help="Parquet rows to load first if there is no event table yet")
     topic_options(s)
     stream_options(s, "5 seconds")
     s.set_defaults(run=ingest_events)

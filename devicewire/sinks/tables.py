@@ -13,9 +13,9 @@ position, so applying the same batch twice or applying batches out of order
 gives the same table.  The table is partitioned by day of publish time;
 ``published_at`` is part of the key, so an update never moves a row.
 
-Count tables.  Rows are ``word, count, last_window_start, batch_id`` in hash
-buckets of the word.  ``batch_id`` records the last stream batch that wrote
-a row, so replaying a batch after a failure changes nothing.
+Count tables.  Rows are ``word, count, last_window_start, batch_id, run`` in
+hash buckets of the word.  ``batch_id`` and ``run`` record the last stream batch
+that wrote a row, so replaying a batch after a failure changes nothing.
 
 Dynamic partition overwrite is not atomic across partitions and assumes a
 single writer per table; where that matters use a transactional table format
@@ -33,6 +33,7 @@ from devicewire.functions.time import publish_day
 from devicewire.operators.upsert import upsert_rows
 from devicewire.schemas import DEFAULT_BUCKETS, EVENT_COLUMNS, EVENT_KEY, EVENT_TABLE
 from devicewire.sinks.layout import bucket_of
+from devicewire.sinks.topic import stream_id
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,7 @@ COUNT_STORE = T.StructType([
     T.StructField("count", T.LongType()),
     T.StructField("last_window_start", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("run", T.StringType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 
@@ -203,6 +205,7 @@ def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
         F.col("count").cast("bigint"),
         F.lit(None).cast("timestamp").alias("last_window_start"),
         F.lit(-1).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("string").alias("run"),
         bucket_of("word", buckets).alias("bucket"),
     )
     store.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
@@ -219,17 +222,26 @@ def read_counts(spark: SparkSession, path: str, word: str = "word") -> DataFrame
 
 
 def merge_window_counts(
-    spark: SparkSession, fresh: DataFrame, path: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    fresh: DataFrame,
+    path: str,
+    batch_id: int,
+    buckets: int = DEFAULT_BUCKETS,
+    run: str | None = None,
 ) -> int:
     """Merge one batch's ``word, window_start, count`` (one row per word).
 
     The count of a word is that of the last window it occurred in: a later
     window replaces the stored count, the same window adds to it (a window
     split over two batches), an earlier window leaves it.  Words this batch
-    already wrote are skipped, so a replayed batch changes nothing.  The
+    already wrote are skipped, so a replayed batch changes nothing.  ``run``
+    names the stream that numbers the batches (the current one by default); a
+    stream with a new checkpoint reads its topic again, so its count of a
+    window replaces that of another stream.  The
     batch's counts are cached while the touched buckets are listed and
     merged.  Returns the number of buckets rewritten.
     """
+    run = run or stream_id(spark)
     new = fresh.select(
         "word", "window_start", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket")
     ).persist()
@@ -240,16 +252,18 @@ def merge_window_counts(
         old = read_count_store(spark, path).where(_partition_filter("bucket", touched))
         j = old.join(new, ["word", "bucket"], "full_outer")
         absent_old = F.col("count").isNull()
-        applied = F.col("batch_id") >= batch_id
+        same_run = F.col("run").eqNullSafe(F.lit(run))
+        applied = same_run & (F.col("batch_id") >= batch_id)
         newer = F.col("last_window_start").isNull() | (F.col("window_start") > F.col("last_window_start"))
         same = F.col("window_start") == F.col("last_window_start")
-        take_new = F.col("n").isNotNull() & (absent_old | (~applied & newer))
-        add = F.col("n").isNotNull() & ~absent_old & ~applied & same
+        take_new = F.col("n").isNotNull() & (absent_old | (~applied & newer) | (~same_run & same))
+        add = F.col("n").isNotNull() & ~absent_old & ~applied & same & same_run
         merged = j.select(
             "word",
             F.when(take_new, F.col("n")).when(add, F.col("count") + F.col("n")).otherwise(F.col("count")).alias("count"),
             F.when(take_new | add, F.col("window_start")).otherwise(F.col("last_window_start")).alias("last_window_start"),
             F.when(take_new | add, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+            F.when(take_new | add, F.lit(run)).otherwise(F.col("run")).alias("run"),
             "bucket",
         )
         _overwrite_partitions(merged, path, "bucket")
@@ -275,6 +289,7 @@ def replace_counts(
             F.when(fresh_row, F.col("n")).otherwise(F.col("count")).alias("count"),
             F.when(fresh_row, F.lit(None)).otherwise(F.col("last_window_start")).cast("timestamp").alias("last_window_start"),
             F.when(fresh_row, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+            F.when(~fresh_row, F.col("run")).alias("run"),
             "bucket",
         )
         _overwrite_partitions(merged, path, "bucket")

@@ -53,9 +53,20 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Write one stream batch's rows to ``path/batch=<id>`` exactly once.
+def stream_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being handled, empty outside of one.
 
+    It lives in the checkpoint: a restart keeps it, a new checkpoint has a new
+    one, and batch numbers are unique only together with it.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, run: str | None = None) -> bool:
+    """Write one batch's rows to ``path/run=<run>/batch=<id>`` exactly once.
+
+    ``run`` tells apart the runs that number batches from 0; by default it is
+    the id of the streaming query, or ``once`` outside of one.
     A batch replayed after a failure finds its folder committed and writes
     nothing, so readers never see its rows twice; a write cut off before its
     commit left no marker and is redone.  This relies on the committer's
@@ -63,7 +74,8 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
     (``mapreduce.fileoutputcommitter.marksuccessfuljobs``).  Returns whether
     it wrote.
     """
-    folder = f"{path}/batch={batch_id}"
+    run = run or stream_id(df.sparkSession) or "once"
+    folder = f"{path}/run={run}/batch={batch_id}"
     if committed(df.sparkSession, folder):
         return False
     df.write.mode("overwrite").parquet(folder)

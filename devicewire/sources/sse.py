@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 # Name of a frame that carries no event line.
 DEFAULT_EVENT = "message"
 
-# A complete frame: one or more non-empty lines, then a blank line.
-_FRAME_PATTERN = r"(?m)^((?:[^\n]+\n)+)\n"
+# A complete frame: one or more non-empty lines, then a blank line.  Possessive,
+# so that a frame of many lines does not exhaust the matcher's stack.
+_FRAME_PATTERN = r"(?m)^((?:[^\n]++\n)++)\n"
 
 
 def _field(line: Column) -> Column:

@@ -3,11 +3,11 @@
 Each micro-batch of the feed is validated once (cached); rejected rows go to
 a quarantine table with their reason, accepted rows are published to the
 topic as flat keyless JSON messages.  A message's topic offset is its
-capture position (``seq``) and its timestamp the time it was published, as a
-broker would stamp it, so within a batch the capture order decides which
-message of a key is later.  On a file topic every batch
-writes one folder named by its batch id and a replayed batch writes nothing,
-so downstream readers see each message once.
+capture position (``seq``) and its timestamp the time the event arrived, so the
+capture order decides which message of a key is later, however the feed is cut
+into batches.  On a file topic every batch writes one folder named by its
+stream and batch id, and a replayed batch writes nothing, so downstream readers
+see each message once.
 """
 
 import logging
@@ -43,10 +43,13 @@ def publish_batch(
     ascii_only: bool = True,
     echo: bool = False,
     partition: int = 0,
+    run: str | None = None,
 ) -> None:
     """Validate one batch of feed rows, quarantine rejects, publish the rest.
 
-    Messages go to topic ``partition`` at offset ``seq``.
+    Messages go to topic ``partition`` at offset ``seq``; every accepted row is
+    published, also when rows repeat.  ``run`` names a run outside of a stream
+    (see :func:`devicewire.sinks.topic.write_batch_once`).
     """
     rows = spread(feed.select("seq", "received_at", "event", "body"))
     # Cache the verdicts, keeping bodies only where a reject needs them.
@@ -56,19 +59,17 @@ def publish_batch(
     ).persist()
     try:
         if quarantine:
-            write_batch_once(ops.rejected_rows(validated), quarantine, batch_id)
-        accepted = ops.accepted_messages(validated, keep=("seq",))
-        messages = encode(accepted, keep=("seq",))
+            write_batch_once(ops.rejected_rows(validated), quarantine, batch_id, run)
+        accepted = ops.accepted_messages(validated, keep=("seq", "received_at"))
+        messages = encode(accepted, keep=("seq", "received_at"))
         if echo:
             messages.foreachPartition(_echo_rows)
         if kafka_servers:
             write_kafka_topic(messages, kafka_servers, kafka_topic)
         else:
-            # Like a broker, stamp records with the time they are published.
-            stamped = messages.withColumn("p", F.lit(partition)).withColumn("published", F.current_timestamp())
-            records = as_records(stamped, "p", "seq", "published")
-            unique = records.dropDuplicates(["partition", "offset"]).sortWithinPartitions("partition", "offset")
-            write_batch_once(unique, topic, batch_id)
+            # The arrival time orders messages of different batches as the feed did.
+            records = as_records(messages.withColumn("p", F.lit(partition)), "p", "seq", "received_at")
+            write_batch_once(records.sortWithinPartitions("partition", "offset"), topic, batch_id, run)
     finally:
         validated.unpersist()
 

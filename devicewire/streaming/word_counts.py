@@ -57,6 +57,7 @@ def apply_recent_batch(
     *,
     window: str = "20 seconds",
     preview_rows: int = 20,
+    run: str | None = None,
 ) -> None:
     """Count one batch's words per arrival window and upsert every target.
 
@@ -86,12 +87,12 @@ def apply_recent_batch(
         for t in targets:
             if t.report:
                 missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")
-                write_batch_once(missing, t.report, batch_id)
+                write_batch_once(missing, t.report, batch_id, run)
             counts = text_window_counts(batch.where(F.col(t.field).isNotNull()), t.field, "word", window)
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:
                 tables.preview(last.orderBy(F.col("count").desc(), "word"), preview_rows, f"{t.field} words")
-            touched = tables.merge_window_counts(spark, last, t.table, batch_id, t.buckets)
+            touched = tables.merge_window_counts(spark, last, t.table, batch_id, t.buckets, run)
             log.info("recent %s words: batch %d rewrote %d bucket(s)", t.field, batch_id, touched)
     finally:
         batch.unpersist()

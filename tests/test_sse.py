@@ -92,3 +92,9 @@ def test_capture_files_on_disk(spark, odd_dir):
     framed = frames_of_captures(files.select("capture_id", "text"))
     expected = sum(len(ref.sse_frames(c.text)) for c in captures)
     assert framed.count() == expected
+
+
+def test_a_frame_of_very_many_lines(spark):
+    lines = "data: x\n" * 100_000  # made up: one endless frame
+    (found,) = _frames(spark, [f"event: long\n{lines}\n"])
+    assert found[2] == "long" and found[3].count("x") == 100_000

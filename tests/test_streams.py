@@ -208,9 +208,9 @@ def test_batches_replay_and_restart(spark):
     # Applying the last batch again, as after a failure before its commit, changes nothing.
     last = _records(spark, batches[2])
     ingest.apply_batch(spark, last, table, preview_rows=0)
-    last_id = tables.read_count_store(spark, counts).agg(F.max("batch_id")).first()[0]
+    last_id, stream = tables.read_count_store(spark, counts).agg(F.max("batch_id"), F.max("run")).first()
     assert last_id == 1
-    word_counts.apply_recent_batch(spark, last, last_id, target, preview_rows=0)
+    word_counts.apply_recent_batch(spark, last, last_id, target, preview_rows=0, run=stream)
     word_counts.apply_recent_batch(spark, last, 1_000_000, [], preview_rows=0)
     assert {(r.coreid, r.published_at): r.event for r in tables.read_event_table(spark, table).collect()} == events
     assert {r.word: r["count"] for r in tables.read_counts(spark, counts).collect()} == words
@@ -235,6 +235,7 @@ def test_event_time_windows_drop_late_messages(spark):
 
 
 def test_feed_batch_replay_publishes_once(spark, small_dir):
+    from devicewire.plans import feed as feed_plans
     from devicewire.streaming.feed import publish_batch
 
     run = tempfile.mkdtemp(prefix="devicewire-feed-replay-")
@@ -242,7 +243,7 @@ def test_feed_batch_replay_publishes_once(spark, small_dir):
     for _ in range(2):
         publish_batch(spark, feed, 7, topic=f"{run}/topic", quarantine=f"{run}/rejects")
     published = spark.read.parquet(f"{run}/topic")
-    assert published.count() == published.select("partition", "offset").distinct().count()
+    assert published.count() == feed_plans.normalize_feed(spark, small_dir).count()
     assert {r.batch for r in published.select("batch").distinct().collect()} == {7}
     rejects = spark.read.parquet(f"{run}/rejects")
     assert rejects.count() == rejects.select("seq").count() > 0
@@ -336,3 +337,29 @@ def test_feed_batch_with_echo(spark, small_dir):
     run = tempfile.mkdtemp(prefix="devicewire-echo-")
     publish_batch(spark, read_feed(spark, small_dir), 0, topic=f"{run}/topic", quarantine=None, echo=True)
     assert spark.read.parquet(f"{run}/topic").count() > 0
+
+
+def test_recent_words_go_on_with_a_new_checkpoint(spark):
+    run = tempfile.mkdtemp(prefix="devicewire-checkpoint-")
+    target = [word_counts.RecentWordsTarget("event", f"{run}/counts")]
+    t1 = "2026-05-04 00:00:00.000000"
+    # Made-up messages: the second part arrives before the second stream starts.
+    for i, rows in enumerate([[(0, 1, "d1", t1, "a"), (1, 2, "d1", t1, "a b")], [(2, 3, "d1", t1, "a"), (3, 50, "d1", t1, "c")]]):
+        write_file_topic(_records(spark, rows), f"{run}/topic")
+        stream = read_topic_stream(spark, f"{run}/topic")
+        word_counts.recent_words_stream(spark, stream, target, f"{run}/cp{i}", interval=None, preview_rows=0).awaitTermination()
+    assert {r.word: r["count"] for r in tables.read_counts(spark, f"{run}/counts").collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_feed_runs_publish_every_accepted_row(spark):
+    from devicewire.streaming.feed import publish_batch
+
+    run = tempfile.mkdtemp(prefix="devicewire-runs-")
+    at = datetime.datetime(2026, 5, 4)
+    # Made-up feed: a repeated row, and two events at the same place of different captures.
+    body = json.dumps({"data": "1", "ttl": "60", "published_at": "2026-05-04T12:00:00.123Z", "coreid": "d1"})
+    feed = spark.createDataFrame([(5, at, "a", body), (5, at, "a", body), (5, at, "b", body)], "seq long, received_at timestamp, event string, body string")
+    for name in ("first", "second", "second"):
+        publish_batch(spark, feed, 0, topic=f"{run}/topic", quarantine=None, run=name)
+    published = spark.read.parquet(f"{run}/topic")
+    assert published.count() == 6 and {r.timestamp for r in published.select("timestamp").collect()} == {at}
