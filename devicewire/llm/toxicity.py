@@ -6,6 +6,7 @@ every slot its own learning rate and an L1 penalty that leaves most weights at
 zero.  The rest is a short list that every task can hold.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -96,13 +97,16 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
 
     texts = docs.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(features, _FEATURES).collect()
+    of_all = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     data = [(r.toxic, bytes(r.slots)) for r in rows]
     data.sort(key=lambda r: (zlib.crc32(r[1]), r))  # mixed, and the same however Spark returned the rows
     if len({y for y, _ in data}) < 2:
         return {}
     bias = 1 << training.slot_bits
     w = _learn([(y, np.append(np.frombuffer(x, np.uint32), bias).astype(np.int64)) for y, x in data], training)
-    return {-1: float(w[bias])} | {i: float(w[i]) for i in np.flatnonzero(w[:bias]).tolist()}
+    toxic = sum(y for y, _ in data)
+    shift = math.log(of_all[1] / of_all[0]) - math.log(toxic / (len(data) - toxic))  # the sample has more toxic texts
+    return {-1: float(w[bias]) + shift} | {i: float(w[i]) for i in np.flatnonzero(w[:bias]).tolist()}
 
 
 class _Rater:
