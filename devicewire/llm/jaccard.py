@@ -136,15 +136,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("shared"))
         .where(F.size("shared") >= needed)
-        .select("doc_id", "n_shingles", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("t"))
-        .select("doc_id", "n_shingles", "t.token")
+        .withColumn("common", F.aggregate("shared", F.lit(0).cast("long"), lambda n, t: n + t["texts"]))
+        .select("doc_id", "n_shingles", "common", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("t"))
+        .select("doc_id", "n_shingles", "common", "t.token")
     )
     keys = stage.table(rare_first, "keys")
     named = keys.select("doc_id").distinct()
     texts = stage.table(rows.join(named, "doc_id", "left_semi"), "texts")
 
-    # First against one text of each token, then whatever is still apart.
-    links, order = copies, [F.col("doc_id"), F.xxhash64("doc_id")]
+    # First against one text of each token, the one with most in common with the others:
+    # it is the likeliest to link a whole group.  Then whatever is still apart.
+    links, order = copies, [-F.col("common"), F.col("doc_id")]
     state = keys.withColumn("component_id", F.col("doc_id"))
     for turn in range(3):
         if turn < 2:
@@ -165,7 +167,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         links = links.unionAll(found)
         groups = stage.table(components(links, stage, f"components-{turn}"), f"groups-{turn}")
         state = keys.join(groups, keys["doc_id"] == groups["id"], "left").select(
-            "token", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+            "token", "doc_id", "n_shingles", "common", F.coalesce("component_id", "doc_id").alias("component_id")
         )
     return every.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
