@@ -11,10 +11,12 @@ tokens early in any order that all texts agree on:
    shares k tokens also shares one outside the k - 1 most frequent.
    Boilerplate that many texts carry thus brings up no candidates.
 
-Candidates must pass both, then a count over their sketches, and are verified
-on whole texts.  Equal token sets are one node.  Links within a group that is
-connected already are not looked for again, so a large group of near copies
-costs a link per member, not per pair.
+Texts that pass both are first compared with one text of each token, which
+connects most groups: a large group of near copies costs a link per member, not
+per pair.  Texts that still share tokens with another group pass the order of
+rarity again, over whole sets and only the tokens that groups share (:func:`_apart`).
+Candidates are then counted over their sketches and verified on whole texts.
+Equal token sets are one node.
 """
 
 from collections.abc import Iterator
@@ -63,6 +65,25 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _all_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, groups = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "component_id"))
+        for at, texts in text_blocks(batch.column("text")):
+            sets = _token_sets(texts)
+            sizes = np.array([len(s) for s in sets])
+            each = lambda values: pa.array(np.repeat(values, sizes).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    each(ids[at : at + len(texts)]),
+                    each(groups[at : at + len(texts)]),
+                    each(np.array([s.sum() for s in sets], np.uint64).view(np.int64)),
+                    each(sizes),
+                    pa.array(np.concatenate(sets).view(np.int64)),
+                ],
+                ["doc_id", "component_id", "set_id", "n", "token"],
+            )
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -105,6 +126,42 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
     )
 
 
+def _apart(texts: DataFrame, stage: Staging) -> DataFrame:
+    """Candidates ``a, b`` among ``texts`` (``doc_id, component_id, text``) of different components.
+
+    Similar texts share three quarters of the larger one's tokens, and three
+    sevenths of both sizes added.  A text keeps the rarest tokens that it shares
+    with other components, so many that the first one it has in common with a
+    similar text is among them.  What stands before that token is not shared,
+    which bounds the overlap and drops most texts that are only related.
+    """
+    tokens = stage.table(
+        texts.mapInArrow(_all_tokens, "doc_id long, component_id long, set_id long, n long, token long"), "apart-tokens"
+    )
+    between = tokens.groupBy("token").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    ).where("low < high")
+    keys = (
+        tokens.join(between.select("token", "texts"), "token")
+        .groupBy("doc_id", "component_id", "set_id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "token")))["token"].alias("shared"))
+        .withColumn("spare", F.size("shared") - F.ceil(F.col("n") * 0.75).cast("int"))
+        .where("spare >= 0")
+        .select("doc_id", "component_id", "n", "shared", F.posexplode(F.slice("shared", F.lit(1), F.col("spare") + 1)).alias("at", "token"))
+        .select(
+            "doc_id", "component_id", "n", "token",
+            (F.size("shared") - F.col("at")).alias("most"),
+            F.when(F.col("at") > 0, F.get("shared", F.col("at") - 1)).alias("before"),
+        )
+    )
+    keys = stage.table(keys, "apart-keys")
+    other = keys.toDF(*[f"{c}_" if c != "token" else c for c in keys.columns])
+    # Where the tokens before are equal too, the pair has come up with those.
+    return keys.join(other, "token").where(
+        "component_id < component_id_ and 7 * least(most, most_) >= 3 * (n + n_) and not coalesce(before = before_, false)"
+    ).selectExpr("doc_id a", "doc_id_ b")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -157,11 +214,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             pairs = state.join(lead, "token").where("component_id <> lead.component_id").selectExpr("doc_id a", "lead.doc_id b")
         else:
             mixed = state.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-            apart = stage.table(state.join(mixed.select("token"), "token"), "apart")
-            other = apart.toDF(*[f"{c}_" if c != "token" else c for c in apart.columns])
-            pairs = apart.join(other, "token").where(
-                "component_id < component_id_ and 4 * least(n_shingles, n_shingles_) >= 3 * greatest(n_shingles, n_shingles_)"
-            ).selectExpr("doc_id a", "doc_id_ b")
+            left = state.join(mixed, "token").select("doc_id", "component_id").distinct()
+            pairs = _apart(texts.join(left, "doc_id"), stage)
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = stage.table(_links(pairs, nodes, texts), f"links-{turn}")
         links = links.unionAll(found)

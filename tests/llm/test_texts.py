@@ -212,3 +212,27 @@ def test_secrets_and_their_linked_parts(spark):
     assert (found[5].n_assign, found[5].n_hex) == (0, 1)
     clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
     assert clean[1] == "id [access] then [key] at [endpoint] and [assign]\"" and clean[2] == texts[2] and clean[4] is None
+
+
+def test_related_texts_link_as_every_pair_would(spark):
+    """Variants of three texts, many of them just short of similar to the original but not to each other."""
+    pick, texts = random.Random(7), []
+    for family in range(3):
+        pool = [_prose(50 + family, (60, 150, 400)[family]).split()]
+        for _ in range(45):
+            words = list(pool[0] if pick.random() < 0.6 else pick.choice(pool))
+            for _ in range(pick.randrange(1, 2 + len(words) // 22)):
+                words[pick.randrange(len(words))] = f"x{pick.randrange(9999)}"
+            pool.append(words)
+        texts += pool
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.similar_texts(docs).collect()}
+    assert len(set(group)) > 20 and found == dict(enumerate(group))
