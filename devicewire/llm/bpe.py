@@ -26,6 +26,7 @@ from devicewire.llm.words import text_blocks
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SLICE = 1 << 16
 _KEPT = 1_000_000
+_NEVER = 1 << 62  # in place of a merge: these two symbols have none
 
 _ROWS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -38,7 +39,10 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class Merges:
-    """The merge list of a byte-level vocabulary, by token id."""
+    """The merge list of a byte-level vocabulary, by token id.
+
+    ``joined`` has, by pair, the rank of its merge above 32 bits with the new token.
+    """
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
@@ -48,7 +52,7 @@ class Merges:
         self.text |= {i: token.encode() for token, i in self.special.items()}
         self.of_byte = {letters[c]: vocabulary[c] for c in letters}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
-        self.joined = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.joined = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(pairs)}
         self.lookahead = self._lookahead()
         self.known: dict[str, list[int]] = {}  # by piece: words that differ in punctuation share it
 
@@ -86,21 +90,16 @@ class Merges:
     def merge(self, data: bytes) -> list[int]:
         """Tokens of one piece held whole: the merge of lowest rank first, leftmost first."""
         ids = [self.of_byte[b] for b in data]
-        get = self.joined.get
-        while len(ids) > 1:
-            found = [get(p) for p in zip(ids, ids[1:])]
-            best = min((f for f in found if f), default=None)
-            if not best:
-                break
-            out, i = [], 0
-            while i < len(ids):
-                if i < len(found) and found[i] == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        get, never = self.joined.get, _NEVER
+        found = [get(p, never) for p in zip(ids, ids[1:])]
+        while found and (best := min(found)) != never:
+            i, new = found.index(best), best & 0xFFFFFFFF
+            ids[i : i + 2] = [new]
+            del found[i]
+            if i:
+                found[i - 1] = get((ids[i - 1], new), never)
+            if i < len(found):
+                found[i] = get((new, ids[i + 1]), never)
         return ids
 
 
