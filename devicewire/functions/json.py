@@ -3,18 +3,15 @@
 Spark's VARIANT parser (``try_parse_json``) gives every field's JSON kind
 without a declared schema, which is what validation needs: a reading that is
 the number ``5`` must be told apart from the string ``"5"``.  VARIANT keeps
-object keys sorted and normalises numbers, so the text of a non-string value
-(``{"t": 20.0, "msg": "x"}``) is taken from the original JSON with
-``get_json_object``, which keeps key order and number spelling.  That second
-parse only runs for the rare non-string values.
+object keys sorted, so the text of a non-string value (``{"t": 20, "msg": "x"}``)
+is taken from the original JSON with ``get_json_object``, which keeps key order
+but shortens numbers (``20.10`` reads ``20.1``).  That second parse only runs for
+the rare non-string values.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON white space, trimmed before checking the outer braces.
-_JSON_SPACE = " \t\n\r"
-
 # JSON kind of each type name schema_of_variant gives for parsed JSON.
 KIND_NAMES = (
     ("VOID", "null"),
@@ -32,16 +29,25 @@ KIND_NAMES = (
 )
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one JSON object, else null.
+def _parse_in_array(text: Column) -> Column:
+    """VARIANT of the array ``[text, 0]``.
 
-    The parser accepts trailing text after a complete value, so the trimmed
-    text must also end with the closing brace.
+    The parser ignores what follows a complete value.  Inside an array any such
+    rest either breaks the array or adds elements to it.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text)
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def _only_object(array: Column) -> Column:
+    """The first element of :func:`_parse_in_array` if it is an object and only 0 follows."""
+    one = F.try_variant_get(array, "$[1]", "string").eqNullSafe(F.lit("0")) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    first = F.try_variant_get(array, "$[0]", "variant")
+    return F.when(one & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def parse_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is one JSON object and nothing else, else null."""
+    return _only_object(_parse_in_array(text))
 
 
 def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", obj_name: str = "_obj") -> DataFrame:
@@ -50,10 +56,13 @@ def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", ob
     Both come out of a one-row generator.  A later filter on anything
     derived from the object then stays above the generator; without it the
     optimizer pushes the filter into the scan and inlines the parse into the
-    filter once per reference, parsing every value several times.
+    filter once per reference, parsing every value several times.  Of a key
+    that an object repeats, the last value counts.
     """
-    parsed = F.struct(text.alias(text_name), parse_object(text).alias(obj_name))
-    return df.select("*", F.inline(F.array(parsed)))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.struct(text.alias(text_name), _parse_in_array(text).alias("_array"))
+    parsed = df.select("*", F.inline(F.array(parsed)))
+    return parsed.select("*", F.inline(F.array(F.struct(_only_object(F.col("_array")).alias(obj_name))))).drop("_array")
 
 
 def field_value(obj: Column, name: str) -> Column:

@@ -78,9 +78,9 @@ def parse_stored_time(text: Column) -> Column:
     The literal zone suffix makes the instant independent of the session time
     zone; text of any other shape gives null.
     """
-    return F.try_to_timestamp(
-        F.concat(text, F.lit("Z")), F.lit(STORED_TIME_FORMAT + "X")
-    )
+    # The format also reads shorter fractions; its other fields have one width.
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(STORED_TIME_FORMAT + "X"))
+    return F.when(F.length(text) == len(STORED_TIME_FORMAT), parsed)
 
 
 def publish_day(text: Column) -> Column:

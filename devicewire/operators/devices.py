@@ -1,10 +1,8 @@
 """Per-device activity over the stored event table.
 
-Consecutive-row logic (silence gaps, sessions) is windowed per device *and
-time bucket*, then stitched across buckets from a small per-bucket summary.
-A device that sends a large share of all events is thereby spread over many
-window partitions instead of one, while the result equals an ordered scan of
-each device's rows.
+Silence gaps and sessions are found between short time buckets, each summed up
+in one row before the shuffle.  A device that sends a large share of all events
+thus costs a row per bucket, while the result equals an ordered scan of its rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +11,6 @@ from pyspark.sql import functions as F
 from devicewire.functions.time import parse_stored_time, publish_day
 from devicewire.operators.words import ranked
 
-# Width of the time buckets that split one device's rows, in seconds.
-DEFAULT_BUCKET_SECONDS = 3600
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as DOUBLE with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
@@ -27,76 +21,43 @@ def with_time(stored: DataFrame) -> DataFrame:
     return stored.withColumn("t", parse_stored_time(F.col("published_at")))
 
 
-def with_previous(df: DataFrame, key: str, t: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``_bucket`` and ``prev_t``: the key's previous time, ordered by ``t``.
+def active_spans(stored: DataFrame, seconds: float) -> DataFrame:
+    """Each device's rows summed up by time buckets of ``seconds``.
 
-    Rows are ordered within (key, bucket); the first row of a bucket takes the
-    largest time of the key's closest earlier bucket.
+    Columns ``coreid, first, last, events`` and ``before``, the device's last time
+    in an earlier bucket.  Rows of one bucket are never more than ``seconds``
+    apart, so no longer silence lies inside one.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.unix_seconds(F.col(t)) / bucket_seconds))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(t)
-    rows = bucketed.withColumn("_prev", F.lag(t).over(in_bucket))
-    carry = (
-        bucketed.groupBy(key, "_bucket")
-        .agg(F.max(t).alias("_last"))
-        .withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
-        .select(key, "_bucket", "_carry")
-    )
-    return (
-        rows.join(carry, [key, "_bucket"])
-        .withColumn("prev_t", F.coalesce("_prev", "_carry"))
-        .drop("_prev", "_carry")
+    timed = with_time(stored.select("coreid", "published_at")).where(F.col("t").isNotNull())
+    bucket = F.floor(F.unix_micros("t") / F.lit(seconds * 1_000_000)).alias("bucket")
+    spans = timed.groupBy("coreid", bucket).agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("events")
     )
+    return spans.withColumn("before", F.lag("last").over(Window.partitionBy("coreid").orderBy("bucket")))
 
 
 def silence_gaps(stored: DataFrame, min_seconds: float = 3600.0) -> DataFrame:
     """Consecutive publish times of a device more than ``min_seconds`` apart."""
-    timed = with_time(stored.select("coreid", "published_at")).where(F.col("t").isNotNull())
-    pairs = with_previous(timed, "coreid", "t")
-    gap = seconds_between(F.col("t"), F.col("prev_t"))
-    return pairs.where(F.col("prev_t").isNotNull() & (gap > min_seconds)).select(
-        "coreid",
-        F.col("prev_t").alias("gap_start"),
-        F.col("t").alias("gap_end"),
-        gap.alias("gap_seconds"),
+    gap = seconds_between(F.col("first"), F.col("before"))
+    return active_spans(stored, min_seconds).where(gap > min_seconds).select(
+        "coreid", F.col("before").alias("gap_start"), F.col("first").alias("gap_end"), gap.alias("gap_seconds")
     )
 
 
 def sessions(stored: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
     """Sessions of each device: runs of events with no gap above ``gap_seconds``.
 
-    Columns ``coreid, session_start, session_end, events``.  A row's session
-    starts at the latest session start at or before it: found within its
-    bucket by a running max, else carried from the earlier buckets.
+    Columns ``coreid, session_start, session_end, events``.
     """
-    timed = with_time(stored.select("coreid", "published_at")).where(F.col("t").isNotNull())
-    pairs = with_previous(timed, "coreid", "t")
-    starts = pairs.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_t").isNull() | (seconds_between(F.col("t"), F.col("prev_t")) > gap_seconds),
-            F.col("t"),
-        ),
-    )
-    running = Window.partitionBy("coreid", "_bucket").orderBy("t").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    earlier = Window.partitionBy("coreid").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = (
-        starts.groupBy("coreid", "_bucket")
-        .agg(F.max("_start").alias("_bucket_start"))
-        .withColumn("_carry", F.max("_bucket_start").over(earlier))
-        .select("coreid", "_bucket", "_carry")
-    )
-    assigned = (
-        starts.withColumn("_in_bucket", F.max("_start").over(running))
-        .join(carry, ["coreid", "_bucket"])
-        .withColumn("session_start", F.coalesce("_in_bucket", "_carry"))
-    )
-    return assigned.groupBy("coreid", "session_start").agg(
-        F.max("t").alias("session_end"), F.count(F.lit(1)).alias("events")
+    gap = seconds_between(F.col("first"), F.col("before"))
+    starts = F.when(F.col("before").isNull() | (gap > gap_seconds), 1).otherwise(0)
+    number = F.sum(starts).over(Window.partitionBy("coreid").orderBy("bucket"))
+    return (
+        active_spans(stored, gap_seconds)
+        .withColumn("session", number)
+        .groupBy("coreid", "session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"))
+        .drop("session")
     )
 
 

@@ -242,8 +242,10 @@ def inferred_schema(records: DataFrame) -> DataFrame:
     """
     parsed = with_message(records.select("partition", "offset", "value"))
     record = F.struct(*RECORD_ID)
+    # VARIANT says OBJECT where Spark's types say STRUCT.
+    schema = F.regexp_replace(F.schema_of_variant_agg(F.col("_obj")), "(^|<|: )OBJECT<", "$1STRUCT<")
     return parsed.agg(
-        F.schema_of_variant_agg(F.col("_obj")).alias("schema"),
+        schema.alias("schema"),
         F.count_distinct(F.when(F.col("_obj").isNotNull(), record)).alias("messages"),
         F.count_distinct(record).alias("records"),
     )

@@ -8,11 +8,12 @@ returns the table the job produced.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicewire.operators.words import both_word_counts
+from devicewire.operators.words import word_count
 from devicewire.plans.tables import prior_counts
-from devicewire.schemas import EVENT_COLUMNS
+from devicewire.schemas import EVENT_COLUMNS, TOPIC_RECORDS
 from devicewire.session import new_run_dir, use_utc
 from devicewire.sinks import tables
+from devicewire.sinks.layout import write_partitioned
 from devicewire.sinks.topic import write_file_topic
 from devicewire.sources import read_stored_events, read_topic, read_topic_stream, read_word_count_state
 from devicewire.sources.topic import read_feed_table_stream, read_topic_table_stream
@@ -204,11 +205,11 @@ def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "event_time_window_counts")
     topic, table = f"{run}/topic", f"{run}/windows"
-    records = read_topic(spark, data_dir)
-    arrival_day = F.to_date("timestamp")
-    days = sorted(r[0] for r in records.select(arrival_day.alias("d")).distinct().collect())
-    for day in days:
-        write_file_topic(records.where(arrival_day == F.lit(day)), topic)
+    # One pass over the topic splits it by day; each step then reads its own part.
+    write_partitioned(read_topic(spark, data_dir).withColumn("day", F.to_date("timestamp")), f"{run}/by_day", "day")
+    by_day = spark.read.parquet(f"{run}/by_day")
+    for day in sorted(r[0] for r in by_day.select("day").distinct().collect()):
+        write_file_topic(by_day.where(F.col("day") == F.lit(day)).select(*TOPIC_RECORDS.fieldNames()), topic)
         counts = word_counts.event_time_counts(read_topic_stream(spark, topic))
         word_counts.window_table_stream(
             spark, counts, ["window_start", "event"], table, f"{run}/checkpoint", interval=None
@@ -224,11 +225,10 @@ def refresh_totals_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     ).awaitTermination()
     events = tables.read_event_table(spark, table).select(*EVENT_COLUMNS)
     state = read_word_count_state(spark, data_dir)
-    fresh = both_word_counts(events, {"total_event_words": "event", "total_data_words": "data"})
     parts = []
-    for name in ("total_event_words", "total_data_words"):
+    for name, field in (("total_event_words", "event"), ("total_data_words", "data")):
         path = f"{run}/{name}"
         tables.seed_count_table(prior_counts(state, name, "word"), path)
-        tables.replace_counts(spark, fresh.where(F.col("counts_table") == name), path, batch_id=0)
+        tables.replace_counts(spark, word_count(events, field, "word"), path, batch_id=0)
         parts.append(tables.read_counts(spark, path).select(F.lit(name).alias("counts_table"), "word", "count"))
     return parts[0].unionByName(parts[1])

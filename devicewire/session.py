@@ -65,3 +65,9 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` (and its parents) when it does not exist yet."""
     hadoop_path, fs = _filesystem(spark, path)
     fs.mkdirs(hadoop_path)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in folder ``path``; none when it does not exist."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []

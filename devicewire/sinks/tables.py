@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from devicewire.functions.time import publish_day
 from devicewire.operators.upsert import upsert_rows
 from devicewire.schemas import DEFAULT_BUCKETS, EVENT_COLUMNS, EVENT_KEY, EVENT_TABLE
+from devicewire.session import ensure_folder, subfolders
 from devicewire.sinks.layout import bucket_of
 from devicewire.sinks.topic import stream_id
 
@@ -198,6 +199,19 @@ def merge_into_catalog_table(updates: DataFrame, table: str) -> None:
 # --------------------------------------------------------------- count tables
 
 
+def _check_buckets(spark: SparkSession, path: str, wanted: int) -> None:
+    """Check that the count table at ``path`` has ``wanted`` buckets, noted at its first write.
+
+    The same word would else be stored once for each bucket count.
+    """
+    note = f"{path}/_buckets"
+    noted = subfolders(spark, note)
+    if not noted:
+        ensure_folder(spark, f"{note}/{wanted}")
+    elif noted != [str(wanted)]:
+        raise ValueError(f"the table {path} has {noted[0]} buckets, not {wanted}")
+
+
 def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Create a count table from ``word, count`` rows (its prior contents)."""
     store = prior.select(
@@ -209,6 +223,7 @@ def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
         bucket_of("word", buckets).alias("bucket"),
     )
     store.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _check_buckets(prior.sparkSession, path, buckets)
 
 
 def read_count_store(spark: SparkSession, path: str) -> DataFrame:
@@ -242,6 +257,7 @@ def merge_window_counts(
     merged.  Returns the number of buckets rewritten.
     """
     run = run or stream_id(spark)
+    _check_buckets(spark, path, buckets)
     new = fresh.select(
         "word", "window_start", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket")
     ).persist()
@@ -276,6 +292,7 @@ def replace_counts(
     spark: SparkSession, fresh: DataFrame, path: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
 ) -> int:
     """Upsert absolute ``word, count`` rows: each given word takes its new count."""
+    _check_buckets(spark, path, buckets)
     new = fresh.select("word", F.col("count").alias("n"), bucket_of("word", buckets).alias("bucket")).persist()
     try:
         touched = _touched(new, "bucket")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicewire.functions.json import field_text, field_value, json_kind
 from devicewire.functions.text import split_words
-from devicewire.functions.time import parse_stored_time
+from devicewire.functions.time import parse_stored_time, publish_day
 from devicewire.operators.messages import earliest_per_key, keyed_messages, with_message
 from devicewire.operators.words import last_window_counts, message_text, text_window_counts
 from devicewire.schemas import DEFAULT_BUCKETS
@@ -88,6 +88,8 @@ def apply_recent_batch(
             if t.report:
                 missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")
                 write_batch_once(missing, t.report, batch_id, run)
+            if preview_rows:
+                tables.preview(batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value"), preview_rows, f"records without {t.field}")
             counts = text_window_counts(batch.where(F.col(t.field).isNotNull()), t.field, "word", window)
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:
@@ -116,11 +118,6 @@ def recent_words_stream(
     return start(records.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
 
 
-def _deduplicated(records: DataFrame, delay: str) -> DataFrame:
-    """Drop redelivered copies, remembering record ids for ``delay`` of arrival time."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-
-
 def _deduplicated_on_arrival(records: DataFrame, delay: str) -> DataFrame:
     """Drop copies delivered within ``delay`` of processing time of each other.
 
@@ -169,10 +166,10 @@ def sliding_word_counts(
 ) -> DataFrame:
     """Streaming ``window_start, word, count`` over overlapping arrival windows.
 
-    The watermark on arrival time lets Spark drop the state of windows that
-    can no longer change.
+    No record is too late, however out of order the source is, so the state
+    holds the words of every window.
     """
-    texts = message_text(_deduplicated(records, dedup_delay), field, deduplicate=False)
+    texts = message_text(_deduplicated_on_arrival(records, dedup_delay), field, deduplicate=False)
     words = texts.select(
         "timestamp", F.explode(split_words(F.col("text"))).alias("word")
     )
@@ -210,15 +207,13 @@ def event_time_counts(
     *,
     window: str = "5 minutes",
     lateness: str = "10 minutes",
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> DataFrame:
     """Streaming messages per event name and publish-time window.
 
     A message whose publish time lies more than ``lateness`` behind the
     latest publish time seen in earlier batches is too late: its window may
     already be final, so Spark drops it.  Redelivered copies are dropped
-    under the same watermark.  ``dedup_delay`` is unused here: one stream
-    has one watermark, on publish time.
+    under the same watermark.
     """
     parsed = with_message(records.select("partition", "offset", "timestamp", "value"))
     published = field_value(F.col("_obj"), "published_at")
@@ -260,7 +255,7 @@ def first_arrivals_stream(
     first = first_arrivals(records)
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.withColumn("day", F.substring("published_at", 1, 10))
+        rows = changed.withColumn("day", publish_day(F.col("published_at")))
         tables.upsert_keyed(spark, rows, table, ["coreid", "published_at"], "day")
 
     writer = first.writeStream.outputMode("update").foreachBatch(each_batch)

@@ -31,7 +31,7 @@ def test_feed_to_counts_from_the_command_line(spark, small_dir):
     ])
     accepted = feed_plans.normalize_feed(spark, small_dir)
     published = spark.read.parquet(f"{run}/topic")
-    assert published.count() == accepted.select("seq").distinct().count()
+    assert published.count() == accepted.count()  # rows that repeat are published each time
     rejects = spark.read.parquet(f"{run}/quarantine")
     assert rejects.count() == feed_plans.normalize_feed_rejects(spark, small_dir).count()
     events = tables.read_event_table(spark, f"{run}/events")
