@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devicewire.llm.staging import Staging
 from devicewire.llm.words import mix, text_blocks
 
-_COUNTS = "lang string, gram long, n long"
+_COUNTS = "code int, gram long, n long"
 _PREDICTED = "doc_id long, lang_pred string, score double"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_LANGUAGES = 64  # bits of a place
+_WORD = 64  # languages in a word of a place
 
 
 @dataclass(frozen=True)
 class Filters:
-    """``places[i]`` has bit ``l`` set if an n-gram of ``languages[l]`` falls there."""
+    """``places[i]`` has bit ``l`` set if an n-gram of ``languages[l]`` falls there.
+
+    A place has as many 64-bit words as the languages need.
+    """
 
     languages: list[str]
     places: np.ndarray
@@ -62,54 +66,65 @@ def learn(
 ) -> Filters:
     """Filters of the ``grams`` most frequent n-grams of each language.
 
-    Learns from the columns ``text`` and ``lang`` of at most ``sample`` rows of
-    each language, those whose doc_id comes first when hashed.  ``usable`` (a
-    condition on the columns of ``docs``) may hold rows back.  At most 64
-    languages are told apart: those with the most rows.
+    Learns from the columns ``text`` and ``lang`` of at most ``sample`` documents
+    of each language, those whose doc_id comes first when hashed.  ``usable`` (a
+    condition on the columns of ``docs``) may hold rows back.
     """
     rows = docs.where("lang is not null and text is not null and doc_id is not null")
     if usable is not None:
         rows = rows.where(usable)
-    common = [
-        r.lang for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_LANGUAGES).collect()
-    ]
-    chosen = None
-    for lang in common:
-        first = rows.where(F.col("lang") == lang).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
-        chosen = first if chosen is None else chosen.unionAll(first)
-    if chosen is None:
-        return Filters([], np.zeros(1 << bits, np.uint64), np.zeros(0), size)
+    rows = rows.select("lang", "text", F.xxhash64("doc_id").alias("hash"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("ids"))
+    common = sizes.orderBy(F.desc("n"), "lang").collect()
+    words = max(1, -(-len(common) // _WORD))
+    places, false_hits = np.zeros((1 << bits, words), np.uint64), np.zeros(len(common))
+    if not common:
+        return Filters([], places, false_hits, size)
+
+    # the first hashes of a language lie in this share of their range, with room to spare
+    share = [(r.lang, i, (2 * sample + 1000) / r.ids) for i, r in enumerate(common)]
+    codes = docs.sparkSession.createDataFrame(share, "lang string, code int, share double")
+    last = (
+        rows.join(F.broadcast(codes), "lang")
+        .where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+        .groupBy("lang", "code")
+        .agg(F.array_max(F.slice(F.array_sort(F.collect_set("hash")), 1, sample)).alias("last"))
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist())
+            codes = batch.column("code").to_numpy()
             for at, texts in text_blocks(batch.column("text")):
                 found, text = _grams(texts, size)
-                of = langs[at : at + len(texts)][text]
-                for lang in sorted(set(of.tolist())):
-                    gram, n = np.unique(found[of == lang], return_counts=True)
+                of = codes[at : at + len(texts)][text]
+                for code in np.unique(of):
+                    gram, n = np.unique(found[of == code], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(gram)), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                        [pa.array(np.full(len(gram), code)), pa.array(gram.view(np.int64)), pa.array(n)], ["code", "gram", "n"]
                     )
 
     counts = (
-        rows.select("doc_id", "lang", "text")
-        .join(F.broadcast(chosen.distinct()), "doc_id")
-        .select("lang", "text")
+        rows.join(F.broadcast(last), "lang")
+        .where("hash <= last")
+        .select("code", "text")
         .mapInArrow(count, _COUNTS)
-        .groupBy("lang", "gram")
+        .groupBy("code", "gram")
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
     )
-    ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
-    top = ranked.where(F.col("place") <= grams).select("lang", "gram").toArrow()
-    langs, found = np.array(top.column("lang").to_pylist()), top.column("gram").to_numpy().view(np.uint64)
-    places, false_hits = np.zeros(1 << bits, np.uint64), []
-    for i, lang in enumerate(common):
-        for place in _two_places(found[langs == lang], bits):
-            places[place] |= np.uint64(1 << i)
-        false_hits.append(np.mean((places >> np.uint64(i)) & np.uint64(1)) ** 2)
-    return Filters(common, places, np.array(false_hits), size)
+    ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(F.desc("n"), "gram")))
+    stage = Staging(docs.sparkSession, "languages")
+    top = stage.table(ranked.where(F.col("place") <= grams).select("code", "gram"), "grams")
+    for word in range(words):  # the n-grams of one word's languages at a time
+        part = top.where(F.col("code").between(word * _WORD, word * _WORD + _WORD - 1)).toArrow()
+        of, found = part.column("code").to_numpy(), part.column("gram").to_numpy().view(np.uint64)
+        for i in range(word * _WORD, min(word * _WORD + _WORD, len(common))):
+            bit = np.uint64(i % _WORD)
+            for place in _two_places(found[of == i], bits):
+                places[place, word] |= np.uint64(1) << bit
+            false_hits[i] = np.mean((places[:, word] >> bit) & np.uint64(1)) ** 2
+    stage.drop("grams")
+    return Filters([r.lang for r in common], places, false_hits, size)
 
 
 def predict(docs: DataFrame, filters: Filters) -> DataFrame:
@@ -128,14 +143,19 @@ def predict(docs: DataFrame, filters: Filters) -> DataFrame:
             for at, texts in text_blocks(batch.column("text"), 1 << 20):
                 found, text = _grams(texts, filters.size)
                 a, b = _two_places(found, bits)
-                sets = filters.places[a] & filters.places[b]
                 total = np.maximum(np.bincount(text, minlength=len(texts)), 1)
-                hits = np.zeros((len(filters.languages) + 1, len(texts)))
+                best, most, every = np.full(len(texts), len(filters.languages)), np.zeros(len(texts)), np.zeros(len(texts))
                 for i, chance in enumerate(filters.false_hits):
-                    share = np.bincount(text[(sets >> np.uint64(i)) & np.uint64(1) == 1], minlength=len(texts)) / total
-                    hits[i] = np.maximum((share - chance) / (1 - chance), 0) + 1e-9
-                best = np.argmax(hits, axis=0)
-                score = hits[best, np.arange(len(texts))] / np.maximum(hits.sum(axis=0), 1e-9)
+                    if i % _WORD == 0:
+                        sets = filters.places[a, i // _WORD] & filters.places[b, i // _WORD]
+                        known = np.flatnonzero(sets)
+                        sets, owner = sets[known], text[known]
+                    share = np.bincount(owner[(sets >> np.uint64(i % _WORD)) & np.uint64(1) == 1], minlength=len(texts)) / total
+                    hits = np.maximum((share - chance) / (1 - chance), 0) + 1e-9
+                    best[hits > most] = i
+                    most = np.maximum(most, hits)
+                    every += hits
+                score = most / np.maximum(every, 1e-9)
                 lettered = np.array([any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
                 best[~lettered], score[~lettered] = len(filters.languages), 0
                 yield pa.RecordBatch.from_arrays(

@@ -182,6 +182,17 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_every_language_is_learned(spark):
+    """Many languages with letters of their own, and the rarest of them still found."""
+    pick, rows = random.Random(9), []
+    for lang in range(150):
+        letters = [chr(0x4E00 + 20 * lang + i) for i in range(6)]
+        rows += [(len(rows) + i, "".join(pick.choices(letters, k=300)), f"l{lang}") for i in range(8 if lang < 70 else 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs, language.learn(docs)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_toxic_words_are_learned(spark):
     pick, bad = random.Random(8), ["grumbler", "nitwit"]  # mild words, made up as the toxic ones of this test
     rows = [(i, _prose(i, 50) + (f" {pick.choice(bad)} {pick.choice(bad)}" if i % 3 == 0 else "")) for i in range(600)]
