@@ -2,9 +2,10 @@
 
 Plain patterns find passwords in assignments, access identifiers and long hex
 strings wherever they stand.  Some parts are too weak to report alone: a secret
-key is any 40 characters, an endpoint any address.  They are reported only when
-an access identifier stands near them in the same text, which an interval join
-over the places of all parts decides.
+key is any 40 characters, an endpoint any address, an identifier any client or
+account number.  They are reported only when a part of another kind stands near
+them in the same text, which an interval join over the places of all parts
+decides.
 """
 
 import hashlib
@@ -23,14 +24,21 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Weak parts: a secret key of 40 mixed characters, and the address of a service.
+#: Weak parts: a secret key of 40 mixed characters, the address of a service, and identifiers:
+#: those with the prefix of a provider, with a name before them, or before the password in an address.
 _KEY = re.compile(r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}")
-#: Code points between an identifier and its other parts.
+_IDENTIFIER = re.compile(
+    r"""\b(?:ASIA|AROA|AIDA|AKID|LTAI|GOOG)[A-Za-z0-9]{12,}|"""
+    r"""(?i:access|client|account|app|tenant|key)[_-]?(?i:id)["']?\x20*[:=]\x20*["']?(?!AKIA)[A-Za-z0-9._-]{6,}""",
+    re.A,
+)
+_USER = re.compile(r"""(?<=://)[^\s/:@"'<>]+(?=:[^\s/@"'<>]+@)""")
+#: Code points between two parts that belong together.
 SCOPE = 400
 
 _PARTS = "row long, doc_id long, text_key long, base array<struct<start: int, kind: int, stop: int>>, weak array<struct<start: int, kind: int, stop: int>>"
-KINDS = ["assign", "access", "hex", "key", "endpoint"]
+KINDS = ["assign", "access", "hex", "key", "endpoint", "identifier"]
 
 
 def _base(text: str) -> list[tuple[int, int, int]]:
@@ -43,7 +51,11 @@ def _base(text: str) -> list[tuple[int, int, int]]:
 
 def _weak(text: str) -> list[tuple[int, int, int]]:
     keys = (m for m in _KEY.finditer(text) if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]))
-    return [(m.start(), 3, m.end()) for m in keys] + [(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)]
+    found = [(m.start(), 3, m.end()) for m in keys] + [(m.start(), 5, m.end()) for m in _IDENTIFIER.finditer(text)]
+    if "://" in text:
+        found += [(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)]
+        found += [(m.start(), 5, m.end()) for m in _USER.finditer(text)]
+    return found
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +65,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, weak = [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
-            base.append(as_rows(found := _base(text)))
-            # without an identifier nothing weak can be linked
-            weak.append(as_rows(_weak(text)) if any(k == 1 for _, k, _ in found) else [])
+            base.append(as_rows(_base(text)))
+            weak.append(as_rows(_weak(text)))
         yield pa.RecordBatch.from_arrays(
             [*map(batch.column, ["row", "doc_id", "text_key"]), pa.array(base, kind), pa.array(weak, kind)],
             ["row", "doc_id", "text_key", "base", "weak"],
@@ -63,19 +74,26 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(parts: DataFrame) -> DataFrame:
-    """``row, linked``: the weak parts that lie within ``SCOPE`` of an access identifier."""
-    spans = lambda column: parts.select("row", F.explode(column).alias("s")).select("row", "s.*")
+    """``row, linked``: the weak parts that lie within ``SCOPE`` of a part of another kind.
+
+    Parts that overlap are one string seen twice, such as a key in an
+    assignment, unless one is an identifier, as in an address with a login.
+    """
+    held = parts.where(F.size("weak") > 0)
+    spans = lambda column: held.select("row", F.explode(column).alias("s")).select("row", "s.*")
     block = lambda c: F.floor(F.col(c) / SCOPE)
-    identifiers = (
-        spans("base").where("kind = 1")
-        .select("row", F.col("start").alias("from"), F.col("stop").alias("to"))
+    others = (
+        spans(F.concat("base", "weak"))
+        .select("row", F.col("start").alias("from"), F.col("stop").alias("to"), F.col("kind").alias("other"))
         .withColumn("block", F.explode(F.sequence(block("from") - 1, block("to") + 1)))
     )
     near = (F.col("start") <= F.col("to") + SCOPE) & (F.col("stop") >= F.col("from") - SCOPE)
+    apart = (F.col("start") >= F.col("to")) | (F.col("stop") <= F.col("from"))
+    named = F.col("kind").isin(1, 5) | F.col("other").isin(1, 5)
     weak = spans("weak").withColumn("block", F.explode(F.sequence(block("start"), block("stop"))))
     return (
-        weak.join(identifiers, ["row", "block"])
-        .where(near)
+        weak.join(others, ["row", "block"])
+        .where((F.col("kind") != F.col("other")) & near & (apart | named))
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "kind", "stop")).alias("linked"))
     )
@@ -96,8 +114,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text_key``.
     Spans are ``kind:start:end`` in code points, by start and then kind, joined
     by commas; ``base_sha256`` digests those of the plain patterns, ``spans``
-    lists these and the linked weak parts (``key``, ``endpoint``), ``found`` has
-    them as an array, ``text_key`` is the xxhash64 of the text.  A null text counts as empty and has none.
+    lists these and the linked weak parts (``key``, ``endpoint``,
+    ``identifier``), ``found`` has them as an array, ``text_key`` is the xxhash64
+    of the text.  A null text counts as empty and has none.
     """
     stage = Staging(docs.sparkSession, "secrets")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")

@@ -219,10 +219,29 @@ def test_secrets_and_their_linked_parts(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
     assert [s.split(":")[0] for s in found[1].spans.split(",")] == ["access", "key", "endpoint", "assign"]
-    assert found[2].spans == "" and found[4].spans == "" and found[3].spans == f"access:0:{len(access)}"
+    assert [s.split(":")[0] for s in found[2].spans.split(",")] == ["key", "endpoint"]
+    assert found[4].spans == "" and found[3].spans == f"access:0:{len(access)}"
     assert (found[5].n_assign, found[5].n_hex) == (0, 1)
     clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
-    assert clean[1] == "id [access] then [key] at [endpoint] and [assign]\"" and clean[2] == texts[2] and clean[4] is None
+    assert clean[1] == "id [access] then [key] at [endpoint] and [assign]\"" and clean[2] == "[key] at [endpoint]" and clean[4] is None
+
+
+def test_weak_parts_link_with_any_other_kind(spark):
+    # All credentials here are made up for the test.
+    key, far = "aB3" + "xY9/" * 9 + "z", "far " * 300
+    texts = {
+        "client_id = shop-4711 and " + key: ["identifier", "key"],
+        "ASIA" + "Q7" * 8 + " " + key: ["identifier", "key"],
+        key + ' password = "hunter22"': ["key", "assign"],
+        "see https://bob:hunter22@store.example.org/x": ["endpoint", "identifier"],
+        f"{key} {far} https://store.example.org/x {far} client_id = shop-4711": [],
+        f"{key} and {key}": [],
+        f"secret={key}": ["assign"],
+        "https://store.example.org/" + "aB3/" * 9: [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",") if s] for r in secrets.find_secrets(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
 
 
 def test_related_texts_link_as_every_pair_would(spark):
