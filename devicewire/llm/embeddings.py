@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from devicewire.llm.components import components
 from devicewire.llm.staging import Staging
 
-#: Filters that a vector passes on average; more find more of the links.
+#: Filters that a vector passes on average in a small code; more find more of the links.
 PASSES = 40
+#: Further filters for each doubling of the lists beyond 100 directions: in a larger code the caps
+#: are narrower, and two close vectors share fewer of as many.
+MORE_PASSES = 15
 #: Vectors for each filter there is: the code grows with the table.
 VECTORS = 8
 #: Rows of a filter that are compared with each other in one piece.
@@ -36,6 +39,11 @@ _PASSED = "vec_id long, unit binary, filters array<int>"
 _FOUND = "vec_id long, n_links long, root long"
 
 
+def _passes(each: int) -> int:
+    """Filters to pass on average, so that links are as rarely missed in a large table as in a small one."""
+    return PASSES + round(MORE_PASSES * math.log2(max(1, each / 100)))
+
+
 @lru_cache(maxsize=4)
 def _code(dimensions: int, each: int) -> tuple[np.ndarray, np.ndarray, float]:
     """A random rotation, two lists of ``each`` unit vectors, and the threshold."""
@@ -49,7 +57,7 @@ def _code(dimensions: int, each: int) -> tuple[np.ndarray, np.ndarray, float]:
     probe /= np.linalg.norm(probe, axis=1, keepdims=True)
     a, b = probe[:, :half] @ code[0].T, probe[:, half:] @ code[1, :, : dimensions - half].T
     cosines = a[:, :, None] + b[:, None, :]
-    return turn, code, float(np.quantile(cosines, 1 - PASSES / each**2))
+    return turn, code, float(np.quantile(cosines, 1 - _passes(each) / each**2))
 
 
 def _pass(each: int):
@@ -73,7 +81,7 @@ def _pass(each: int):
                 order = np.argsort(-second)
                 while True:
                     reach = np.searchsorted(-second[order], first - threshold, "right")  # how many of the second each allows
-                    if reach.sum() >= PASSES // 2:
+                    if reach.sum() >= _passes(each) // 2:
                         break
                     threshold -= 0.02  # between directions: it needs a wider cap
                 passed = np.concatenate([i * each + order[: reach[i]] for i in np.flatnonzero(reach)])

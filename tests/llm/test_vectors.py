@@ -1,7 +1,9 @@
 """Similar vectors against every pair, and connected components."""
 
 import numpy as np
+import pyarrow as pa
 
+from devicewire.llm import embeddings
 from devicewire.llm.components import components
 from devicewire.llm.embeddings import similar_vectors
 from devicewire.llm.staging import Staging
@@ -24,6 +26,19 @@ def test_links_equal_those_of_every_pair(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_close_vectors_share_a_filter_of_a_large_table():
+    """Pairs at cosine 0.9, with the filters of a table of 10 million vectors."""
+    random = np.random.default_rng(2)
+    one, other = random.standard_normal((2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.9 * one + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = pa.RecordBatch.from_pydict({"vec_id": list(range(4000)), "vector": [*one.tolist(), *other.tolist()]})
+    (passed,) = embeddings._pass(1118)([rows])
+    filters = [set(f) for f in passed.column("filters").to_pylist()]
+    assert sum(a.isdisjoint(b) for a, b in zip(filters[:2000], filters[2000:])) <= 4
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 140)]
