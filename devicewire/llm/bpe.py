@@ -24,7 +24,7 @@ from devicewire.llm.words import text_blocks
 
 #: The pieces that byte-level vocabularies are built from; merges never cross them.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SLICE = 1 << 16
+_SLICE = 1 << 12
 _KEPT = 1_000_000
 _NEVER = 1 << 62  # in place of a merge: these two symbols have none
 
@@ -155,10 +155,23 @@ class Encoder:
         return np.array(ids[:safe], np.uint32).tobytes(), data[cut:].decode()
 
     def stream(self, slices: Iterable[str]) -> Iterator[bytes]:
-        """Ids as little-endian 32-bit numbers, given out while the text still arrives."""
+        """Ids as little-endian 32-bit numbers, given out while the text still arrives.
+
+        One character after a space settles all before the space.  Where no
+        space comes, pieces are given out once the next ones have begun, and
+        the tokens of an endless piece once they lie beyond the lookahead.
+        """
         rest = ""
         for text in slices:
             rest += text
+            at = rest.rfind(" ", 0, -1)
+            while at > 0 and rest[at + 1].isspace():
+                at = rest.rfind(" ", 0, at)
+            if at > 0:
+                yield self._part(rest[:at])
+                rest = rest[at:]
+            if len(rest) <= 4 * self.hold:
+                continue
             pieces = _PIECES.findall(rest)
             keep = 2  # the next slice may lengthen or regroup the last pieces
             while keep < len(pieces) and pieces[-keep - 1][-1].isspace():
@@ -188,10 +201,7 @@ class Encoder:
                         yield np.uint32(number).tobytes()
                     yield from self.encode(part)
                 return
-        if len(text) > _SLICE:
-            yield from self.stream(text[i : i + _SLICE] for i in range(0, len(text), _SLICE))
-        elif text:
-            yield self._part(text)
+        yield from self.stream(text[i : i + _SLICE] for i in range(0, len(text), _SLICE))
 
 
 class Decoder:

@@ -166,6 +166,12 @@ def test_tokens_do_not_depend_on_how_the_text_arrives():
         slices = [text[i : i + 701] for i in range(0, len(text), 701)]
         ids = np.frombuffer(b"".join(encoder.stream(slices)), np.uint32).tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in [*samples, _prose(6, 4000), " \n  " * 3000 + "b"]:
+        parts = [np.frombuffer(p, np.uint32).tolist() for p in encoder.encode(text)]
+        assert sum(parts, []) == tokenizer.encode(text, add_special_tokens=False).ids
+    # a text of usual length is given out in parts as well
+    parts = [len(p) // 4 for p in encoder.encode(_prose(6, 4000))]
+    assert max(parts) < sum(parts) / 3
 
 
 def test_language_of_held_out_texts(spark):
