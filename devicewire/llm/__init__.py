@@ -14,5 +14,8 @@ tables go to the folder named by ``spark.checkpoint.dir``.
 * ``copies``      exact copies
 * ``bpe``         byte-pair encoding and decoding
 * ``shards``      balanced shards
+* ``repair``      structure of conversations
+* ``prefixes``    beginnings that conversations share
+* ``personal``    personal data, by form and by context
 * ``queries``     one function per query, taking (spark, data_dir)
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicewire.llm import bpe, copies, embeddings, jaccard, language, packing, repeats, secrets, shards, toxicity
+from devicewire.llm import bpe, copies, embeddings, jaccard, language, packing, personal, repeats, secrets, shards, toxicity
 from devicewire.sources.tables import table_path
 
 
@@ -28,6 +28,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.find_secrets(_documents(spark, data_dir)).drop("found", "text_key")
 
 
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    return personal.find_personal(_documents(spark, data_dir)).drop("found")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, by a model of the labels not held out."""
     docs = _documents(spark, data_dir)
