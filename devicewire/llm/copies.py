@@ -86,7 +86,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     )
     cut = stage.table(rows.mapInArrow(_cut, _CUTS), "chunks")
     chunks = cut.select("row", F.posexplode("chunks").alias("place", "chunk")).select("row", "place", "chunk.*")
-    identifiers = chunks.groupBy("digest", "size").agg(F.min(F.struct("row", "place")).alias("chunk"))
+    # Aggregates are written before they are joined back, so that a join can split a chunk or text that very many rows have.
+    identifiers = stage.table(chunks.groupBy("digest", "size").agg(F.min(F.struct("row", "place")).alias("chunk")), "identifiers")
     recipes = (
         chunks.join(identifiers, ["digest", "size"])
         .groupBy("row")
@@ -94,10 +95,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         .select("row", F.transform("parts", lambda p: p["chunk"]).alias("recipe"))
     )
     known = stage.table(cut.drop("chunks").join(recipes, "row"), "recipes")
-    stage.drop("chunks")
+    stage.drop("chunks", "identifiers")
     groups = known.groupBy("recipe").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
+    groups = stage.table(groups, "groups")
     return known.join(groups, "recipe").select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
@@ -113,8 +115,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     Rows are matched by doc_id and text digest, so a repeated row stays
     repeated; a row without a doc_id goes if its text has a copy with one.
     """
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("_kept_text")
+    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
+    same = docs["doc_id"].eqNullSafe(kept["id"]) & (
+        F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256) == kept["text_sha256"]
     )
     return docs.join(kept, same, "left_semi")

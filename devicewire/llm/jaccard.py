@@ -15,8 +15,9 @@ Texts that pass both are first compared with one text of each token, which
 connects most groups: a large group of near copies costs a link per member, not
 per pair.  Texts that still share tokens with another group pass the order of
 rarity again, over whole sets and only the tokens that groups share (:func:`_apart`).
-Candidates are then counted over their sketches and verified on whole texts.
-Equal token sets are one node.
+Candidates must also share one of their first tokens in the hashed order, and
+short texts one of their last (:func:`_prefixes_meet`).  What is left is counted
+over the sketches and verified on whole texts.  Equal token sets are one node.
 """
 
 from collections.abc import Iterator
@@ -109,6 +110,18 @@ def _shared(size: Column) -> Column:
     return F.when(size <= SKETCH, whole).otherwise(F.floor(0.75 * SKETCH - 7.5 * spread)).cast("int")
 
 
+def _prefixes_meet() -> Column:
+    """Whether two sketches share one of their first tokens in hashed order, and in its reverse.
+
+    Of k shared tokens the first has at most size - k others before it.  The
+    reverse order needs whole sets.
+    """
+    start = lambda c: F.size(f"sketch_{c}") - _shared(F.col(f"n_{c}")) + 1
+    first = F.arrays_overlap(F.slice("sketch_a", F.lit(1), start("a")), F.slice("sketch_b", F.lit(1), start("b")))
+    last = F.arrays_overlap(F.slice("sketch_a", -start("a"), start("a")), F.slice("sketch_b", -start("b"), start("b")))
+    return first & ((F.greatest("n_a", "n_b") > SKETCH) | last)
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose texts are similar."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}"), F.col("n_shingles").alias(f"n_{c}"))
@@ -117,6 +130,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         pairs.join(side("b"), "b")
         .join(side("a"), "a")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * 75)
+        .where(_prefixes_meet())
         .where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= needed)
         .select("a", "b")
     )
@@ -176,9 +190,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     every = stage.table(rows.mapInArrow(_describe, _SETS), "sets")
     present = every.where("doc_id is not null and n_shingles > 0")
-    first = present.groupBy("whole").agg(F.min("doc_id").alias("first"))
-    copies = present.select("doc_id", "whole").join(first, "whole").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    copies = stage.table(copies.where("a <> b").distinct(), "copies")
+    # Written first, so that a join can split a set that very many texts have.
+    first = stage.table(present.groupBy("whole").agg(F.min("doc_id").alias("first")), "first")
+    copies = present.join(first, "whole").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     nodes = present.join(first, (present["doc_id"] == first["first"]) & (present["whole"] == first["whole"])).select(
         "doc_id", "n_shingles", "sketch"
     )
@@ -203,7 +217,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     # First against one text of each token, the one with most in common with the others:
     # it is the likeliest to link a whole group.  Then whatever is still apart.
-    links, order = copies, [-F.col("common"), F.col("doc_id")]
+    links, groups, order = copies, None, [-F.col("common"), F.col("doc_id")]
     state = keys.withColumn("component_id", F.col("doc_id"))
     for turn in range(3):
         if turn < 2:
@@ -214,12 +228,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             pairs = state.join(lead, "token").where("component_id <> lead.component_id").selectExpr("doc_id a", "lead.doc_id b")
         else:
             mixed = state.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-            left = state.join(mixed, "token").select("doc_id", "component_id").distinct()
+            left = stage.table(state.join(mixed, "token").select("doc_id", "component_id").distinct(), "left")
+            if left.isEmpty():
+                break
             pairs = _apart(texts.join(left, "doc_id"), stage)
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         found = stage.table(_links(pairs, nodes, texts), f"links-{turn}")
-        links = links.unionAll(found)
-        groups = stage.table(components(links, stage, f"components-{turn}"), f"groups-{turn}")
+        if groups is not None and found.isEmpty():
+            continue
+        # Known groups stand for the links that made them.
+        groups = components(links.unionAll(found), stage, f"groups-{turn}")
+        links = groups.toDF("a", "b")
         state = keys.join(groups, keys["doc_id"] == groups["id"], "left").select(
             "token", "doc_id", "n_shingles", "common", F.coalesce("component_id", "doc_id").alias("component_id")
         )

@@ -116,7 +116,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     by commas; ``base_sha256`` digests those of the plain patterns, ``spans``
     lists these and the linked weak parts (``key``, ``endpoint``,
     ``identifier``), ``found`` has them as an array, ``text_key`` is the xxhash64
-    of the text.  A null text counts as empty and has none.
+    of the text.  A null text counts as empty and has none.  Repeated rows are
+    searched each; no rows give no rows.
     """
     stage = Staging(docs.sparkSession, "secrets")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
@@ -136,27 +137,29 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the spans in the last column, which goes."""
     for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_found").to_pylist()):
+        texts, place = [], batch.schema.get_field_index("text")
+        for text, spans in zip(batch.column(place).to_pylist(), batch.columns[-1].to_pylist()):
             out, at = [], 0
             for s in spans or []:
                 if s["start"] >= at:
                     out += [text[at : s["start"]], f"[{KINDS[s['kind']]}]"]
                 at = max(at, s["stop"])
             texts.append("".join([*out, text[at:]]) if spans else text)
-        place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_found"])
+        columns = [*batch.columns[:place], pa.array(texts, pa.string()), *batch.columns[place + 1 : -1]]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every found secret replaced by its kind in brackets.
 
     Overlapping secrets become one.  A column ``n_chars`` follows the new text.
+    A null text stays null, repeated rows stay repeated, and no rows give none.
     """
     found = find_secrets(docs).where(F.size("found") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("found").alias("_found")
-    ).dropDuplicates(["_doc", "_key"])
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    masked = docs.join(found, same, "left").select(*[docs[c] for c in docs.columns], "_found").mapInArrow(_mask, docs.schema)
+        F.col("doc_id").alias("id"), "text_key", F.col("found").alias("secrets in text")
+    ).dropDuplicates(["id", "text_key"])
+    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
+    masked = docs.join(found, same, "left").select(*[docs[c] for c in docs.columns], found["secrets in text"]).mapInArrow(_mask, docs.schema)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked

@@ -1,5 +1,8 @@
 """Intermediate tables of one run, kept where every executor can read them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from devicewire.session import new_run_dir
@@ -7,19 +10,40 @@ from devicewire.session import new_run_dir
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_scopes: list[list["Staging"]] = []
+
+
+@contextmanager
+def cleared_after() -> Iterator[None]:
+    """Delete the tables that operators write in this block once it ends.
+
+    Whatever the block computes must be stored by then.
+    """
+    made: list[Staging] = []
+    _scopes.append(made)
+    try:
+        yield
+    finally:
+        _scopes.remove(made)
+        for stage in made:
+            stage.drop(*stage._made)
+
+
 class Staging:
     """Tables written under a fresh folder of ``spark.checkpoint.dir``.
 
     A written table cuts the lineage: if an executor is lost later, only the
     steps after the table run again.  The shuffle files of the step that wrote
     it are no longer needed, so Spark is told to remove them.  Tables that a
-    lazy result still reads stay until their folder is cleared by its owner.
+    lazy result still reads stay, unless :func:`cleared_after` says when it is stored.
     """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = new_run_dir(spark, job)
         self._made: set[str] = set()
+        if _scopes:
+            _scopes[-1].append(self)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return the stored rows."""

@@ -22,6 +22,8 @@ _SCORES = "doc_id long, score double"
 _FEATURES = "toxic int, slots binary"
 _SKIP = np.uint64(0xA24BAED4963EE407)
 _NEXT = np.uint64(0x9FB21C651E98DF25)
+#: Log odds beyond which a score is as good as 0 or 1.
+_CERTAIN = 30.0
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,9 @@ def _learn(rows: list[tuple[int, np.ndarray]], t: Training) -> np.ndarray:
 
     for _ in range(t.passes):
         for label, slots in rows:
+            slots = np.append(slots, np.uint32(1 << t.slot_bits))
             w = weights(z[slots], n[slots])
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+            g = 1 / (1 + np.exp(-np.clip(w.sum(), -_CERTAIN, _CERTAIN))) - label
             rate = (np.sqrt(n[slots] + g * g) - np.sqrt(n[slots])) / t.alpha
             z[slots] += g - rate * w
             n[slots] += g * g
@@ -70,7 +73,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
     Learns from at most ``training.sample`` texts of each label, those whose
     doc_id comes first when hashed.  ``usable`` (a condition on ``doc_id``) may
     hold labels back.  Rows without a doc_id, text or label are not learned
-    from.  Without texts of both labels there are no weights.
+    from.  When all texts have one label, every text gets that label's score;
+    without any label nothing is toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         "doc_id is not null and toxic in (0, 1)"
@@ -96,14 +100,15 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, trai
                 )
 
     texts = docs.where("text is not null").select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(features, _FEATURES).collect()
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(features, _FEATURES).toArrow()
     of_all = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    data = [(r.toxic, bytes(r.slots)) for r in rows]
-    data.sort(key=lambda r: (zlib.crc32(r[1]), r))  # mixed, and the same however Spark returned the rows
-    if len({y for y, _ in data}) < 2:
-        return {}
+    data = [(y, x.as_buffer()) for y, x in zip(rows["toxic"].to_pylist(), rows["slots"])]
+    data.sort(key=lambda r: (zlib.crc32(r[1]), r[0], len(r[1])))  # mixed, and the same however Spark returned the rows
+    labels_seen = {y for y, _ in data}
+    if len(labels_seen) < 2:
+        return {-1: _CERTAIN if labels_seen == {1} else -_CERTAIN}
     bias = 1 << training.slot_bits
-    w = _learn([(y, np.append(np.frombuffer(x, np.uint32), bias).astype(np.int64)) for y, x in data], training)
+    w = _learn([(y, np.frombuffer(x, np.uint32)) for y, x in data], training)
     toxic = sum(y for y, _ in data)
     shift = math.log(of_all[1] / of_all[0]) - math.log(toxic / (len(data) - toxic))  # the sample has more toxic texts
     return {-1: float(w[bias]) + shift} | {i: float(w[i]) for i in np.flatnonzero(w[:bias]).tolist()}
@@ -113,7 +118,7 @@ class _Rater:
     """Scores texts by a model's weights."""
 
     def __init__(self, weights: dict[int, float], slot_bits: int = Training.slot_bits):
-        self.bits, self.bias = slot_bits, weights.get(-1, 0.0)
+        self.bits, self.bias = slot_bits, weights.get(-1, -_CERTAIN)
         self.slots = np.array([i for i in weights if i >= 0], np.int64)
         self.values = np.array([weights[i] for i in self.slots.tolist()])
 
@@ -125,7 +130,7 @@ class _Rater:
             bearing = np.flatnonzero(table[slots])
             once = np.unique(text[bearing] << self.bits | slots[bearing])
             total = np.bincount(once >> self.bits, table[once & ((1 << self.bits) - 1)], len(texts)) + self.bias
-            scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            scores.append(1 / (1 + np.exp(-np.clip(total, -_CERTAIN, _CERTAIN))))
         return np.concatenate(scores)
 
 
@@ -133,7 +138,7 @@ def score(docs: DataFrame, weights: dict[int, float], slot_bits: int = Training.
     """``doc_id, score`` for every row of ``docs``: how likely its whole text is toxic.
 
     A text without words gets the score of the bias alone; a null text counts
-    as empty.
+    as empty.  Without weights every score is 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
