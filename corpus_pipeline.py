@@ -3,13 +3,18 @@
 Each stage is a function of (spark, docs, data_dir).  What it returns is written
 as Parquet and read again as the next stage's documents, so a lost executor
 costs the running stage at most.
+
+All stages take rows as they come: a null or empty text is kept once, by exact
+and near dedup alike; a row without a doc_id is no near copy; repeated rows are
+copies; no documents give no sequences.  Further columns are carried along,
+whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicewire.llm import copies, jaccard, packing, secrets, toxicity
-from devicewire.llm.staging import Staging
+from devicewire.llm.staging import Staging, cleared_after
 from devicewire.sources.tables import table_path
 
 
@@ -26,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicate texts."""
-    groups = jaccard.similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(groups, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    near = jaccard.similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("id"))
+    return docs.join(near, docs["doc_id"] == near["id"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +59,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = Staging(spark, "corpus")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for i, (_, step) in enumerate(STAGES):
-        docs = stage.table(step(spark, docs, data_dir), f"stage-{i}")
+        with cleared_after():
+            docs = stage.table(step(spark, docs, data_dir), f"stage-{i}")
         if i:
             stage.drop(f"stage-{i - 1}")
     return docs
