@@ -43,9 +43,15 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def components(links: DataFrame, stage: Staging, name: str) -> DataFrame:
-    """``id, component_id`` for every node of ``links`` (columns ``a``, ``b``) but the smallest of each component.
+    """``id, component_id`` for every node of ``links`` (columns ``a``, ``b``): the smallest id that links lead to."""
+    stars = shortest_links(links, stage, name).toDF("id", "component_id")
+    return stars.unionAll(stars.select(F.col("component_id").alias("id"), "component_id").distinct())
 
-    ``component_id`` is the smallest id that links lead to.  Each task first
+
+def shortest_links(links: DataFrame, stage: Staging, name: str) -> DataFrame:
+    """``a, b``: every node of ``links`` but the smallest of each component, with that one.
+
+    Nodes linked only with themselves are left out.  Each task first
     joins what its own links connect.  While the links of different tasks meet,
     every node then ties what it knows to its smallest neighbour, and moves up
     to that one's smallest neighbour.  A step moves one row per node and task,
@@ -70,4 +76,4 @@ def components(links: DataFrame, stage: Staging, name: str) -> DataFrame:
         across = edges.join(lowest.toDF("a", "low"), "a").where("b <> low").selectExpr("b a", "low b", "true moved")
         edges, more = write(up.unionAll(across), F.col("moved"), step)
         stage.drop(f"{name}-{step - 1}", f"{name}-lowest-{step}")
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    return edges.select("a", "b")

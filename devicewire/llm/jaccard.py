@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicewire.llm.components import components
+from devicewire.llm.components import shortest_links
 from devicewire.llm.staging import Staging
 from devicewire.llm.words import find_words, mix, text_blocks, windows
 
@@ -237,8 +237,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         if groups is not None and found.isEmpty():
             continue
         # Known groups stand for the links that made them.
-        groups = components(links.unionAll(found), stage, f"groups-{turn}")
-        links = groups.toDF("a", "b")
+        links = shortest_links(links.unionAll(found), stage, f"groups-{turn}")
+        groups = links.toDF("id", "component_id")
         state = keys.join(groups, keys["doc_id"] == groups["id"], "left").select(
             "token", "doc_id", "n_shingles", "common", F.coalesce("component_id", "doc_id").alias("component_id")
         )

@@ -21,7 +21,7 @@ def _smallest(links):
             if node not in found:
                 found[node] = start
                 open_ += near[node]
-    return {a: b for a, b in found.items() if a != b}
+    return {a: b for a, b in found.items() if a != b or b in {y for x, y in found.items() if x != y}}
 
 
 @pytest.mark.parametrize("spread", [False, True])
