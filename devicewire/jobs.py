@@ -6,6 +6,8 @@ session and runs.  Streaming jobs run until stopped, one micro-batch per
 
     python -m devicewire.jobs normalize-feed --feed DIR --topic DIR --quarantine DIR --checkpoint DIR
     python -m devicewire.jobs ingest --topic DIR --table DIR --checkpoint DIR
+    python -m devicewire.jobs backfill --captures FILE --table DIR --quarantine DIR
+    python -m devicewire.jobs take-in --feed DIR --root DIR
     python -m devicewire.jobs recent-words --field event --topic DIR --table DIR --checkpoint DIR
     python -m devicewire.jobs total-words --field event --events DIR --table DIR
     python -m devicewire.jobs publish --events DIR --topic DIR
@@ -17,6 +19,7 @@ session and runs.  Streaming jobs run until stopped, one micro-batch per
 import argparse
 import logging
 import sys
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +29,16 @@ from devicewire import schemas
 from devicewire.operators import devices
 from devicewire.operators.messages import encode
 from devicewire.operators.words import word_count
-from devicewire.session import is_folder, use_utc
+from devicewire.session import use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import with_bucket, with_day, write_partitioned
-from devicewire.sinks.topic import as_records, write_file_topic, write_kafka_topic
+from devicewire.sinks.topic import committed, write_kafka_topic
 from devicewire.sources import read_capture_files, read_topic_stream, spread
 from devicewire.sources.topic import DEFAULT_EVENTS_PER_BATCH, read_feed_stream
 from devicewire.streaming import ingest, word_counts
-from devicewire.streaming.feed import captures_stream, frames_as_feed, normalize_stream, publish_batch
+from devicewire.streaming.backfill import backfill
+from devicewire.streaming.feed import captures_stream, frames_as_feed, normalize_stream, publish_batch, publish_messages
+from devicewire.streaming.system import System
 
 log = logging.getLogger("devicewire.jobs")
 
@@ -87,6 +92,8 @@ def normalize_feed(args) -> None:
         interval=None if args.once else args.interval,
         ascii_only=not args.allow_unicode,
         echo=args.echo,
+        per_file=args.max_events_per_batch,
+        pause=args.pause,
     )
     _run(query, args.once)
 
@@ -94,8 +101,8 @@ def normalize_feed(args) -> None:
 def ingest_events(args) -> None:
     """Upsert topic messages into the keyed event table every interval."""
     spark = _session("ingest-events")
-    if args.seed and not args.catalog_table and not is_folder(spark, args.table):
-        tables.seed_event_table(spark.read.schema(schemas.EVENT_TABLE).parquet(args.seed), args.table)
+    if args.seed and not args.catalog_table and not committed(spark, args.table):
+        tables.seed_event_table(spark.read.schema(schemas.EVENT_TABLE).parquet(args.seed), args.table, args.buckets)
     query = ingest.ingest_stream(
         spark,
         _topic(spark, args),
@@ -104,10 +111,32 @@ def ingest_events(args) -> None:
         interval=None if args.once else args.interval,
         preview_rows=args.preview_rows,
         catalog_table=args.catalog_table,
+        changes=args.changes,
     )
     _run(query, args.once)
 
 
+def backfill_events(args) -> None:
+    """Add events of captured text that the event table lacks; stored rows stay."""
+    spark = _session("backfill")
+    captures = spark.read.schema(schemas.SSE_CAPTURES).parquet(args.captures)
+    backfill(spark, captures, args.table, args.quarantine, args.preview_rows)
+
+
+def take_in(args) -> None:
+    """Keep the topic, the event table and all four count tables up to date with the feed."""
+    spark = _session("take-in")
+    system = System(args.root)
+    if args.seed and not committed(spark, system.events):
+        tables.seed_event_table(spark.read.schema(schemas.EVENT_TABLE).parquet(args.seed), system.events)
+    while True:
+        feed = read_feed_stream(spark, args.feed, max_files_per_batch=args.max_files_per_batch)
+        system.take_in(spark, feed, events_per_batch=args.max_events_per_batch, preview_rows=args.preview_rows)
+        if args.once:
+            return
+        time.sleep(args.interval)
+
+
 def recent_words(args) -> None:
     """Upsert each 20-second batch's word counts of the given fields."""
     spark = _session("recent-words")
@@ -142,18 +171,12 @@ def total_words(args) -> None:
 def publish(args) -> None:
     """Publish stored event rows to the topic as flat keyless JSON messages."""
     spark = _session("publish")
-    rows = tables.read_event_store(spark, args.events)
-    position = rows.select(
-        F.lit(0).alias("p"),
-        F.monotonically_increasing_id().alias("o"),
-        F.current_timestamp().alias("ts"),
-        *schemas.EVENT_COLUMNS,
-    )
-    messages = encode(position, keep=("p", "o", "ts"))
+    rows = tables.read_event_table(spark, args.events).withColumn("ts", F.current_timestamp())
+    messages = encode(rows, keep=("coreid", "published_at", "ts"))
     if args.kafka_servers:
         write_kafka_topic(messages, args.kafka_servers, args.kafka_topic)
     else:
-        write_file_topic(as_records(messages, "p", "o", "ts"), args.topic)
+        publish_messages(spark, messages, args.topic, 0, ("published_at", "coreid"), "ts", run=uuid.uuid4().hex)
 
 
 def normalize_captures(args) -> None:
@@ -212,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--feed-kafka-servers", help="read raw events from Kafka (key: name, value: body)")
     s.add_argument("--feed-topic", default="device-feed")
     s.add_argument("--max-events-per-batch", type=int, default=DEFAULT_EVENTS_PER_BATCH,
-                   help="intake cap per batch for a Kafka feed")
+                   help="accepted events in each published batch, and intake cap per batch for a Kafka feed")
+    s.add_argument("--pause", type=float, default=0, help="seconds to wait after each full batch")
     s.add_argument("--topic", help="file topic folder to publish to")
     s.add_argument("--kafka-servers")
     s.add_argument("--kafka-topic", default="device-events")
@@ -227,10 +251,30 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True, help="event table folder, or a catalog table name with --catalog-table")
     s.add_argument("--catalog-table", action="store_true", help="upsert with MERGE into a Delta or Iceberg table")
     s.add_argument("--seed", help="Parquet rows to load first if there is no event table yet")
+    s.add_argument("--buckets", type=int, default=schemas.DEFAULT_BUCKETS, help="parts that each day of a seeded table has")
+    s.add_argument("--changes", help="folder for a log of the rows that change")
     topic_options(s)
     stream_options(s, "5 seconds")
     s.set_defaults(run=ingest_events)
 
+    s = sub.add_parser("backfill", help=backfill_events.__doc__)
+    s.add_argument("--captures", required=True, help="capture table (capture_id, source, captured_at, text)")
+    s.add_argument("--table", required=True, help="event table folder")
+    s.add_argument("--quarantine", help="folder for rejected frames and their reasons")
+    s.add_argument("--preview-rows", type=int, default=20)
+    s.set_defaults(run=backfill_events)
+
+    s = sub.add_parser("take-in", help=take_in.__doc__)
+    s.add_argument("--feed", required=True, help="folder of captured feed files (seq, received_at, event, body)")
+    s.add_argument("--root", required=True, help="folder for the topic, all tables and checkpoints")
+    s.add_argument("--seed", help="Parquet rows to load first if there is no event table yet")
+    s.add_argument("--max-files-per-batch", type=int, default=None)
+    s.add_argument("--max-events-per-batch", type=int, default=None, help="cap on events that a batch takes from the topic")
+    s.add_argument("--preview-rows", type=int, default=20)
+    s.add_argument("--interval", type=float, default=20, help="seconds between rounds")
+    s.add_argument("--once", action="store_true", help="take in what there is, then stop")
+    s.set_defaults(run=take_in)
+
     s = sub.add_parser("recent-words", help=recent_words.__doc__)
     s.add_argument("--field", action="append", required=True, choices=["event", "data"])
     s.add_argument("--table", action="append", required=True, help="count table folder, one per --field")

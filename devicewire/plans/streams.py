@@ -5,29 +5,34 @@ work folder, runs its streaming job to the end of the available input and
 returns the table the job produced.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicewire.operators.words import word_count
 from devicewire.plans.tables import prior_counts
-from devicewire.schemas import EVENT_COLUMNS, TOPIC_RECORDS
+from devicewire.schemas import DEFAULT_BUCKETS, EVENT_COLUMNS, TOPIC_RECORDS
 from devicewire.session import new_run_dir, use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import write_partitioned
 from devicewire.sinks.topic import write_file_topic
-from devicewire.sources import read_stored_events, read_topic, read_topic_stream, read_word_count_state
-from devicewire.sources.topic import read_feed_table_stream, read_topic_table_stream
+from devicewire.sources import read_sse_captures, read_stored_events, read_topic, read_topic_stream, read_word_count_state
+from devicewire.sources.topic import DEFAULT_EVENTS_PER_BATCH, read_feed_table_stream, read_topic_table_stream
 from devicewire.streaming import ingest, word_counts
-from devicewire.streaming.feed import normalize_stream
+from devicewire.streaming.backfill import backfill
+from devicewire.streaming.feed import normalize_stream, paced_intake
+from devicewire.streaming.system import System
 
 # Default cap on topic records taken per ingest batch.
 DEFAULT_RECORDS_PER_BATCH = 1000
 
 
-def _ingest_into_seeded_table(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+def _ingest_into_seeded_table(spark: SparkSession, data_dir: str, job: str, buckets: int = 1) -> tuple[str, str]:
+    """A run folder and its event table, with each day in ``buckets`` parts: one is enough for small days."""
     run = new_run_dir(spark, job)
     table = f"{run}/event_table"
-    tables.seed_event_table(read_stored_events(spark, data_dir), table)
+    tables.seed_event_table(read_stored_events(spark, data_dir), table, buckets)
     return run, table
 
 
@@ -113,6 +118,68 @@ def feed_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_event_table(spark, table)
 
 
+def event_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest of the topic inserts into the event table and updates there.
+
+    Applied to the table as it stood before, these rows give the table after.
+    """
+    run, table = _ingest_into_seeded_table(spark, data_dir, "event_table_changes")
+    changes = f"{run}/changes"
+    ingest.ingest_stream(
+        spark, read_topic_table_stream(spark, data_dir), table, f"{run}/checkpoint", interval=None, preview_rows=0, changes=changes
+    ).awaitTermination()
+    return tables.net_changes(spark, changes)
+
+
+def ingest_by_day_and_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after the ingest, with the part of each row and whether the ingest rewrote it."""
+    run, table = _ingest_into_seeded_table(spark, data_dir, "ingest_by_day_and_bucket", DEFAULT_BUCKETS)
+    parts = f"{run}/parts"
+    ingest.ingest_stream(
+        spark, read_topic_table_stream(spark, data_dir), table, f"{run}/checkpoint", interval=None, preview_rows=0, parts=parts
+    ).awaitTermination()
+    rewritten = spark.read.parquet(parts).selectExpr("day of_day", "bucket of_bucket", "true rewritten").distinct()
+    here = F.col("day").eqNullSafe(F.col("of_day")) & (F.col("bucket") == F.col("of_bucket"))
+    return tables.read_event_store(spark, table).join(rewritten, here, "left").select(
+        *EVENT_COLUMNS, "day", "bucket", F.coalesce("rewritten", F.lit(False)).alias("rewritten")
+    )
+
+
+def backfill_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table with the events of captured text that it lacked; stored rows stay as they are."""
+    use_utc(spark)
+    run, table = _ingest_into_seeded_table(spark, data_dir, "backfill_event_table")
+    backfill(spark, read_sse_captures(spark, data_dir), table, f"{run}/quarantine")
+    return tables.read_event_table(spark, table)
+
+
+def paced_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each published batch of 1,000 accepted events took from the feed."""
+    use_utc(spark)
+    run = new_run_dir(spark, "paced_feed_publish")
+    normalize_stream(
+        spark, read_feed_table_stream(spark, data_dir), f"{run}/checkpoint", topic=f"{run}/topic",
+        per_file=DEFAULT_EVENTS_PER_BATCH, paced_log=f"{run}/intake",
+    ).awaitTermination()
+    return paced_intake(spark, f"{run}/intake")
+
+
+def feed_to_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four word-count tables after the whole system has taken in the feed."""
+    use_utc(spark)
+    run, table = _ingest_into_seeded_table(spark, data_dir, "feed_to_count_tables", DEFAULT_BUCKETS)
+    state = read_word_count_state(spark, data_dir)
+    system = System(run, event_table=table)
+    for name, path in system.count_tables.items():
+        tables.seed_count_table(prior_counts(state, name, "word"), path)
+    system.take_in(spark, read_feed_table_stream(spark, data_dir), preview_rows=0)
+    parts = [
+        tables.read_counts(spark, path).select(F.lit(name).alias("counts_table"), "word", "count")
+        for name, path in system.count_tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _recent_words(spark: SparkSession, data_dir: str, job: str, fields: dict[str, str]) -> dict[str, str]:
     """Run the recent-words job for ``fields`` (field -> count table name)."""
     run = new_run_dir(spark, job)

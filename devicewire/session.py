@@ -67,6 +67,12 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create the empty file ``path``; False when it exists already."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.createNewFile(hadoop_path))
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies in folder ``path``; none when it does not exist."""
     hadoop_path, fs = _filesystem(spark, path)

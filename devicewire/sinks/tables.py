@@ -10,8 +10,9 @@ Event table.  Rows carry the topic position of the message that wrote
 them (``source_timestamp, source_partition, source_offset``; null for rows
 loaded from elsewhere).  A merge keeps, per key, the row with the greatest
 position, so applying the same batch twice or applying batches out of order
-gives the same table.  The table is partitioned by day of publish time;
-``published_at`` is part of the key, so an update never moves a row.
+gives the same table.  The table is kept in parts, one for each day of publish
+time and hash bucket of the device; both follow from the key, so an update never
+moves a row, and a late message rewrites one bucket of one day.
 
 Count tables.  Rows are ``word, count, last_window_start, batch_id, run`` in
 hash buckets of the word.  ``batch_id`` and ``run`` record the last stream batch
@@ -23,9 +24,10 @@ with ``MERGE INTO`` instead.
 """
 
 import logging
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +36,7 @@ from devicewire.operators.upsert import upsert_rows
 from devicewire.schemas import DEFAULT_BUCKETS, EVENT_COLUMNS, EVENT_KEY, EVENT_TABLE
 from devicewire.session import ensure_folder, subfolders
 from devicewire.sinks.layout import bucket_of
-from devicewire.sinks.topic import stream_id
+from devicewire.sinks.topic import stream_id, write_batch_once
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +52,10 @@ EVENT_STORE = T.StructType(
     ]
 )
 
+#: What the files hold: the table and the bucket of each row.
+_EVENT_FILES = T.StructType([*EVENT_STORE.fields, T.StructField("bucket", T.IntegerType())])
+EVENT_PARTS = ("day", "bucket")
+
 COUNT_STORE = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -66,12 +72,12 @@ COUNT_STORE = T.StructType([
 # writing one small file for every value it happens to hold.
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
     (
-        df.hint("rebalance", partition)
+        df.hint("rebalance", *partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*partition)
         .parquet(path)
     )
 
@@ -100,19 +106,38 @@ def _touched(df: DataFrame, partition: str) -> list:
 # ---------------------------------------------------------------- event table
 
 
-def seed_event_table(rows: DataFrame, path: str) -> None:
-    """Create the event table at ``path`` from rows with the event columns."""
-    store = rows.select(
+def seed_event_table(rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create the event table at ``path`` from rows with the event columns.
+
+    Each day is kept in ``buckets`` parts; a table keeps the number that it was
+    made with.
+    """
+    store = _without_source(rows, buckets)
+    store.hint("rebalance", *EVENT_PARTS).write.mode("overwrite").partitionBy(*EVENT_PARTS).parquet(path)
+    ensure_folder(rows.sparkSession, f"{path}/_buckets/{buckets}")
+
+
+def _event_buckets(spark: SparkSession, path: str) -> int:
+    """The bucket count noted at the table's first write; a new table gets the default."""
+    noted = subfolders(spark, f"{path}/_buckets")
+    if not noted:
+        ensure_folder(spark, f"{path}/_buckets/{DEFAULT_BUCKETS}")
+    return int(noted[0]) if noted else DEFAULT_BUCKETS
+
+
+def _without_source(rows: DataFrame, buckets: int) -> DataFrame:
+    """Event rows as the table's files hold them, for rows that no message wrote."""
+    return rows.select(
         *EVENT_COLUMNS,
         *[F.lit(None).cast(EVENT_STORE[c].dataType).alias(c) for c in SOURCE_COLUMNS],
         publish_day(F.col("published_at")).alias("day"),
+        bucket_of("coreid", buckets).alias("bucket"),
     )
-    store.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
-    """The event table with its source positions and day."""
-    return _read_or_empty(spark, EVENT_STORE, path)
+    """The event table with its source positions, day and bucket."""
+    return _read_or_empty(spark, _EVENT_FILES, path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -120,6 +145,23 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return read_event_store(spark, path).select(*EVENT_COLUMNS)
 
 
+def _parts_of(rows: DataFrame) -> list[Row]:
+    """The parts that rows of the event table lie in: at most days times buckets."""
+    return rows.select(*EVENT_PARTS).distinct().collect()
+
+
+def _in_parts(parts: list[Row]) -> Column:
+    """A partition filter for ``parts``; days with the same buckets share a term."""
+    buckets: dict = {}
+    for p in parts:
+        buckets.setdefault(p.day, set()).add(p.bucket)
+    days: dict = {}
+    for day, of_day in buckets.items():
+        days.setdefault(frozenset(of_day), []).append(day)
+    terms = [_partition_filter("day", of) & F.col("bucket").isin(sorted(b)) for b, of in days.items()]
+    return reduce(lambda a, b: a | b, terms)
+
+
 def event_updates(latest: DataFrame) -> DataFrame:
     """Decoded messages as event-table rows carrying their topic position.
 
@@ -135,31 +177,82 @@ def event_updates(latest: DataFrame) -> DataFrame:
     )
 
 
-def merge_event_updates(spark: SparkSession, updates: DataFrame, path: str) -> int:
-    """Merge :func:`event_updates` rows into the table; returns days touched.
+def merge_event_updates(
+    spark: SparkSession, updates: DataFrame, path: str, changes: str | None = None, batch_id: int = 0
+) -> list[Row]:
+    """Merge :func:`event_updates` rows into the table; returns the parts rewritten.
 
     ``updates`` may hold several rows per key.  Per key the row with the
     greatest source position wins; rows without a position lose to any
     message.  The winner is a ``max`` over a struct, combined map-side, so
     the merge is one shuffle however often a key repeats.  An empty update is
     a no-op.
+
+    With ``changes`` the rows that get other values are logged there before the
+    table changes, once per batch id (see :func:`net_changes`).
     """
-    days = _touched(updates, "day")
-    if not days:
-        return 0
-    old = read_event_store(spark, path).where(_partition_filter("day", days))
+    updates = updates.withColumn("bucket", bucket_of("coreid", _event_buckets(spark, path)))
+    parts = _parts_of(updates)
+    if not parts:
+        return []
+    old = read_event_store(spark, path).where(_in_parts(parts))
     has_source = F.col("source_timestamp").isNotNull()
-    winner = F.max(
-        F.struct(has_source.alias("h"), *SOURCE_COLUMNS, "data", "event", "ttl")
-    ).alias("w")
-    merged = (
-        old.unionByName(updates)
-        .groupBy(*EVENT_KEY, "day")
-        .agg(winner)
-        .select(*EVENT_KEY, "w.data", "w.event", "w.ttl", *[f"w.{c}" for c in SOURCE_COLUMNS], "day")
+    values = F.struct("data", "event", "ttl")
+    winner = [F.max(F.struct(has_source.alias("h"), *SOURCE_COLUMNS, "data", "event", "ttl")).alias("w")]
+    if changes:
+        old, updates = old.withColumn("stored", F.lit(True)), updates.withColumn("stored", F.lit(False))
+        winner.append(F.max(F.when(F.col("stored"), values)).alias("before"))
+    merged = old.unionByName(updates).groupBy(*EVENT_KEY, *EVENT_PARTS).agg(*winner)
+    rows = merged.select(*EVENT_KEY, "w.data", "w.event", "w.ttl", *[f"w.{c}" for c in SOURCE_COLUMNS], *EVENT_PARTS)
+    if not changes:
+        _overwrite_partitions(rows, path, *EVENT_PARTS)
+        return parts
+    merged.persist()
+    try:
+        after = F.struct("w.data", "w.event", "w.ttl")
+        changed = merged.where(~F.col("before").eqNullSafe(after)).select(
+            *EVENT_KEY, "before", after.alias("after"), F.current_timestamp().alias("written_at")
+        )
+        write_batch_once(changed, changes, batch_id)
+        _overwrite_partitions(rows, path, *EVENT_PARTS)
+    finally:
+        merged.unpersist()
+    return parts
+
+
+def net_changes(spark: SparkSession, changes: str) -> DataFrame:
+    """What all batches logged at ``changes`` did to the event table, one row per key.
+
+    ``change`` is insert or update; ``old_*`` and ``new_*`` are the values
+    before the first and after the last batch.  A row that ends as it began is
+    no change.
+    """
+    order = F.struct("written_at", "batch")
+    net = spark.read.parquet(changes).groupBy(*EVENT_KEY).agg(
+        F.min_by(F.struct("before"), order)["before"].alias("old"), F.max_by("after", order).alias("new")
+    )
+    values = ("data", "event", "ttl")
+    return net.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *EVENT_KEY, F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        *[F.col(f"old.{c}").alias(f"old_{c}") for c in values], *[F.col(f"new.{c}").alias(f"new_{c}") for c in values],
     )
-    _overwrite_partitions(merged, path, "day")
-    return len(days)
+
+
+def add_missing_events(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the event rows (one per key) whose key the table lacks.
+
+    Files are only added: no stored row is rewritten, and a second run adds
+    nothing.
+    """
+    new = _without_source(rows, _event_buckets(spark, path)).persist()
+    try:
+        parts = _parts_of(new)
+        if parts:
+            stored = read_event_store(spark, path).where(_in_parts(parts)).select(*EVENT_KEY)
+            missing = new.join(stored, list(EVENT_KEY), "left_anti").select(*_EVENT_FILES.fieldNames())
+            missing.hint("rebalance", *EVENT_PARTS).write.mode("append").partitionBy(*EVENT_PARTS).parquet(path)
+    finally:
+        new.unpersist()
 
 
 def merge_into_catalog_table(updates: DataFrame, table: str) -> None:

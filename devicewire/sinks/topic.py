@@ -62,7 +62,9 @@ def stream_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int, run: str | None = None) -> bool:
+def write_batch_once(
+    df: DataFrame, path: str, batch_id: int, run: str | None = None, *, part: str | None = None, split_by: str | None = None
+) -> bool:
     """Write one batch's rows to ``path/run=<run>/batch=<id>`` exactly once.
 
     ``run`` tells apart the runs that number batches from 0; by default it is
@@ -71,14 +73,16 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, run: str | None =
     nothing, so readers never see its rows twice; a write cut off before its
     commit left no marker and is redone.  This relies on the committer's
     ``_SUCCESS`` marker, which Hadoop writes by default
-    (``mapreduce.fileoutputcommitter.marksuccessfuljobs``).  Returns whether
-    it wrote.
+    (``mapreduce.fileoutputcommitter.marksuccessfuljobs``).  ``part`` names a
+    part of the batch that is written alone, ``split_by`` a column that gets a
+    folder for each value.  Returns whether it wrote.
     """
     run = run or stream_id(df.sparkSession) or "once"
-    folder = f"{path}/run={run}/batch={batch_id}"
+    folder = "/".join([path, f"run={run}", f"batch={batch_id}", *([part] if part else [])])
     if committed(df.sparkSession, folder):
         return False
-    df.write.mode("overwrite").parquet(folder)
+    out = df.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else df.write
+    out.mode("overwrite").parquet(folder)
     return True
 
 

@@ -1,20 +1,5 @@
 -- The event table after every topic message was upserted by key; the latest message wins.
-WITH rec AS (
-  SELECT DISTINCT "partition", "offset", "timestamp", value FROM topic_messages),
-msg AS (
-  SELECT "partition", "offset", "timestamp", j
-  FROM (SELECT *, try_cast(decode(value) AS JSON) AS j FROM rec)
-  WHERE json_type(j) = 'OBJECT'),
-fields AS (
-  SELECT "partition", "offset", "timestamp",
-    CASE json_type(j, '$.coreid') WHEN 'VARCHAR' THEN j->>'$.coreid' WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.coreid')::VARCHAR END AS coreid,
-    CASE json_type(j, '$.published_at') WHEN 'VARCHAR' THEN j->>'$.published_at' WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.published_at')::VARCHAR END AS published_at,
-    CASE json_type(j, '$.data') WHEN 'VARCHAR' THEN j->>'$.data' WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.data')::VARCHAR END AS data,
-    CASE json_type(j, '$.event') WHEN 'VARCHAR' THEN j->>'$.event' WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.event')::VARCHAR END AS event,
-    CASE WHEN json_type(j, '$.ttl') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(j, '$.ttl')::VARCHAR AS BIGINT) END AS ttl,
-    json_type(j, '$.event') = 'VARCHAR' AS event_is_text,
-    json_type(j, '$.data') = 'VARCHAR' AS data_is_text
-  FROM msg)
+-- with decoded_messages
 , latest AS (
   SELECT coreid, published_at, data, event, ttl FROM fields
   WHERE coreid IS NOT NULL AND published_at IS NOT NULL

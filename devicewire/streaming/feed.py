@@ -2,15 +2,18 @@
 
 Each micro-batch of the feed is validated once (cached); rejected rows go to
 a quarantine table with their reason, accepted rows are published to the
-topic as flat keyless JSON messages.  A message's topic offset is its
-capture position (``seq``) and its timestamp the time the event arrived, so the
-capture order decides which message of a key is later, however the feed is cut
-into batches.  On a file topic every batch writes one folder named by its
-stream and batch id, and a replayed batch writes nothing, so downstream readers
-see each message once.
+topic as flat keyless JSON messages.  On a file topic messages are numbered in
+capture order (``seq``) and carry the time their event arrived, so the capture
+order decides which message of a key is later.  Every batch writes one folder
+named by its stream and batch id, and a replayed batch writes nothing, so
+downstream readers see each message once.
+
+Publishing can be paced as the feed's own producer does it: a paced batch ends
+with its 1,000th accepted event, however the feed is cut into files.
 """
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicewire.operators import feed as ops
 from devicewire.operators.messages import encode
-from devicewire.sinks.topic import as_records, write_batch_once, write_kafka_topic
+from devicewire.sinks import positions
+from devicewire.sinks.topic import as_records, stream_id, write_batch_once, write_kafka_topic
 from devicewire.sources.sse import frames_of_captures
 from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
@@ -31,6 +35,38 @@ def _echo_rows(rows) -> None:
         print(row.value)
 
 
+def publish_messages(
+    spark: SparkSession, messages: DataFrame, topic: str, batch_id: int, order: tuple[str, ...], timestamp: str,
+    run: str | None = None, per_file: int | None = None, pause: float = 0,
+) -> int:
+    """Append one batch of rows with a JSON ``value`` to a file topic, once.
+
+    Messages are numbered in the given order after those of the writer's
+    earlier batches (see :mod:`devicewire.sinks.positions`).  With ``per_file``
+    the offsets are cut into files of so many messages, so that a reader taking
+    one file at a time gets no more; ``pause`` seconds pass after each full one.
+    Returns the first offset.
+    """
+    run = run or stream_id(spark) or "once"
+    ordered = positions.in_order(messages, *order).persist()
+    try:
+        total = ordered.count()
+        partition, first = positions.reserve(spark, topic, run, batch_id, total)
+        numbered = positions.with_place(ordered).withColumn("p", F.lit(partition)).withColumn("o", F.col("place") + first)
+        records = as_records(numbered, "p", "o", timestamp)
+        piece = F.expr(f"offset div {per_file}") if per_file else F.lit(0)
+        if not pause or not per_file:
+            write_batch_once(records.withColumn("piece", piece), topic, batch_id, run, split_by="piece")
+            return first
+        for k in range(first // per_file, -(-(first + total) // per_file)):
+            wrote = write_batch_once(records.where(piece == k), topic, batch_id, run, part=f"piece={k}")
+            if wrote and first + total >= (k + 1) * per_file:
+                time.sleep(pause)
+        return first
+    finally:
+        ordered.unpersist()
+
+
 def publish_batch(
     spark: SparkSession,
     feed: DataFrame,
@@ -42,14 +78,17 @@ def publish_batch(
     kafka_topic: str | None = None,
     ascii_only: bool = True,
     echo: bool = False,
-    partition: int = 0,
     run: str | None = None,
+    per_file: int | None = None,
+    pause: float = 0,
+    paced_log: str | None = None,
 ) -> None:
     """Validate one batch of feed rows, quarantine rejects, publish the rest.
 
-    Messages go to topic ``partition`` at offset ``seq``; every accepted row is
-    published, also when rows repeat.  ``run`` names a run outside of a stream
-    (see :func:`devicewire.sinks.topic.write_batch_once`).
+    Every accepted row is published, also when rows repeat.  ``run`` names a run
+    outside of a stream (see :func:`devicewire.sinks.topic.write_batch_once`).
+    On a file topic ``per_file`` messages make a paced batch (see
+    :func:`publish_messages`), and ``paced_log`` keeps what each took in.
     """
     rows = spread(feed.select("seq", "received_at", "event", "body"))
     # Cache the verdicts, keeping bodies only where a reject needs them.
@@ -66,14 +105,41 @@ def publish_batch(
             messages.foreachPartition(_echo_rows)
         if kafka_servers:
             write_kafka_topic(messages, kafka_servers, kafka_topic)
-        else:
-            # The arrival time orders messages of different batches as the feed did.
-            records = as_records(messages.withColumn("p", F.lit(partition)), "p", "seq", "received_at")
-            write_batch_once(records.sortWithinPartitions("partition", "offset"), topic, batch_id, run)
+            return
+        first = publish_messages(spark, messages, topic, batch_id, ("seq", "received_at"), "received_at", run, per_file, pause)
+        if paced_log:
+            kept = validated.select("seq", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
+            skipped = rows.where("coalesce(length(body), 0) = 0").select("seq", F.lit("skipped").alias("outcome"))
+            log_paced_intake(kept.unionAll(skipped), first, per_file, paced_log, batch_id, run)
     finally:
         validated.unpersist()
 
 
+def log_paced_intake(rows: DataFrame, published: int, per_batch: int, log: str, batch_id: int, run: str | None) -> None:
+    """Add what each paced batch takes of the feed rows ``seq, outcome`` to table ``log``.
+
+    A paced batch ends with its last accepted row; ``published`` rows were
+    accepted before these.  A batch that two stream batches fill has two rows:
+    see :func:`paced_intake`.
+    """
+    ordered = positions.in_order(rows, "seq").persist()
+    try:
+        numbered = positions.with_count_before(ordered, F.col("outcome") == "accepted")
+        batch = F.expr(f"(before + {published}) div {per_batch} + 1").alias("paced_batch")
+        each = [F.count_if(F.col("outcome") == o).alias(o) for o in ("accepted", "rejected", "skipped")]
+        write_batch_once(
+            numbered.groupBy(batch).agg(*each, F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")), log, batch_id, run
+        )
+    finally:
+        ordered.unpersist()
+
+
+def paced_intake(spark: SparkSession, log: str) -> DataFrame:
+    """One row per paced batch: ``batch, accepted, rejected, skipped, first_seq, last_seq``."""
+    counts = [F.sum(c).alias(c) for c in ("accepted", "rejected", "skipped")]
+    return spark.read.parquet(log).groupBy(F.col("paced_batch").alias("batch")).agg(*counts, F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+
+
 def normalize_stream(
     spark: SparkSession,
     feed: DataFrame,
@@ -86,8 +152,14 @@ def normalize_stream(
     interval: str | None = None,
     ascii_only: bool = True,
     echo: bool = False,
+    per_file: int | None = None,
+    pause: float = 0,
+    paced_log: str | None = None,
 ) -> StreamingQuery:
-    """Start the feed-to-topic job over a streaming feed DataFrame."""
+    """Start the feed-to-topic job over a streaming feed DataFrame.
+
+    See :func:`publish_batch` for pacing.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         publish_batch(
@@ -100,6 +172,9 @@ def normalize_stream(
             kafka_topic=kafka_topic,
             ascii_only=ascii_only,
             echo=echo,
+            per_file=per_file,
+            pause=pause,
+            paced_log=paced_log,
         )
         log.info("feed batch %d published", batch_id)
 
@@ -109,11 +184,11 @@ def normalize_stream(
 def frames_as_feed(captures: DataFrame) -> DataFrame:
     """Frames of capture rows as feed rows ``seq, received_at, event, body``.
 
-    A frame arrives at its capture time; ``seq`` numbers the frames of one
-    publishing batch uniquely (``monotonically_increasing_id``), which with
-    the batch id as topic partition gives every frame its own position.
+    A frame arrives at its capture time; ``seq`` follows the order of capture
+    time, capture and frame within one publishing batch.
     """
-    frames = frames_of_captures(captures.select("capture_id", "captured_at", "text"), keep=("captured_at",))
+    ordered = captures.select("capture_id", "captured_at", "text").repartitionByRange("captured_at", "capture_id")
+    frames = frames_of_captures(ordered.sortWithinPartitions("captured_at", "capture_id"), keep=("captured_at",))
     return frames.select(
         F.monotonically_increasing_id().alias("seq"),
         F.col("captured_at").alias("received_at"),
@@ -144,7 +219,6 @@ def captures_stream(
             quarantine=quarantine,
             kafka_servers=kafka_servers,
             kafka_topic=kafka_topic,
-            partition=batch_id,
         )
 
     return start(captures.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
