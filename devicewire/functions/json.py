@@ -30,24 +30,24 @@ KIND_NAMES = (
 
 
 def _parse_in_array(text: Column) -> Column:
-    """VARIANT of the array ``[text, 0]``.
+    """VARIANT of the array ``[text, hash of text]``.
 
     The parser ignores what follows a complete value.  Inside an array any such
-    rest either breaks the array or adds elements to it.
+    rest either breaks the array or moves the hash from the second place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _only_object(array: Column) -> Column:
-    """The first element of :func:`_parse_in_array` if it is an object and only 0 follows."""
-    one = F.try_variant_get(array, "$[1]", "string").eqNullSafe(F.lit("0")) & F.try_variant_get(array, "$[2]", "variant").isNull()
+def _only_object(array: Column, text: Column) -> Column:
+    """The first element of :func:`_parse_in_array` if it is an object and only the hash follows."""
+    one = F.try_variant_get(array, "$[1]", "string").eqNullSafe(F.xxhash64(text).cast("string"))
     first = F.try_variant_get(array, "$[0]", "variant")
     return F.when(one & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one JSON object and nothing else, else null."""
-    return _only_object(_parse_in_array(text))
+    return _only_object(_parse_in_array(text), text)
 
 
 def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", obj_name: str = "_obj") -> DataFrame:
@@ -62,7 +62,7 @@ def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", ob
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.struct(text.alias(text_name), _parse_in_array(text).alias("_array"))
     parsed = df.select("*", F.inline(F.array(parsed)))
-    return parsed.select("*", F.inline(F.array(F.struct(_only_object(F.col("_array")).alias(obj_name))))).drop("_array")
+    return parsed.select("*", F.inline(F.array(F.struct(_only_object(F.col("_array"), F.col(text_name)).alias(obj_name))))).drop("_array")
 
 
 def field_value(obj: Column, name: str) -> Column:
@@ -98,8 +98,11 @@ def field_text(obj: Column, text: Column, name: str, kind: Column | None = None)
     ``kind`` may pass an already computed :func:`field_kind`.
     """
     kind = field_kind(obj, name) if kind is None else kind
+    shortened = F.get_json_object(text, f"$.{name}")  # a number beyond DOUBLE reads Infinity there
     return (
         F.when(kind == "string", F.try_variant_get(obj, f"$.{name}", "string"))
         .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
-        .otherwise(F.get_json_object(text, f"$.{name}"))
+        .when(shortened == '"Infinity"', F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1))
+        .when(shortened == '"-Infinity"', F.regexp_extract(text, rf'"{name}"\s*:\s*(-[0-9][0-9.eE+-]*)', 1))
+        .otherwise(shortened)
     )

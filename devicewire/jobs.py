@@ -153,6 +153,7 @@ def recent_words(args) -> None:
         args.checkpoint,
         interval=None if args.once else args.interval,
         preview_rows=args.preview_rows,
+        memory=args.memory or f"{args.checkpoint.rstrip('/')}-seen",
     )
     _run(query, args.once)
 
@@ -279,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--field", action="append", required=True, choices=["event", "data"])
     s.add_argument("--table", action="append", required=True, help="count table folder, one per --field")
     s.add_argument("--report", help="folder for records lacking the field")
+    s.add_argument("--memory", help="folder that notes the records taken in (default: beside the checkpoint)")
     s.add_argument("--buckets", type=int, default=schemas.DEFAULT_BUCKETS, help="hash buckets of a new count table")
     topic_options(s)
     stream_options(s, "20 seconds")

@@ -4,7 +4,7 @@ A reading is numeric when ``data`` is an optional minus sign, digits and an
 optional dot with digits, nothing else; its value is that decimal as DOUBLE.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicewire.functions.time import parse_stored_time
@@ -76,3 +76,42 @@ def approx_quantiles(stored: DataFrame, accuracy: int = 10000) -> DataFrame:
     return df.groupBy("event").agg(F.count(F.lit(1)).alias("readings"), q.alias("q")).select(
         "event", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
+
+
+_DAY = 86_400_000_000  # microseconds
+
+
+def daily_time_weighted(stored: DataFrame) -> DataFrame:
+    """Daily mean of each device's readings per event name, weighted by how long each held.
+
+    A reading holds until the next one of its device and event name; the last
+    holds for no time.  Returns ``coreid, event, day, held_seconds, mean_value``
+    for days with held time.
+
+    Readings are first added up within hours.  Only the last reading of an hour
+    reaches on to the next hour with readings, so a device that sends most of
+    all rows is one row an hour when its hours are put in order.
+    """
+    t, hour = F.col("t"), ["coreid", "event", "hour"]
+    timed = numeric(stored.select("coreid", "event", "data", "published_at")).select(
+        "coreid", "event", F.unix_micros(parse_stored_time(F.col("published_at"))).alias("t"), "value"
+    ).where(t.isNotNull()).withColumn("hour", F.floor(t / 3_600_000_000))
+    held = F.lead("t").over(Window.partitionBy(*hour).orderBy("t", "value")) - t
+    hours = timed.withColumn("held", F.coalesce(held, F.lit(0))).groupBy(*hour).agg(
+        F.min("t").alias("first"), F.max(F.struct("t", "value")).alias("last"), F.sum(F.col("value") * F.col("held")).alias("area")
+    )
+    following = F.lead("first").over(Window.partitionBy("coreid", "event").orderBy("hour"))
+    hours = hours.select("coreid", "event", "first", "last", "area", F.coalesce(following, "last.t").alias("until"))
+    day = lambda c: F.floor(F.col(c) / _DAY)
+    within = hours.select("coreid", "event", day("first").alias("day"), (F.col("last.t") - F.col("first")).alias("held"), "area")
+    across = hours.select("coreid", "event", "last", "until", F.explode(F.sequence(day("last.t"), day("until"))).alias("day"))
+    part = F.least("until", (F.col("day") + 1) * _DAY) - F.greatest("last.t", F.col("day") * _DAY)
+    across = across.select("coreid", "event", "day", part.alias("held"), (part * F.col("last.value")).alias("area"))
+    return (
+        within.unionAll(across).groupBy("coreid", "event", "day").agg(F.sum("held").alias("held"), F.sum("area").alias("area"))
+        .where("held > 0")
+        .select(
+            "coreid", "event", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+            (F.col("held") / 1e6).alias("held_seconds"), (F.col("area") / F.col("held")).alias("mean_value"),
+        )
+    )

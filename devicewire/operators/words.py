@@ -144,3 +144,27 @@ def both_word_counts(
     arrays = [tag_words(t, col) for t, col in parts.items()]
     exploded = df.select(F.explode(F.concat(*arrays)).alias("w")).select("w.*")
     return exploded.groupBy(tag, word).agg(F.count(F.lit(1)).alias("count"))
+
+
+def trending(records: DataFrame, field: str, word: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each arrival hour whose share of all words rose most.
+
+    A word's share is compared with its share over all earlier hours together.
+    Columns ``hour, rank, <word>, count, share, earlier_share``; the empty word
+    is left out, and ties go to the smaller word.
+    """
+    counts = window_word_counts(records, field, word, "1 hour").where(F.col(word) != "").withColumnRenamed("window_start", "hour")
+    before = lambda w: w.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    # One row an hour: the only window that all rows share.
+    hours = counts.groupBy("hour").agg(F.sum("count").alias("all"))
+    hours = hours.withColumn("all_before", F.sum("all").over(before(Window.partitionBy(F.lit(0)))))
+    words_before = F.coalesce(F.sum("count").over(before(Window.partitionBy(word))), F.lit(0))
+    rows = counts.withColumn("before", words_before).join(hours, "hour").where("all_before > 0")
+    # Within an hour both totals are the same for all words, so whole numbers order the rises exactly.
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    rise = whole("count") * whole("all_before") - whole("before") * whole("all")
+    place = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("rise").desc(), word))
+    return rows.withColumn("rise", rise).where("rise > 0").withColumn("rank", place).where(F.col("rank") <= k).select(
+        "hour", "rank", word, "count",
+        (F.col("count") / F.col("all")).alias("share"), (F.col("before") / F.col("all_before")).alias("earlier_share"),
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from devicewire.operators import feed as ops
-from devicewire.session import use_utc
+from devicewire.operators import measurements
+from devicewire.session import new_run_dir, use_utc
 from devicewire.sources import frames_of_captures, read_feed, read_sse_captures, spread
 
 
@@ -87,3 +88,12 @@ def sse_capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = sse_frame_scan(spark, data_dir)
     return ops.rejected_rows(ops.validate(frames), keep=("capture_id", "frame", "event", "body"))
 
+
+
+def feed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements inside the readings of accepted feed rows, written as a table."""
+    use_utc(spark)
+    validated = ops.validate(spread(read_feed(spark, data_dir).select("seq", "event", "body")))
+    path = f"{new_run_dir(spark, 'feed_measurements')}/measurements"
+    measurements.feed_measurements(validated.where("reject_reason is null")).write.parquet(path)
+    return spark.read.parquet(path)

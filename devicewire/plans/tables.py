@@ -86,6 +86,12 @@ def numeric_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.per_device_event(read_stored_events(spark, data_dir))
 
 
+def daily_time_weighted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean of each device's readings per event name, weighted by how long each held."""
+    use_utc(spark)
+    return readings.daily_time_weighted(read_stored_events(spark, data_dir))
+
+
 def hourly_reading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of numeric readings per event name."""
     use_utc(spark)

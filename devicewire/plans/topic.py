@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from devicewire.operators import messages as msg
 from devicewire.operators import words
-from devicewire.session import use_utc
+from devicewire.operators.history import event_history
+from devicewire.session import new_run_dir, use_utc
 from devicewire.sources import read_stored_events, read_topic, spread
 
 
@@ -87,3 +88,19 @@ def word_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         (t - s).alias("difference"),
     )
 
+
+
+def trending_data_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten data words of each arrival hour whose share of all words rose most."""
+    use_utc(spark)
+    return words.trending(read_topic(spark, data_dir), "data", "data_word")
+
+
+def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each row of the event table has had, with the time it held.
+
+    The history is written as a table before it is returned.
+    """
+    path = f"{new_run_dir(spark, 'event_table_history')}/history"
+    event_history(read_stored_events(spark, data_dir), msg.keyed_messages(read_topic(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)

@@ -72,7 +72,8 @@ COUNT_STORE = T.StructType([
 # writing one small file for every value it happens to hold.
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows of."""
     (
         df.hint("rebalance", *partition)
         .write.mode("overwrite")
@@ -88,7 +89,7 @@ def _partition_filter(column: str, values: list) -> Column:
     return cond | F.col(column).isNull() if None in values else cond
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty one when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -137,7 +138,7 @@ def _without_source(rows: DataFrame, buckets: int) -> DataFrame:
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
     """The event table with its source positions, day and bucket."""
-    return _read_or_empty(spark, _EVENT_FILES, path)
+    return read_or_empty(spark, _EVENT_FILES, path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -205,7 +206,7 @@ def merge_event_updates(
     merged = old.unionByName(updates).groupBy(*EVENT_KEY, *EVENT_PARTS).agg(*winner)
     rows = merged.select(*EVENT_KEY, "w.data", "w.event", "w.ttl", *[f"w.{c}" for c in SOURCE_COLUMNS], *EVENT_PARTS)
     if not changes:
-        _overwrite_partitions(rows, path, *EVENT_PARTS)
+        overwrite_partitions(rows, path, *EVENT_PARTS)
         return parts
     merged.persist()
     try:
@@ -214,7 +215,7 @@ def merge_event_updates(
             *EVENT_KEY, "before", after.alias("after"), F.current_timestamp().alias("written_at")
         )
         write_batch_once(changed, changes, batch_id)
-        _overwrite_partitions(rows, path, *EVENT_PARTS)
+        overwrite_partitions(rows, path, *EVENT_PARTS)
     finally:
         merged.unpersist()
     return parts
@@ -321,7 +322,7 @@ def seed_count_table(prior: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
 
 def read_count_store(spark: SparkSession, path: str) -> DataFrame:
     """A count table with its last window, batch and bucket columns."""
-    return _read_or_empty(spark, COUNT_STORE, path)
+    return read_or_empty(spark, COUNT_STORE, path)
 
 
 def read_counts(spark: SparkSession, path: str, word: str = "word") -> DataFrame:
@@ -375,7 +376,7 @@ def merge_window_counts(
             F.when(take_new | add, F.lit(run)).otherwise(F.col("run")).alias("run"),
             "bucket",
         )
-        _overwrite_partitions(merged, path, "bucket")
+        overwrite_partitions(merged, path, "bucket")
         return len(touched)
     finally:
         new.unpersist()
@@ -402,7 +403,7 @@ def replace_counts(
             F.when(~fresh_row, F.col("run")).alias("run"),
             "bucket",
         )
-        _overwrite_partitions(merged, path, "bucket")
+        overwrite_partitions(merged, path, "bucket")
         return len(touched)
     finally:
         new.unpersist()
@@ -425,8 +426,8 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         touched = _touched(cached, partition)
         if not touched:
             return 0
-        old = _read_or_empty(spark, cached.schema, path).where(_partition_filter(partition, touched))
-        _overwrite_partitions(upsert_rows(old, cached, keys), path, partition)
+        old = read_or_empty(spark, cached.schema, path).where(_partition_filter(partition, touched))
+        overwrite_partitions(upsert_rows(old, cached, keys), path, partition)
         return len(touched)
     finally:
         cached.unpersist()

@@ -52,7 +52,7 @@ class System:
         )
         targets = [RecentWordsTarget(f, tables_of[f"recent_{f}_words"], f"{root}/missing_{f}") for f in FIELDS]
         recent = recent_words_stream(
-            spark, messages(), targets, f"{root}/checkpoints/recent", interval=None, preview_rows=preview_rows
+            spark, messages(), targets, f"{root}/checkpoints/recent", interval=None, preview_rows=preview_rows, memory=f"{root}/seen"
         )
         ingest.awaitTermination()
         recent.awaitTermination()

@@ -23,7 +23,7 @@ from devicewire.functions.time import parse_stored_time, publish_day
 from devicewire.operators.messages import earliest_per_key, keyed_messages, with_message
 from devicewire.operators.words import last_window_counts, message_text, text_window_counts
 from devicewire.schemas import DEFAULT_BUCKETS
-from devicewire.sinks import tables
+from devicewire.sinks import seen, tables
 from devicewire.sinks.topic import write_batch_once
 from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
@@ -58,6 +58,7 @@ def apply_recent_batch(
     window: str = "20 seconds",
     preview_rows: int = 20,
     run: str | None = None,
+    memory: str | None = None,
 ) -> None:
     """Count one batch's words per arrival window and upsert every target.
 
@@ -82,7 +83,8 @@ def apply_recent_batch(
     narrow = parsed.select(
         "partition", "offset", "timestamp", *texts, *flags, F.when(missing_any, F.col("_text")).alias("value")
     )
-    batch = narrow.dropDuplicates(["partition", "offset"]).persist()
+    unique = narrow.dropDuplicates(["partition", "offset"])
+    batch = (seen.new_records(spark, unique, memory, batch_id) if memory else unique).persist()
     try:
         for t in targets:
             if t.report:
@@ -96,6 +98,8 @@ def apply_recent_batch(
                 tables.preview(last.orderBy(F.col("count").desc(), "word"), preview_rows, f"{t.field} words")
             touched = tables.merge_window_counts(spark, last, t.table, batch_id, t.buckets, run)
             log.info("recent %s words: batch %d rewrote %d bucket(s)", t.field, batch_id, touched)
+        if memory:
+            seen.remember(spark, batch.select("partition", "offset"), memory, batch_id)
     finally:
         batch.unpersist()
 
@@ -109,11 +113,16 @@ def recent_words_stream(
     interval: str | None = "20 seconds",
     window: str = "20 seconds",
     preview_rows: int = 20,
+    memory: str | None = None,
 ) -> StreamingQuery:
-    """Start the recent-words job for one or more fields of one topic read."""
+    """Start the recent-words job for one or more fields of one topic read.
+
+    Give ``memory`` (a folder) when the source may deliver a record again in a
+    later batch.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_recent_batch(spark, batch, batch_id, targets, window=window, preview_rows=preview_rows)
+        apply_recent_batch(spark, batch, batch_id, targets, window=window, preview_rows=preview_rows, memory=memory)
 
     return start(records.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
 
