@@ -10,7 +10,8 @@ takes a lower threshold.
 
 Vectors meet in the filters they share.  A pair is compared in double precision
 in the first of these only, so that links can be counted without listing them.
-A crowded filter is compared block against block in many tasks.
+A crowded filter is compared block against block in many tasks.  Equal vectors
+are compared once and count as often as there are.
 """
 
 import math
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicewire.llm.components import components
+from devicewire.llm.components import shortest_links
 from devicewire.llm.staging import Staging
 
 #: Filters that a vector passes on average in a small code; more find more of the links.
@@ -102,6 +103,7 @@ def _compare(least: float):
         size = table.column("size")[0].as_py()
         ids = table.column("vec_id").to_numpy()
         second = table.column("second").to_numpy(zero_copy_only=False)
+        copies = table.column("copies").to_numpy()
         units = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), size)
         left, right = np.flatnonzero(~second), np.flatnonzero(second)
         alone = not len(right)  # a block with itself
@@ -118,9 +120,9 @@ def _compare(least: float):
             member[i, np.searchsorted(names, f)] = 1
         near &= member[left] @ member[right].T == 0
         links = np.zeros(len(ids), np.int64)
-        links[left] += near.sum(axis=1)
+        links[left] += near @ copies[right]
         if not alone:
-            links[right] += near.sum(axis=0)
+            links[right] += copies[left] @ near
         # tie each group of linked rows to its smallest member
         root = ids.copy()
         while True:
@@ -151,34 +153,40 @@ def similar_vectors(vectors: DataFrame, column: str = "embedding", least: float
     stage = Staging(vectors.sparkSession, "similar-vectors")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(column).cast("array<double>").alias("vector"))
     each = max(32, math.isqrt(rows.count() // VECTORS))
-    passed = stage.table(rows.mapInArrow(_pass(each), _PASSED), "passed")
-    usable = passed.where("vec_id is not null and unit is not null").withColumn("size", F.expr("cast(octet_length(unit) / 8 as int)"))
+    passed = stage.table(rows.mapInArrow(_pass(each), _PASSED), "passed").withColumn("key", F.unhex(F.md5("unit")))
+    usable = passed.where("vec_id is not null and unit is not null").groupBy("key").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"), F.first("filters").alias("filters")
+    )
+    usable = stage.table(usable.withColumn("size", F.expr("cast(octet_length(unit) / 8 as int)")), "different")
     entries = usable.select("vec_id", "size", F.explode("filters").alias("filter"))
     blocks = entries.groupBy("size", "filter").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     blocks = blocks.select("size", "filter", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     pieces = (
-        usable.select("vec_id", "unit", "size", "filters", F.explode("filters").alias("filter"))
+        usable.select("vec_id", "copies", "unit", "size", "filters", F.explode("filters").alias("filter"))
         .join(blocks, ["size", "filter"])
         .withColumn("block", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "vec_id", "unit", "size", "filters", "filter",
+            "vec_id", "copies", "unit", "size", "filters", "filter",
             F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("second"),
         )
     )
     found = stage.table(pieces.groupBy("size", "filter", "low", "high").applyInArrow(_compare(least), _FOUND), "found")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    groups = components(found.selectExpr("vec_id a", "root b"), stage, "components")
-    return (
-        passed.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component_id", "vec_id").alias("component_id"),
-            F.coalesce(F.coalesce("component_id", "vec_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
-        )
+    groups = shortest_links(found.selectExpr("vec_id a", "root b"), stage, "components").toDF("vec_id", "component_id")
+    linked = usable.select("key", "vec_id", "copies").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+        "key",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
+    component = F.coalesce("component_id", "vec_id")
+    # A null vec_id links with nothing, whatever its vector.
+    mine = F.when(F.col("vec_id").isNotNull(), F.col("key"))
+    return passed.select("vec_id", mine.alias("key")).join(stage.table(linked, "linked"), "key", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
     )

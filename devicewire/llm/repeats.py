@@ -143,13 +143,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.max(F.struct("doc_id", "start", "text_key")).alias("last"),
         (F.min(F.struct("path", "edges")) != F.max(F.struct("path", "edges"))).alias("branches"),
     ).where("first <> last")
+    # Written first, so that the join can split a group that very many paths have.
+    groups = stage.table(groups, "groups")
     joined = stage.table(
         paths.join(groups, "anchor")
         .where("branches or doc_id <> first.doc_id or start <> first.start")
         .select("doc_id", "text_key", "start", "edges", "branches"),
         "joined",
     )
-    stage.drop("paths")
+    stage.drop("paths", "groups")
     spans = F.collect_list(F.struct("start", "edges")).alias("spans")
     place = ["doc_id", "text_key"]
     open_paths = joined.where("branches").distinct().groupBy(*place).agg(spans)
@@ -159,6 +161,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     first = edges.groupBy("edge", "check").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")
     ).where("first <> last").select("edge", "check", "first")
+    first = stage.table(first, "first")
     later = (
         edges.join(first, ["edge", "check"])
         .where("doc_id <> first.doc_id or start <> first.start")
@@ -167,5 +170,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeats = stage.table(
         joined.where("not branches").select(*place, "start", "edges").unionAll(later).groupBy(*place).agg(spans), "repeats"
     )
-    stage.drop("edges", "joined")
+    stage.drop("edges", "first", "joined")
     return rows.join(repeats, place, "left").select("doc_id", "text", "spans").mapInArrow(_remove, _KEPT)

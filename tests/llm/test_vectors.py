@@ -26,6 +26,18 @@ def test_links_equal_those_of_every_pair(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_equal_vectors_link_with_each_other(spark):
+    """More copies than one piece of a filter holds, scaled ones among them, and a near neighbour."""
+    near = [1.0, 0.1] + [0.0] * 14
+    rows = [(i, [1.0] + [0.0] * 15) for i in range(600)] + [(600, [4.0] + [0.0] * 15), (601, near), (None, near), (602, [0.0, 1.0] + [0.0] * 14)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    links = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+    assert len(found) == len(rows)
+    assert links == {i: (601, 0, i == 0) for i in range(602)} | {602: (0, 602, True), None: (0, None, True)}
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert similar_vectors(nothing).count() == 0
+
+
 def test_close_vectors_share_a_filter_of_a_large_table():
     """Pairs at cosine 0.9, with the filters of a table of 10 million vectors."""
     random = np.random.default_rng(2)
