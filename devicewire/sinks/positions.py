@@ -50,22 +50,27 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
     return ordered.withColumn("_id", F.monotonically_increasing_id())
 
 
-def _before_task(ordered: DataFrame, counted: Column) -> Column:
-    """How many counted rows the tasks before a row's own hold; one number a task reaches the driver."""
-    task = F.shiftright("_id", _ROW_BITS).cast("int")
-    found = {r.task: r.n for r in ordered.groupBy(task.alias("task")).agg(F.sum(counted.cast("bigint")).alias("n")).collect()}
-    sizes = [found.get(i, 0) for i in range(max(found, default=0) + 1)]
-    return F.get(F.lit([0, *accumulate(sizes)]), task).cast("bigint")
+def task_counts(ordered: DataFrame, counted: Column | None = None) -> list[int]:
+    """Rows (or ``counted`` ones) that each task of :func:`in_order` holds: one number a task."""
+    task = F.shiftright("_id", _ROW_BITS).cast("int").alias("task")
+    number = F.count(F.lit(1)) if counted is None else F.count_if(counted)
+    found = {r.task: r.n for r in ordered.groupBy(task).agg(number.alias("n")).collect()}
+    return [found.get(i, 0) for i in range(max(found, default=-1) + 1)]
 
 
-def with_place(ordered: DataFrame, name: str = "place") -> DataFrame:
-    """Rows of :func:`in_order` numbered from 0 without gaps."""
+def _before_task(counts: list[int]) -> Column:
+    """How many of the counted rows the tasks before a row's own hold."""
+    return F.get(F.lit([0, *accumulate(counts)]), F.shiftright("_id", _ROW_BITS).cast("int")).cast("bigint")
+
+
+def with_place(ordered: DataFrame, counts: list[int], name: str = "place") -> DataFrame:
+    """Rows of :func:`in_order` numbered from 0 without gaps; ``counts`` are their :func:`task_counts`."""
     within = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return ordered.withColumn(name, _before_task(ordered, F.lit(1)) + within)
+    return ordered.withColumn(name, _before_task(counts) + within)
 
 
 def with_count_before(ordered: DataFrame, counted: Column, name: str = "before") -> DataFrame:
     """Rows of :func:`in_order` with the number of ``counted`` rows that come before each."""
     task = Window.partitionBy(F.shiftright("_id", _ROW_BITS)).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(counted.cast("bigint")).over(task), F.lit(0))
-    return ordered.withColumn(name, _before_task(ordered, counted) + within)
+    return ordered.withColumn(name, _before_task(task_counts(ordered, counted)) + within)

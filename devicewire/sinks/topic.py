@@ -81,7 +81,7 @@ def write_batch_once(
     folder = "/".join([path, f"run={run}", f"batch={batch_id}", *([part] if part else [])])
     if committed(df.sparkSession, folder):
         return False
-    out = df.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else df.write
+    out = df.write.partitionBy(split_by) if split_by else df.write
     out.mode("overwrite").parquet(folder)
     return True
 

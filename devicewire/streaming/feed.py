@@ -50,13 +50,17 @@ def publish_messages(
     run = run or stream_id(spark) or "once"
     ordered = positions.in_order(messages, *order).persist()
     try:
-        total = ordered.count()
+        counts = positions.task_counts(ordered)
+        total = sum(counts)
         partition, first = positions.reserve(spark, topic, run, batch_id, total)
-        numbered = positions.with_place(ordered).withColumn("p", F.lit(partition)).withColumn("o", F.col("place") + first)
+        numbered = positions.with_place(ordered, counts).withColumn("p", F.lit(partition)).withColumn("o", F.col("place") + first)
         records = as_records(numbered, "p", "o", timestamp)
         piece = F.expr(f"offset div {per_file}") if per_file else F.lit(0)
         if not pause or not per_file:
-            write_batch_once(records.withColumn("piece", piece), topic, batch_id, run, split_by="piece")
+            pieces = records.withColumn("piece", piece)
+            # A piece that two tasks share is brought together, so that it is one file.
+            pieces = pieces.repartition("piece") if per_file else pieces
+            write_batch_once(pieces, topic, batch_id, run, split_by="piece")
             return first
         for k in range(first // per_file, -(-(first + total) // per_file)):
             wrote = write_batch_once(records.where(piece == k), topic, batch_id, run, part=f"piece={k}")
