@@ -12,8 +12,10 @@ upserts the counts that changed into a table.
 """
 
 import logging
+from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +36,12 @@ log = logging.getLogger(__name__)
 DEFAULT_DEDUP_DELAY = "1 hour"
 
 
+def _log_missing(field: str, rows: Iterable[Row]) -> None:
+    """Log every record that lacks ``field``, where it is processed."""
+    for r in rows:
+        log.warning("no %s in record %s of partition %s: %s", field, r.offset, r.partition, r.value)
+
+
 class RecentWordsTarget:
     """Where one field's recent counts go: its count table and missing report.
 
@@ -87,11 +95,10 @@ def apply_recent_batch(
     batch = (seen.new_records(spark, unique, memory, batch_id) if memory else unique).persist()
     try:
         for t in targets:
-            if t.report:
-                missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")
-                write_batch_once(missing, t.report, batch_id, run)
-            if preview_rows:
-                tables.preview(batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value"), preview_rows, f"records without {t.field}")
+            missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")
+            new = write_batch_once(missing, t.report, batch_id, run) if t.report else True
+            if preview_rows and new:
+                missing.foreachPartition(partial(_log_missing, t.field))
             counts = text_window_counts(batch.where(F.col(t.field).isNotNull()), t.field, "word", window)
             last = last_window_counts(counts, "word").withColumnRenamed("last_window_start", "window_start")
             if preview_rows:

@@ -4,9 +4,11 @@ import datetime
 import json
 import tempfile
 
+from pyspark.sql import Row
+
 from devicewire import jobs
 from devicewire.plans import feed as feed_plans
-from devicewire.plans import streams
+from devicewire.plans import streams, topic
 from devicewire.sinks import tables
 from devicewire.sources.topic import read_topic_stream
 from devicewire.streaming import ingest, word_counts
@@ -86,6 +88,24 @@ def test_a_late_message_rewrites_one_part(spark, small_dir):
     assert (change.change, change.old_data, change.new_data) == ("update", key.data, "late")
 
 
+def test_parts_without_messages_stay(spark, odd_dir):
+    """Rows, parts and what was rewritten, for messages whose keys are known from the plain ingest's log."""
+    rows = streams.ingest_by_day_and_bucket(spark, odd_dir).collect()
+    assert {tuple(r)[:5] for r in rows} == {tuple(r) for r in streams.ingest_events(spark, odd_dir).collect()}
+    bucket = {r.coreid: r.bucket for r in rows}
+    assert all(bucket[r.coreid] == r.bucket and 0 <= r.bucket < 16 for r in rows)
+    assert all(str(r.day) == r.published_at[:10] for r in rows if r.day)
+    touched = {(r.published_at[:10], bucket[r.coreid]) for r in topic.latest_message_per_key(spark, odd_dir).collect()}
+    assert all(r.rewritten == ((r.published_at[:10], r.bucket) in touched) for r in rows if r.day)
+    assert {r.rewritten for r in rows} == {True, False}
+
+
+def test_every_record_without_the_field_is_logged(caplog):
+    rows = [Row(partition=0, offset=i, value="{}") for i in range(50)]
+    word_counts._log_missing("event", rows)
+    assert len(caplog.records) == 50 and "record 49 of partition 0" in caplog.text
+
+
 def test_changes_lead_from_the_old_table_to_the_new(spark, odd_dir):
     stored = {(r.coreid, r.published_at): tuple(r)[2:] for r in spark.read.parquet(f"{odd_dir}/stored_events.parquet").collect()}
     for r in streams.event_table_changes(spark, odd_dir).collect():
