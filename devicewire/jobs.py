@@ -33,7 +33,7 @@ from devicewire.session import use_utc
 from devicewire.sinks import tables
 from devicewire.sinks.layout import with_bucket, with_day, write_partitioned
 from devicewire.sinks.topic import committed, write_kafka_topic
-from devicewire.sources import read_capture_files, read_topic_stream, spread
+from devicewire.sources import frames_of_captures, read_capture_lines, read_topic_stream, spread
 from devicewire.sources.topic import DEFAULT_EVENTS_PER_BATCH, read_feed_stream
 from devicewire.streaming import ingest, word_counts
 from devicewire.streaming.backfill import backfill
@@ -184,16 +184,17 @@ def normalize_captures(args) -> None:
     """Frame captured SSE text, quarantine rejected frames, publish the rest."""
     spark = _session("normalize-captures")
     if args.stream:
-        captures = read_capture_files(spark, args.captures, streaming=True)
+        lines = read_capture_lines(spark, args.captures, streaming=True)
         query = captures_stream(
-            spark, captures, args.checkpoint, topic=args.topic, quarantine=args.quarantine,
+            spark, lines, args.checkpoint, topic=args.topic, quarantine=args.quarantine,
             kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic,
             interval=None if args.once else args.interval,
         )
         _run(query, args.once)
         return
     captures = spread(spark.read.schema(schemas.SSE_CAPTURES).parquet(args.captures))
-    publish_batch(spark, frames_as_feed(captures), 0, run=uuid.uuid4().hex, topic=args.topic, quarantine=args.quarantine,
+    frames = frames_of_captures(captures, keep=("captured_at",))
+    publish_batch(spark, frames_as_feed(frames), 0, run=uuid.uuid4().hex, topic=args.topic, quarantine=args.quarantine,
                   kafka_servers=args.kafka_servers, kafka_topic=args.kafka_topic)
 
 

@@ -23,7 +23,7 @@ from devicewire.operators import feed as ops
 from devicewire.operators.messages import encode
 from devicewire.sinks import positions
 from devicewire.sinks.topic import as_records, stream_id, write_batch_once, write_kafka_topic
-from devicewire.sources.sse import frames_of_captures
+from devicewire.sources.sse import frames_of_lines
 from devicewire.sources.tables import spread
 from devicewire.streaming.runner import start
 
@@ -185,25 +185,19 @@ def normalize_stream(
     return start(feed.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
 
 
-def frames_as_feed(captures: DataFrame) -> DataFrame:
-    """Frames of capture rows as feed rows ``seq, received_at, event, body``.
+def frames_as_feed(frames: DataFrame) -> DataFrame:
+    """Capture frames (``capture_id, captured_at, frame, event, body``) as feed rows ``seq, received_at, event, body``.
 
     A frame arrives at its capture time; ``seq`` follows the order of capture
     time, capture and frame within one publishing batch.
     """
-    ordered = captures.select("capture_id", "captured_at", "text").repartitionByRange("captured_at", "capture_id")
-    frames = frames_of_captures(ordered.sortWithinPartitions("captured_at", "capture_id"), keep=("captured_at",))
-    return frames.select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("captured_at").alias("received_at"),
-        "event",
-        "body",
-    )
+    ordered = positions.in_order(frames, "captured_at", "capture_id", "frame")
+    return ordered.select(F.col("_id").alias("seq"), F.col("captured_at").alias("received_at"), "event", "body")
 
 
 def captures_stream(
     spark: SparkSession,
-    captures: DataFrame,
+    lines: DataFrame,
     checkpoint: str,
     *,
     topic: str | None = None,
@@ -212,12 +206,15 @@ def captures_stream(
     kafka_topic: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start framing, validating and publishing capture files as they land."""
+    """Start framing, validating and publishing capture files as they land.
+
+    ``lines`` streams :func:`devicewire.sources.read_capture_lines`.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         publish_batch(
             spark,
-            frames_as_feed(spread(batch)),
+            frames_as_feed(frames_of_lines(batch, keep=("captured_at",))),
             batch_id,
             topic=topic,
             quarantine=quarantine,
@@ -225,4 +222,4 @@ def captures_stream(
             kafka_topic=kafka_topic,
         )
 
-    return start(captures.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)
+    return start(lines.writeStream.foreachBatch(each_batch), checkpoint, interval=interval)

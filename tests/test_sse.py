@@ -1,9 +1,14 @@
 """Framing of captured server-sent-event text."""
 
+import os
+import random
+import tempfile
 from collections import Counter
 
+import pytest
+
 from devicewire.plans import feed as plans
-from devicewire.sources import frames_of_captures, read_sse_captures
+from devicewire.sources import frames_of_captures, frames_of_lines, read_capture_lines, read_sse_captures
 from tests import row_rules as ref
 
 
@@ -76,9 +81,6 @@ def test_capture_rejects_complete_the_frames(spark, odd_dir):
 
 
 def test_capture_files_on_disk(spark, odd_dir):
-    import os
-    import tempfile
-
     from devicewire.sources import read_capture_files
 
     folder = tempfile.mkdtemp(prefix="devicewire-sse-")
@@ -98,3 +100,31 @@ def test_a_frame_of_very_many_lines(spark):
     lines = "data: x\n" * 100_000  # made up: one endless frame
     (found,) = _frames(spark, [f"event: long\n{lines}\n"])
     assert found[2] == "long" and found[3].count("x") == 100_000
+
+
+@pytest.mark.parametrize("part_bytes", [97, 1000, 1 << 27])
+def test_large_files_are_framed_in_parts(spark, part_bytes):
+    rng = random.Random(part_bytes)
+    # Made-up captures: all line ends, comments, names without data, runs of blank
+    # lines, frames longer than a part, and a cut-off last frame.
+    pieces = ["event: a", "event:b c", "data: 1", "data:  x", "data", ": note", "id: 7", "", "", "data: " + "long " * 60, "data: \u00e9"]
+    texts = {
+        f"{i}.sse": "".join(rng.choice(pieces) + rng.choice(["\n", "\r\n", "\r"]) for _ in range(n)) + end
+        for i, (n, end) in enumerate([(600, "data: cut"), (300, "\n\n"), (1, ""), (0, "")])
+    }
+    folder = tempfile.mkdtemp(prefix="devicewire-sse-")
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        lines = read_capture_lines(spark, folder)
+        assert (lines.select("source", "part").distinct().count() > 50) == (part_bytes < 1000)
+        got = frames_of_lines(lines, keep=("source",)).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = [(name, i + 1, e, b) for name, text in texts.items() for i, (e, b) in enumerate(ref.sse_frames(text))]
+    assert sorted((os.path.basename(r.source), r.frame, r.event, r.body) for r in got) == sorted(expected)
