@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicewire.llm.staging import Staging
@@ -62,9 +62,9 @@ def _two_places(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(
-    docs: DataFrame, usable: Column | None = None, sample: int = 4000, grams: int = 30_000, size: int = 4, bits: int = 20
+    docs: DataFrame, usable: Column | None = None, sample: int = 4000, least: float = 5e-6, size: int = 4, bits: int = 20
 ) -> Filters:
-    """Filters of the ``grams`` most frequent n-grams of each language.
+    """Filters of the n-grams that make up at least the share ``least`` of a language's, and occur twice.
 
     Learns from the columns ``text`` and ``lang`` of at most ``sample`` documents
     of each language, those whose doc_id comes first when hashed.  ``usable`` (a
@@ -103,20 +103,20 @@ def learn(
                         [pa.array(np.full(len(gram), code)), pa.array(gram.view(np.int64)), pa.array(n)], ["code", "gram", "n"]
                     )
 
-    counts = (
+    stage = Staging(docs.sparkSession, "languages")
+    counts = stage.table(
         rows.join(F.broadcast(last), "lang")
         .where("hash <= last")
         .select("code", "text")
         .mapInArrow(count, _COUNTS)
         .groupBy("code", "gram")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
+        .agg(F.sum("n").alias("n")),
+        "grams",
     )
-    ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(F.desc("n"), "gram")))
-    stage = Staging(docs.sparkSession, "languages")
-    top = stage.table(ranked.where(F.col("place") <= grams).select("code", "gram"), "grams")
+    frequent = counts.join(F.broadcast(counts.groupBy("code").agg((F.sum("n") * least).alias("fewest"))), "code")
+    frequent = frequent.where("n > 1 and n >= fewest")
     for word in range(words):  # the n-grams of one word's languages at a time
-        part = top.where(F.col("code").between(word * _WORD, word * _WORD + _WORD - 1)).toArrow()
+        part = frequent.where(F.col("code").between(word * _WORD, word * _WORD + _WORD - 1)).select("code", "gram").toArrow()
         of, found = part.column("code").to_numpy(), part.column("gram").to_numpy().view(np.uint64)
         for i in range(word * _WORD, min(word * _WORD + _WORD, len(common))):
             bit = np.uint64(i % _WORD)
