@@ -9,7 +9,10 @@ instead of one per edge.
   occurrences but the first are repeats, edge by edge.
 * Where paths branch, their edges are compared one by one.
 
-Only the places of repeats are joined back to the texts.
+Every repeat knows its source, the first place of its path or edge.  Repeats that
+follow each other both in their text and at their source are compacted into one
+long span.  Spans are then verified: the words at the source and in the text must
+have the same SHA-256 digest, or nothing is removed.
 """
 
 import hashlib
@@ -24,9 +27,14 @@ from devicewire.llm.staging import Staging
 from devicewire.llm.words import Words, find_words, mix, text_blocks, windows
 
 WINDOW, ANCHOR = 20, 6
+#: Spans are cut where their source passes a multiple of this many words, so that
+#: the passages of a source to be read are bounded by its length, not by its copies.
+PASSAGE = 128
 
 _PATHS = "doc_id long, text_key long, anchor long, path long, start int, edges int"
 _EDGES = "doc_id long, text_key long, edge long, check long, start int"
+_PASSAGES = "doc_id long, text_key long, start int, words int, source_id long, source_key long, source_start int"
+_DIGESTS = "source_id long, source_key long, source_start int, words int, digest binary"
 _KEPT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -105,18 +113,80 @@ def _open_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Long spans from the repeats of each text, cut into passages of their source."""
+    for batch in batches:
+        listed = batch.column("spans")
+        of = np.repeat(np.arange(len(batch)), listed.value_lengths().to_numpy())
+        start, edges, source, key, source_start = (c.to_numpy().astype(np.int64) for c in listed.flatten().flatten())
+        order = np.lexsort((start, start - source_start, key, source, of))
+        of, start, edges, source, key, source_start = (c[order] for c in (of, start, edges, source, key, source_start))
+        lean, end = start - source_start, start + edges
+        new = np.ones(len(of), bool)
+        new[1:] = start[1:] > end[:-1]
+        for c in (of, source, key, lean):
+            new[1:] |= c[1:] != c[:-1]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(of)) - 1
+
+        begin = source_start[first]
+        stop = end[last] - lean[first] + WINDOW - 1
+        passages = (stop - 1) // PASSAGE - begin // PASSAGE + 1
+        span = np.repeat(np.arange(len(first)), passages)
+        at = np.arange(len(span)) - np.repeat(np.cumsum(passages) - passages, passages) + begin[span] // PASSAGE
+        a, b = np.maximum(at * PASSAGE, begin[span]), np.minimum((at + 1) * PASSAGE, stop[span])
+        span = first[span]
+        text = pa.array(of[span])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(text),
+                batch.column("text_key").take(text),
+                pa.array((a + lean[span]).astype(np.int32)),
+                pa.array((b - a).astype(np.int32)),
+                pa.array(source[span]),
+                pa.array(key[span]),
+                pa.array(a.astype(np.int32)),
+            ],
+            ["doc_id", "text_key", "start", "words", "source_id", "source_key", "source_start"],
+        )
+
+
+def _digest(words: list[bytes], start: int, n: int) -> bytes:
+    return hashlib.sha256(b" ".join(words[start : start + n])).digest()
+
+
+def _read_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of the passages listed in ``spans``."""
+    for batch in batches:
+        of, rows = [], []
+        for i, (text, listed) in enumerate(zip(batch.column("text"), batch.column("spans").to_pylist())):
+            words = text.as_py().encode().split()
+            of.extend([i] * len(listed))
+            rows.extend((s["source_start"], s["words"], _digest(words, s["source_start"], s["words"])) for s in listed)
+        if rows:
+            start, n, digest = zip(*rows)
+            of = pa.array(of)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(of), batch.column("text_key").take(of),
+                    pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(digest),
+                ],
+                ["source_id", "source_key", "source_start", "words", "digest"],
+            )
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column("spans").to_pylist()
         rows = []
         for text, listed in zip(batch.column("text"), spans):
             words = (text.as_py() or "").encode().split()
-            change = np.zeros(len(words) + 1, np.int64)
+            gone = bytearray(len(words))
             for s in listed or []:
-                change[s["start"]] += 1
-                change[s["start"] + s["edges"] + WINDOW - 1] -= 1
-            covered = np.cumsum(change[:-1]) > 0
-            kept = [w for w, c in zip(words, covered.tolist()) if not c] if listed else words
+                start, n = s["start"], s["words"]
+                if _digest(words, start, n) == s["digest"]:
+                    gone[start : start + n] = b"\1" * n
+            kept = [w for w, g in zip(words, gone) if not g] if listed else words
             rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -148,27 +218,38 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     joined = stage.table(
         paths.join(groups, "anchor")
         .where("branches or doc_id <> first.doc_id or start <> first.start")
-        .select("doc_id", "text_key", "start", "edges", "branches"),
+        .select("doc_id", "text_key", "start", "edges", "branches", "first"),
         "joined",
     )
     stage.drop("paths", "groups")
-    spans = F.collect_list(F.struct("start", "edges")).alias("spans")
     place = ["doc_id", "text_key"]
-    open_paths = joined.where("branches").distinct().groupBy(*place).agg(spans)
+    open_paths = joined.where("branches").select(*place, "start", "edges").distinct()
+    open_paths = open_paths.groupBy(*place).agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
     edges = stage.table(
         rows.join(open_paths, place).select(*place, "text", "spans").mapInArrow(_open_edges, _EDGES), "edges"
     )
     first = edges.groupBy("edge", "check").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")
-    ).where("first <> last").select("edge", "check", "first")
+        F.min(F.struct("doc_id", "start", "text_key")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last")
+    ).where("first.doc_id <> last.doc_id or first.start <> last.start").select("edge", "check", "first")
     first = stage.table(first, "first")
     later = (
         edges.join(first, ["edge", "check"])
         .where("doc_id <> first.doc_id or start <> first.start")
-        .select(*place, "start", F.lit(1).alias("edges"))
-    )
-    repeats = stage.table(
-        joined.where("not branches").select(*place, "start", "edges").unionAll(later).groupBy(*place).agg(spans), "repeats"
+        .select(*place, "start", F.lit(1).alias("edges"), "first")
     )
+    repeats = joined.where("not branches").select(*place, "start", "edges", "first").unionAll(later)
+    source = F.struct("start", "edges", "first.doc_id", "first.text_key", F.col("first.start").alias("source_start"))
+    passages = repeats.groupBy(*place).agg(F.collect_list(source).alias("spans")).mapInArrow(_compact, _PASSAGES)
+    passages = stage.table(passages, "passages")
     stage.drop("edges", "first", "joined")
+
+    at_source = ["source_id", "source_key", "source_start", "words"]
+    wanted = passages.select(*at_source).distinct().groupBy(F.col("source_id").alias("doc_id"), F.col("source_key").alias("text_key"))
+    wanted = wanted.agg(F.collect_list(F.struct("source_start", "words")).alias("spans"))
+    digests = stage.table(
+        rows.join(wanted, place).select(*place, "text", "spans").mapInArrow(_read_sources, _DIGESTS).distinct(), "digests"
+    )
+    spans = F.collect_list(F.struct("start", "words", "digest")).alias("spans")
+    repeats = stage.table(passages.join(digests, at_source).groupBy(*place).agg(spans), "repeats")
+    stage.drop("passages", "digests")
     return rows.join(repeats, place, "left").select("doc_id", "text", "spans").mapInArrow(_remove, _KEPT)

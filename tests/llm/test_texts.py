@@ -272,3 +272,21 @@ def test_related_texts_link_as_every_pair_would(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in jaccard.similar_texts(docs).collect()}
     assert len(set(group)) > 20 and found == dict(enumerate(group))
+
+
+def test_repeats_are_compacted_and_verified_at_their_source():
+    import pyarrow as pa
+
+    # Made-up repeats of text 7: two that follow each other here and in text 3, and one from elsewhere.
+    names = ["start", "edges", "doc_id", "text_key", "source_start"]
+    listed = [dict(zip(names, r)) for r in [(15, 90, 3, 1, 115), (10, 5, 3, 1, 110), (105, 1, 2, 1, 0)]]
+    spans = pa.array([listed], pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+    (passages,) = repeats._compact([pa.RecordBatch.from_arrays([pa.array([7]), pa.array([5]), spans], ["doc_id", "text_key", "spans"])])
+    found = [(r["start"], r["words"], r["source_id"], r["source_start"]) for r in passages.to_pylist()]
+    assert found == [(105, 20, 2, 0), (10, 18, 3, 110), (28, 96, 3, 128)]
+
+    words = [b"w%d" % i for i in range(40)]
+    spans = [[{"start": 5, "words": 20, "digest": repeats._digest(words, 5 + moved, 20)}] for moved in (0, 1)]
+    texts = pa.array([b" ".join(words).decode()] * 2)
+    (kept,) = repeats._remove([pa.RecordBatch.from_arrays([pa.array([1, 2]), texts, pa.array(spans)], ["doc_id", "text", "spans"])])
+    assert kept.column("n_removed").to_pylist() == [20, 0]  # other words at the source: nothing goes
