@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,9 +114,21 @@ def _open_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The texts of ``batches`` in runs that list about ``most`` spans, so that their number does not decide the memory used."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("spans")), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def _compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Long spans from the repeats of each text, cut into passages of their source."""
-    for batch in batches:
+    for batch in _parts(batches):
         listed = batch.column("spans")
         of = np.repeat(np.arange(len(batch)), listed.value_lengths().to_numpy())
         start, edges, source, key, source_start = (c.to_numpy().astype(np.int64) for c in listed.flatten().flatten())
@@ -157,7 +170,7 @@ def _digest(words: list[bytes], start: int, n: int) -> bytes:
 
 def _read_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digests of the passages listed in ``spans``."""
-    for batch in batches:
+    for batch in _parts(batches):
         of, rows = [], []
         for i, (text, listed) in enumerate(zip(batch.column("text"), batch.column("spans").to_pylist())):
             words = text.as_py().encode().split()
@@ -176,7 +189,7 @@ def _read_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         spans = batch.column("spans").to_pylist()
         rows = []
         for text, listed in zip(batch.column("text"), spans):
