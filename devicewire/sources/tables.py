@@ -16,18 +16,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: An input in at least so many partitions is read as it comes, on any cluster.
+FEW = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
+    """A scan ``df`` of fewer than ``FEW`` partitions, spread over the cluster's cores.
 
-    A large input is split by the file scan and passes through unchanged.  A
-    small file stored as one Parquet row group cannot be split, and parsing
+    A small file stored as one Parquet row group cannot be split, and parsing
     it would keep every core but one idle, so it is hash-partitioned on all
     its columns first: deterministic on task retry, and unlike round-robin it
-    needs no sort of the rows before the shuffle.  Use before CPU-heavy
-    per-row work such as JSON parsing.
+    needs no sort of the rows before the shuffle.  That moves a few splits at
+    most; larger inputs are never shuffled.  Use before CPU-heavy per-row work
+    such as JSON parsing, and on scans only: a plan with a shuffle would run
+    to count its partitions.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, FEW):
         return df
     return df.repartition(cores, *[F.col(c) for c in df.columns])
 

@@ -94,7 +94,7 @@ def publish_batch(
     On a file topic ``per_file`` messages make a paced batch (see
     :func:`publish_messages`), and ``paced_log`` keeps what each took in.
     """
-    rows = spread(feed.select("seq", "received_at", "event", "body"))
+    rows = feed.select("seq", "received_at", "event", "body")
     # Cache the verdicts, keeping bodies only where a reject needs them.
     verdicts = ops.validate(rows, ascii_only=ascii_only)
     validated = verdicts.withColumn(
@@ -168,7 +168,7 @@ def normalize_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         publish_batch(
             spark,
-            batch,
+            spread(batch.select("seq", "received_at", "event", "body")),
             batch_id,
             topic=topic,
             quarantine=quarantine,

@@ -58,3 +58,12 @@ def test_no_python_in_table_queries(spark, small_dir):
                  "approx_daily_active_devices", "heavy_hitter_data_words", "device_share_top"):
         plan = _plan(getattr(tables, name)(spark, small_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_only_inputs_of_few_partitions_are_spread(spark):
+    from devicewire.sources import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many, few = spark.range(100, numPartitions=8), spark.range(100, numPartitions=1)
+    assert spread(many) is many
+    assert spread(few).rdd.getNumPartitions() == cores and spread(few).count() == 100
