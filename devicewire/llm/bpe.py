@@ -26,6 +26,7 @@ from devicewire.llm.words import text_blocks
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SLICE = 1 << 12
 _KEPT = 1_000_000
+_LONGEST_KEPT = 64  # characters of a remembered word; longer ones are merged anew
 _NEVER = 1 << 62  # in place of a merge: these two symbols have none
 
 _ROWS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -81,9 +82,11 @@ class Merges:
         for piece in _PIECES.findall(text):
             found = self.known.get(piece)
             if found is None:
+                found = self.merge(piece.encode())
                 if len(self.known) >= _KEPT // 2:
                     self.known.clear()
-                found = self.known[piece] = self.merge(piece.encode())
+                if len(piece) <= _LONGEST_KEPT:
+                    self.known[piece] = found
             ids += found
         return array("I", ids).tobytes()
 
@@ -118,7 +121,9 @@ class _Known(dict):
             raise _NotAWord
         if len(self) >= _KEPT:
             self.clear()
-        ids = self[word] = self.merges.pieces(" " + word)
+        ids = self.merges.pieces(" " + word)
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 

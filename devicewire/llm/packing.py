@@ -37,13 +37,15 @@ _PIECES = (
 )
 _END = np.array([1], np.uint32)
 _KEPT_WORDS = 1_000_000
+_KEPT_BYTES = 32_000_000
 
 
 class WordEncoder:
     """Token ids of texts, remembered by word.
 
     For tokenizers that drop white space and never join two words: each
-    distinct word is encoded once, until ``_KEPT_WORDS`` are held.
+    distinct word is encoded once, until ``_KEPT_WORDS`` or ``_KEPT_BYTES`` of
+    words are held.
     """
 
     def __init__(self, tokenizer: str):
@@ -52,13 +54,16 @@ class WordEncoder:
 
         self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
         self.ids: dict[bytes, bytes] = {}
+        self.held = 0
 
     def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         split = [t.split() for t in texts]
         new = list(set().union(*split).difference(self.ids))
-        if len(self.ids) + len(new) > _KEPT_WORDS:
+        self.held += sum(map(len, new))
+        if len(self.ids) + len(new) > _KEPT_WORDS or self.held > _KEPT_BYTES:
             self.ids.clear()
             new = list(set().union(*split))
+            self.held = sum(map(len, new))
         for word, found in zip(new, self.encode([w.decode() for w in new], add_special_tokens=False)):
             self.ids[word] = np.array(found.ids, np.uint32).tobytes()
         for words in split:
