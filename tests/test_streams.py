@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import pathlib
 import tempfile
 from collections import Counter, defaultdict
 
@@ -278,6 +279,25 @@ def test_streams_over_tables_stored_as_folders(spark, small_dir):
         assert got == Counter(tuple(r) for r in query(spark, small_dir).collect()), query.__name__
 
 
+def test_appended_batches_rewrite_nothing_until_folded(spark):
+    run = tempfile.mkdtemp(prefix="devicewire-append-")
+    table, day = f"{run}/events", "2026-05-04 00:00:00.000000"
+    stored = [("d1", day, "0", "stored", 1), ("d2", day, "0", "stored", 1)]
+    tables.seed_event_table(spark.createDataFrame(stored, "coreid string, published_at string, data string, event string, ttl bigint"), table, 1)
+    files = lambda: sorted(str(f) for f in pathlib.Path(table).glob("day=*/**/*.parquet"))
+    events = lambda: {r.coreid: r.event for r in tables.read_event_table(spark, table).collect()}
+    before = files()
+    # Made-up messages: the later one of d1 is published first.
+    for i, row in enumerate([(5, 2, "d1", day, "late"), (1, 1, "d1", day, "early"), (2, 1, "d3", day, "new")]):
+        write_file_topic(_records(spark, [row]), f"{run}/topic")
+        stream = read_topic_stream(spark, f"{run}/topic", max_files_per_batch=1)
+        ingest.ingest_stream(spark, stream, table, f"{run}/cp", interval=None, preview_rows=0, append=True).awaitTermination()
+        assert events() == {"d1": "late", "d2": "stored"} | ({"d3": "new"} if i == 2 else {})
+    assert files() == before
+    assert len(tables.fold_appended(spark, table)) == 1 and not tables.fold_appended(spark, table)
+    assert files() != before and events() == {"d1": "late", "d2": "stored", "d3": "new"}
+
+
 def test_capped_ingest_batches(spark, small_dir):
     batches = streams.rate_limited_ingest_batches(spark, small_dir).collect()
     records = read_topic(spark, small_dir).select("partition", "offset").distinct().count()
