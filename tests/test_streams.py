@@ -298,6 +298,18 @@ def test_appended_batches_rewrite_nothing_until_folded(spark):
     assert files() != before and events() == {"d1": "late", "d2": "stored", "d3": "new"}
 
 
+def test_appended_batches_are_counted(spark):
+    run = tempfile.mkdtemp(prefix="devicewire-counted-")
+    days = ["2026-05-04 00:00:00.000000", "2026-05-05 00:00:00.000000", "no time"]
+    # Made-up messages; the last record of the first batch has no complete key.
+    for rows in ([(i, 1, "d1", day, "e") for i, day in enumerate(days)] + [(3, 1, None, days[0], "e")], [(4, 1, "d1", days[0], "e")]):
+        write_file_topic(_records(spark, rows).coalesce(1), f"{run}/topic", records_per_file=9)
+        stream = read_topic_stream(spark, f"{run}/topic")
+        ingest.ingest_stream(spark, stream, f"{run}/events", f"{run}/cp", interval=None, preview_rows=0, append=True).awaitTermination()
+        tables.fold_appended(spark, f"{run}/events")
+    assert sorted(map(tuple, tables.appended_batches(spark, f"{run}/events").collect())) == [(0, 4, 3), (1, 1, 1)]
+
+
 def test_capped_ingest_batches(spark, small_dir):
     batches = streams.rate_limited_ingest_batches(spark, small_dir).collect()
     records = read_topic(spark, small_dir).select("partition", "offset").distinct().count()
