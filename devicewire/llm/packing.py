@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _PIECES = (
 _END = np.array([1], np.uint32)
 _KEPT_WORDS = 1_000_000
 _KEPT_BYTES = 32_000_000
+_LINE = 64  # new words encoded as one text
 
 
 class WordEncoder:
@@ -52,7 +54,10 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+        whole = Tokenizer.from_str(tokenizer)
+        whole.no_truncation()
+        whole.no_padding()
+        self.encode = whole.encode_batch
         self.ids: dict[bytes, bytes] = {}
         self.held = 0
 
@@ -64,11 +69,21 @@ class WordEncoder:
             self.ids.clear()
             new = list(set().union(*split))
             self.held = sum(map(len, new))
-        for word, found in zip(new, self.encode([w.decode() for w in new], add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, np.uint32).tobytes()
+        self._learn(new)
         for words in split:
             yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.uint32)
 
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode words in short lines, which costs less than one by one; a token's place tells its word."""
+        lines = [new[i : i + _LINE] for i in range(0, len(new), _LINE)]
+        texts = [b" ".join(line).decode() for line in lines]
+        for line, text, found in zip(lines, texts, self.encode(texts, add_special_tokens=False)):
+            first = np.cumsum([0, *[len(word) + 1 for word in text.split(" ")]])
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)[:, 0]
+            cuts = (4 * np.searchsorted(starts, first)).tolist()
+            ids = np.array(found.ids, np.uint32).tobytes()
+            self.ids.update((word, ids[a:b]) for word, a, b in zip(line, cuts, cuts[1:]))
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:

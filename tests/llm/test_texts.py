@@ -290,3 +290,19 @@ def test_repeats_are_compacted_and_verified_at_their_source():
     texts = pa.array([b" ".join(words).decode()] * 2)
     (kept,) = repeats._remove([pa.RecordBatch.from_arrays([pa.array([1, 2]), texts, pa.array(spans)], ["doc_id", "text", "spans"])])
     assert kept.column("n_removed").to_pylist() == [20, 0]  # other words at the source: nothing goes
+
+
+def test_words_are_encoded_whole_and_apart():
+    from tokenizers import Tokenizer
+
+    from devicewire.llm.packing import WordEncoder
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words: punctuation, a combining mark, white space beyond ASCII, a special token, many tokens.
+    words = ["it's", "\u0301x", "e\u0301", "a\u00a0b", "\u3000", "x<|endoftext|>y", "\U0001f600!", "zq" * 50, *map(str, range(200))]
+    expected = [plain.encode(w, add_special_tokens=False).ids for w in words]
+    plain.enable_truncation(8)
+    plain.enable_padding(length=8)
+    encode = WordEncoder(plain.to_str())
+    assert [ids.tolist() for ids in encode([w.encode() for w in words])] == expected
+    assert next(encode([" ".join(words).encode()])).tolist() == sum(expected, [])
