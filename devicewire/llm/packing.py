@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicewire.llm.words import text_blocks
+from devicewire.llm.words import Words, find_words, text_blocks
 
 
 @dataclass(frozen=True)
@@ -37,17 +37,20 @@ _PIECES = (
     " sequence_id long, offset long, loss_tokens long"
 )
 _END = np.array([1], np.uint32)
-_KEPT_WORDS = 1_000_000
-_KEPT_BYTES = 32_000_000
-_LINE = 64  # new words encoded as one text
+_SLOT_BITS = 21  # the table of remembered words takes 16 bytes a slot
+_KEPT_IDS = 6_000_000
+_LONGEST_KEPT = 64  # bytes of a remembered word
+_LINE = 256  # new words encoded as one text
 
 
 class WordEncoder:
     """Token ids of texts, remembered by word.
 
-    For tokenizers that drop white space and never join two words: each
-    distinct word is encoded once, until ``_KEPT_WORDS`` or ``_KEPT_BYTES`` of
-    words are held.
+    For tokenizers that drop white space and never join two words.  A table of
+    fixed size says where the ids of a word stand; each slot has one word, and a
+    newer one takes the slot of an older one.  Words are told apart by 64-bit
+    hashes: a new word is taken for a remembered one with a chance below 1e-12.
+    Long words are not remembered.
     """
 
     def __init__(self, tokenizer: str):
@@ -57,32 +60,53 @@ class WordEncoder:
         whole = Tokenizer.from_str(tokenizer)
         whole.no_truncation()
         whole.no_padding()
-        self.encode = whole.encode_batch
-        self.ids: dict[bytes, bytes] = {}
-        self.held = 0
+        self.encode = whole.encode
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known = np.zeros(1 << _SLOT_BITS, np.uint64)
+        self.start, self.size = np.zeros((2, 1 << _SLOT_BITS), np.int32)
+        self.ids = np.empty(0, np.uint32)
 
     def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.ids))
-        self.held += sum(map(len, new))
-        if len(self.ids) + len(new) > _KEPT_WORDS or self.held > _KEPT_BYTES:
-            self.ids.clear()
-            new = list(set().union(*split))
-            self.held = sum(map(len, new))
-        self._learn(new)
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.uint32)
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode words in short lines, which costs less than one by one; a token's place tells its word."""
-        lines = [new[i : i + _LINE] for i in range(0, len(new), _LINE)]
-        texts = [b" ".join(line).decode() for line in lines]
-        for line, text, found in zip(lines, texts, self.encode(texts, add_special_tokens=False)):
-            first = np.cumsum([0, *[len(word) + 1 for word in text.split(" ")]])
+        if len(self.ids) > _KEPT_IDS:
+            self._clear()
+        words = find_words(pa.array(texts, pa.large_binary()))
+        slot = (words.hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        short = words.ends - words.starts <= _LONGEST_KEPT
+        start, size = self.start[slot].astype(np.int64), self.size[slot].astype(np.int64)
+        new = np.flatnonzero((self.known[slot] != words.hashes) | ~short)
+        once, word = np.unique(np.where(short[new], words.hashes[new], new.astype(np.uint64)), return_index=True, return_inverse=True)[1:]
+        once = new[once]
+        sizes = self._learn(words, once)
+        starts = len(self.ids) - sizes.sum() + np.cumsum(sizes) - sizes
+        start[new], size[new] = starts[word], sizes[word]
+        kept = once[short[once]]
+        self.known[slot[kept]] = words.hashes[kept]
+        self.start[slot[kept]], self.size[slot[kept]] = start[kept], size[kept]
+
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
+        of_text = ends[words.first].tolist()
+        for a, b in zip(of_text, of_text[1:]):
+            yield ids[a:b]
+
+    def _learn(self, words: Words, new: np.ndarray) -> np.ndarray:
+        """Add the ids of new words and return how many each has.
+
+        Words are encoded in short lines, which costs less than one by one; a token's place tells its word.
+        """
+        data, ids, sizes = words.data.tobytes(), [self.ids], [np.empty(0, np.int64)]
+        spans = list(zip(words.starts[new].tolist(), words.ends[new].tolist()))
+        for i in range(0, len(spans), _LINE):
+            line = [data[a:b].decode() for a, b in spans[i : i + _LINE]]
+            found = self.encode(" ".join(line), add_special_tokens=False)
+            first = np.cumsum([0, *[len(word) + 1 for word in line]])
             starts = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)[:, 0]
-            cuts = (4 * np.searchsorted(starts, first)).tolist()
-            ids = np.array(found.ids, np.uint32).tobytes()
-            self.ids.update((word, ids[a:b]) for word, a, b in zip(line, cuts, cuts[1:]))
+            sizes.append(np.diff(np.searchsorted(starts, first)))
+            ids.append(np.array(found.ids, np.uint32))
+        self.ids = np.concatenate(ids)
+        return np.concatenate(sizes)
 
 
 @lru_cache(maxsize=1)

@@ -306,3 +306,24 @@ def test_words_are_encoded_whole_and_apart():
     encode = WordEncoder(plain.to_str())
     assert [ids.tolist() for ids in encode([w.encode() for w in words])] == expected
     assert next(encode([" ".join(words).encode()])).tolist() == sum(expected, [])
+
+
+def test_remembered_words_take_little_memory_and_stay_right():
+    import tracemalloc
+
+    from tokenizers import Tokenizer
+
+    from devicewire.llm.packing import WordEncoder
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode = WordEncoder(plain.to_str())
+    texts = [" ".join(f"{i * 7919:x}" for i in range(at, at + 10_000)) for at in range(0, 60_000, 10_000)]  # made-up words
+    list(encode([texts[0].encode()]))
+    tracemalloc.start()
+    for text in texts[1:]:
+        list(encode([text.encode()]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 80 * 50_000
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in ["", *texts]]
+    assert [ids.tolist() for ids in encode([t.encode() for t in ["", *texts]])] == expected
