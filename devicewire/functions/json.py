feed_to_count_tables: merge recent words from the cached batch

Symptom: The published topic was read nine times to update the two tables of recent words.
Evidence: The setting for repeated JSON keys is part of every plan that parses JSON. It was set only in the stream's own session, so merges in the caller's session did not match the cached batch and started from the topic files again. Looking up which records were seen before also parsed every message.
Fix: Set it in both sessions, and read only the partition and offset columns for the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2164 -> 1118 s, shuffle 2.98 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 8.46 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 8562 -> 4986 s, shuffle 17.48 -> 13.88 GB, spill 0.00 -> 0.00 GB, read 54.90 -> 49.96 GB, longest task 66 -> 82 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1929 -> 1326 s, shuffle 2.99 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 8.50 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -9,7 +9,7 @@ but shortens numbers (``20.10`` reads ``20.1``).  That second parse only runs fo
 the rare non-string values.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # JSON kind of each type name schema_of_variant gives for parsed JSON.
@@ -29,6 +29,16 @@ KIND_NAMES = (
 )
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the objects that session ``spark`` parses repeat a key; the last value counts.
+
+    The setting is a part of every plan that parses JSON.  A stream handles its
+    batches in a session of its own, so set this in the session that uses a
+    cached batch too: otherwise Spark doesn't find the cache and parses again.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parse_in_array(text: Column) -> Column:
     """VARIANT of the array ``[text, hash of text]``.
 
@@ -59,7 +69,7 @@ def with_parsed_object(df: DataFrame, text: Column, text_name: str = "_text", ob
     filter once per reference, parsing every value several times.  Of a key
     that an object repeats, the last value counts.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(df.sparkSession)
     parsed = F.struct(text.alias(text_name), _parse_in_array(text).alias("_array"))
     parsed = df.select("*", F.inline(F.array(parsed)))
     return parsed.select("*", F.inline(F.array(F.struct(_only_object(F.col("_array"), F.col(text_name)).alias(obj_name))))).drop("_array")

@@ -31,10 +31,17 @@ def _known(spark: SparkSession, path: str, marks: DataFrame, batch_id: int) -> D
     return stored.select("partition", "bucket", before.alias("before"))
 
 
-def new_records(spark: SparkSession, records: DataFrame, memory: str, batch_id: int) -> DataFrame:
-    """The ``records`` (``partition, offset`` and more) that no earlier batch of this stream took in."""
+def new_records(
+    spark: SparkSession, records: DataFrame, memory: str, batch_id: int, positions: DataFrame | None = None
+) -> DataFrame:
+    """The ``records`` (``partition, offset`` and more) that no earlier batch of this stream took in.
+
+    The positions are read once ahead of the records.  Where the records are
+    costly to make, ``positions`` is what they are made from, with the same ones.
+    """
+    near = records if positions is None else positions.select("partition", "offset")
+    known = _known(spark, f"{memory}/{stream_id(spark) or 'once'}", _marked(near), batch_id)
     marks = _marked(records)
-    known = _known(spark, f"{memory}/{stream_id(spark) or 'once'}", marks, batch_id)
     found = marks.join(known, ["partition", "bucket"], "left")
     return found.where(~F.coalesce(F.expr(_HAS_BIT), F.lit(False))).select(*records.columns)
 

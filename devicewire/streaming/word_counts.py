@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from devicewire.functions.json import field_text, field_value, json_kind
+from devicewire.functions.json import allow_repeated_keys, field_text, field_value, json_kind
 from devicewire.functions.text import split_words
 from devicewire.functions.time import parse_stored_time, publish_day
 from devicewire.operators.messages import earliest_per_key, keyed_messages, with_message
@@ -75,6 +75,7 @@ def apply_recent_batch(
     JSON object, or no such key) go to that field's report, written once per
     batch id.
     """
+    allow_repeated_keys(spark)  # the batch is cached by its own session and merged in this one
     fields = [t.field for t in targets]
     parsed = with_message(spread(records).select("partition", "offset", "timestamp", "value"))
     obj = F.col("_obj")
@@ -92,7 +93,7 @@ def apply_recent_batch(
         "partition", "offset", "timestamp", *texts, *flags, F.when(missing_any, F.col("_text")).alias("value")
     )
     unique = narrow.dropDuplicates(["partition", "offset"])
-    batch = (seen.new_records(spark, unique, memory, batch_id) if memory else unique).persist()
+    batch = (seen.new_records(spark, unique, memory, batch_id, positions=records) if memory else unique).persist()
     try:
         for t in targets:
             missing = batch.where(~F.col(f"_has_{t.field}")).select("partition", "offset", "value")

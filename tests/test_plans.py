@@ -1,10 +1,16 @@
 """Physical-plan properties the jobs rely on for speed at scale."""
 
+import datetime
 import re
+import tempfile
 
 import pytest
 
 from devicewire.plans import feed, tables, topic
+from devicewire.sinks import tables as stored
+from devicewire.sinks.topic import write_file_topic
+from devicewire.sources import read_topic_stream
+from devicewire.streaming import word_counts
 
 PARSING_QUERIES = [
     (feed, "normalize_feed"),
@@ -67,3 +73,36 @@ def test_only_inputs_of_few_partitions_are_spread(spark):
     many, few = spark.range(100, numPartitions=8), spark.range(100, numPartitions=1)
     assert spread(many) is many
     assert spread(few).rdd.getNumPartitions() == cores and spread(few).count() == 100
+
+
+@pytest.fixture
+def rewrites(monkeypatch):
+    """The plans of all writes to keyed tables."""
+    plans, write = [], stored.overwrite_partitions
+    monkeypatch.setattr(stored, "overwrite_partitions", lambda df, *a: plans.append(_plan(df)) or write(df, *a))
+    return plans
+
+
+@pytest.fixture
+def odd_topic(spark):
+    """A topic of made-up records: a repeated one, one without a value, no JSON, a null event, and a key that comes twice."""
+    run = tempfile.mkdtemp(prefix="devicewire-odd-topic-")
+    key = '"coreid": "d", "published_at": "2026-05-04 00:00:00.000000", "ttl": 1, "data": "x"'
+    values = [f'{{{key}, "event": "a b"}}', None, "no json", f'{{{key}, "event": null}}', f'{{{key}, "event": "c", "event": "b"}}']
+    rows = [(0, i, datetime.datetime(2026, 5, 4), None, v and v.encode()) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows + rows[:1], "partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    write_file_topic(records, f"{run}/topic")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")  # as in a new session
+    return run
+
+
+def test_recent_words_are_merged_from_the_cached_batch(spark, odd_topic, rewrites):
+    targets = [word_counts.RecentWordsTarget(f, f"{odd_topic}/{f}", f"{odd_topic}/missing_{f}") for f in ("event", "data")]
+    word_counts.recent_words_stream(
+        spark, read_topic_stream(spark, f"{odd_topic}/topic"), targets, f"{odd_topic}/checkpoint", interval=None, preview_rows=0,
+        memory=f"{odd_topic}/seen",
+    ).awaitTermination()
+    assert len(rewrites) == 3 and all("InMemoryTableScan" in p for p in rewrites)
+    counts = {f: {r.word: r["count"] for r in stored.read_counts(spark, f"{odd_topic}/{f}").collect()} for f in ("event", "data")}
+    assert counts == {"event": {"a": 1, "b": 2}, "data": {"x": 3}}
+    assert {r.offset for r in spark.read.parquet(f"{odd_topic}/missing_event").collect()} == {1, 2}
