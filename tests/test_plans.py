@@ -10,7 +10,7 @@ from devicewire.plans import feed, tables, topic
 from devicewire.sinks import tables as stored
 from devicewire.sinks.topic import write_file_topic
 from devicewire.sources import read_topic_stream
-from devicewire.streaming import word_counts
+from devicewire.streaming import ingest, word_counts
 
 PARSING_QUERIES = [
     (feed, "normalize_feed"),
@@ -106,3 +106,13 @@ def test_recent_words_are_merged_from_the_cached_batch(spark, odd_topic, rewrite
     counts = {f: {r.word: r["count"] for r in stored.read_counts(spark, f"{odd_topic}/{f}").collect()} for f in ("event", "data")}
     assert counts == {"event": {"a": 1, "b": 2}, "data": {"x": 3}}
     assert {r.offset for r in spark.read.parquet(f"{odd_topic}/missing_event").collect()} == {1, 2}
+
+
+def test_an_ingest_is_merged_from_the_cached_batch(spark, odd_topic, rewrites):
+    table = f"{odd_topic}/events"
+    ingest.ingest_stream(
+        spark, read_topic_stream(spark, f"{odd_topic}/topic"), table, f"{odd_topic}/checkpoint", interval=None, preview_rows=0
+    ).awaitTermination()
+    assert len(rewrites) == 1 and "InMemoryTableScan" in rewrites[0]
+    rows = [tuple(r) for r in stored.read_event_table(spark, table).collect()]
+    assert rows == [("d", "2026-05-04 00:00:00.000000", "x", "b", 1)]
