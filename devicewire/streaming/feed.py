@@ -95,14 +95,14 @@ def publish_batch(
     :func:`publish_messages`), and ``paced_log`` keeps what each took in.
     """
     rows = feed.select("seq", "received_at", "event", "body")
-    # Cache the verdicts, keeping bodies only where a reject needs them.
-    verdicts = ops.validate(rows, ascii_only=ascii_only)
+    # Cache the verdicts, keeping bodies only where a reject needs them; the paced log counts empty bodies too.
+    verdicts = ops.validate(rows, ascii_only=ascii_only, skip_empty=not paced_log)
     validated = verdicts.withColumn(
         "body", F.when(F.col("reject_reason").isNotNull(), F.col("body"))
     ).persist()
     try:
         if quarantine:
-            write_batch_once(ops.rejected_rows(validated), quarantine, batch_id, run)
+            write_batch_once(ops.drop_empty(ops.rejected_rows(validated)), quarantine, batch_id, run)
         accepted = ops.accepted_messages(validated, keep=("seq", "received_at"))
         messages = encode(accepted, keep=("seq", "received_at"))
         if echo:
@@ -112,9 +112,9 @@ def publish_batch(
             return
         first = publish_messages(spark, messages, topic, batch_id, ("seq", "received_at"), "received_at", run, per_file, pause)
         if paced_log:
-            kept = validated.select("seq", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
-            skipped = rows.where("coalesce(length(body), 0) = 0").select("seq", F.lit("skipped").alias("outcome"))
-            log_paced_intake(kept.unionAll(skipped), first, per_file, paced_log, batch_id, run)
+            empty = F.coalesce(F.length("body"), F.lit(0)) == 0
+            outcome = F.when(F.col("reject_reason").isNull(), "accepted").when(empty, "skipped").otherwise("rejected")
+            log_paced_intake(validated.select("seq", outcome.alias("outcome")), first, per_file, paced_log, batch_id, run)
     finally:
         validated.unpersist()
 

@@ -10,6 +10,7 @@ from devicewire.plans import feed, tables, topic
 from devicewire.sinks import tables as stored
 from devicewire.sinks.topic import write_file_topic
 from devicewire.sources import read_topic_stream
+from devicewire.streaming import feed as feed_stream
 from devicewire.streaming import ingest, word_counts
 
 PARSING_QUERIES = [
@@ -116,3 +117,22 @@ def test_an_ingest_is_merged_from_the_cached_batch(spark, odd_topic, rewrites):
     assert len(rewrites) == 1 and "InMemoryTableScan" in rewrites[0]
     rows = [tuple(r) for r in stored.read_event_table(spark, table).collect()]
     assert rows == [("d", "2026-05-04 00:00:00.000000", "x", "b", 1)]
+
+
+def test_the_paced_log_does_not_read_the_feed_again(spark, monkeypatch):
+    run, at = tempfile.mkdtemp(prefix="devicewire-paced-log-"), datetime.datetime(2026, 5, 4)
+    # Made-up feed: a repeated row, rejects, empty and absent bodies, and a row without a place.
+    good = '{"data": "1", "ttl": 60, "published_at": "2026-05-04T12:00:00.123Z", "coreid": "d1"}'
+    rows = [(1, good), (1, good), (2, ""), (3, None), (4, "{}"), (5, " "), (6, good), (None, "")]
+    feed_rows = spark.createDataFrame([(s, at, "e", b) for s, b in rows], "seq long, received_at timestamp, event string, body string")
+    feed_rows.write.parquet(f"{run}/feed")
+    plans, log = [], feed_stream.log_paced_intake
+    monkeypatch.setattr(feed_stream, "log_paced_intake", lambda df, *a: plans.append(_plan(df)) or log(df, *a))
+    feed_stream.publish_batch(
+        spark, spark.read.parquet(f"{run}/feed"), 0, topic=f"{run}/topic", quarantine=f"{run}/rejects", run="r", per_file=2, paced_log=f"{run}/log"
+    )
+    assert [p.count("FileScan") for p in plans] == [1]
+    found = feed_stream.paced_intake(spark, f"{run}/log").orderBy("batch").collect()
+    assert [tuple(r) for r in found] == [(1, 2, 0, 1, 1, 1), (2, 1, 2, 2, 2, 6)]
+    assert {(r.seq, r.body) for r in spark.read.parquet(f"{run}/rejects").collect()} == {(4, "{}"), (5, " ")}
+    assert spark.read.parquet(f"{run}/topic").count() == 3
